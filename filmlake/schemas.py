@@ -130,3 +130,18 @@ CATALOG_SCHEMAS = {
     "movie_genre": MOVIE_GENRE,
     "movie_company": MOVIE_COMPANY,
 }
+
+# Word counts of one micro-batch of a text stream.
+BATCH_WORD_COUNT = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+# Export lines with the micro-batch of a replay that delivered them.
+REPLAYED_LINE = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])

@@ -21,7 +21,11 @@ from filmlake import schemas as S
 
 SIDE_SCHEMAS = {
     "rejects": S.REJECT,
+    "dump_rejects": S.DUMP_REJECT,
     "audit": S.AUDIT,
+    "word_counts": S.BATCH_WORD_COUNT,
+    "word_preview": S.BATCH_WORD_COUNT,
+    "replayed": S.REPLAYED_LINE,
 }
 
 
@@ -54,11 +58,16 @@ class Catalog:
             self.ensure(name)
 
     def table(self, name: str, session: SparkSession | None = None) -> DataFrame:
-        spark = session or self.spark
-        return spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        """Read a table; tables without a declared schema use the schema stored in their files."""
+        reader = (session or self.spark).read
+        if name in self.schemas:
+            reader = reader.schema(self.schemas[name])
+        return reader.parquet(self.path(name))
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = self.schemas[name]
+        schema = self.schemas.get(name)
+        if schema is None:
+            return df
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def seed(self, name: str, df: DataFrame) -> None:
@@ -83,9 +92,15 @@ class Catalog:
         """Replace the whole table; the rows are staged first, since ``df`` may read the table itself."""
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
         self.conform(name, df).write.parquet(staging)
-        staged = self.spark.read.schema(self.schemas[name]).parquet(staging)
+        staged = self.spark.read.schema(self.conform(name, df).schema).parquet(staging)
         staged.write.mode("overwrite").parquet(self.path(name))
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Materialise rows in a fresh folder and read them back, cutting their lineage."""
+        staging = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
+        df.write.parquet(staging)
+        return self.spark.read.schema(df.schema).parquet(staging)
+
     def register(self, names=None) -> None:
         for name in names or self.schemas:
             if self.exists(name):
