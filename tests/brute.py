@@ -83,3 +83,33 @@ def typed(line):
     f = line.split("\t")
     d = _date(f[14])
     return (int(f[5]), int(f[2]), float(f[10]), d.year, d.month, int(f[15]), f[20], float(f[22]), int(f[23]))
+
+
+def feed_rows(data_dir):
+    """Bus records as plain dicts, value decoded."""
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{data_dir}/feed_messages.parquet").to_pylist()
+    for r in rows:
+        v = r["value"]
+        r["line"] = None if v is None else bytes(v).decode("utf-8")
+    return rows
+
+
+def distinct_records(rows):
+    seen, out = set(), []
+    for r in rows:
+        k = (r["topic"], r["partition"], r["offset"])
+        if k not in seen:
+            seen.add(k)
+            out.append(r)
+    return out
+
+
+def accepted_rows(rows):
+    return [r for r in rows if reason(r["line"]) is None]
+
+
+def lists_of(line):
+    f = line.split("\t")
+    return parse_list(f[3]), parse_list(f[12])
