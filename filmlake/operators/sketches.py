@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 # bound sits beyond six standard errors. Small sets stay in the sketch's exact
 # list mode and come back exact.
 HLL_LG_K = 14
-# Relative standard deviation asked of approx_count_distinct in streaming aggregations.
-STREAM_RSD = 0.01
 # Rank accuracy of percentile_approx: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def distinct_estimate(col: str) -> F.Column:
-    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))).cast("double")
+def distinct_estimate(col: str, text: bool = False) -> F.Column:
+    """HyperLogLog estimate of the distinct values of ``col``.
+
+    The sketch skips empty strings, so text is sketched with a fixed one-character
+    prefix: the mapping is one to one and the empty text counts like any other.
+    """
+    value = F.concat(F.lit("."), F.col(col)) if text else F.col(col)
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K))).cast("double")
 
 
 def approx_movies_per_company(movie_company: DataFrame) -> DataFrame:

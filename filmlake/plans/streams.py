@@ -133,7 +133,7 @@ def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per hour of arrival time."""
     words = _text_stream(spark, data_dir).select("received_at", F.explode(tokens("value")).alias("word"))
-    est = C.windowed_distinct(words, "received_at", F.col("word"), "1 hour", TEXT_LATENESS, sketches.STREAM_RSD, "distinct_est")
+    est = C.windowed_distinct(words, "received_at", "word", "1 hour", TEXT_LATENESS, "distinct_est", text=True)
     updates = _run_update(spark, est, "distinct_words_per_hour")
     return C.latest_per_key(updates, ["window_start"], ["distinct_est"])
 
@@ -156,7 +156,7 @@ def feed_counts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_movies_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accepted movie ids per hour of producer time."""
     accepted = V.accepted(_feed_stream_classified(spark, data_dir))
-    est = C.windowed_distinct(accepted, "timestamp", F.col("movie_id"), "1 hour", None, sketches.STREAM_RSD, "movies_est")
+    est = C.windowed_distinct(accepted, "timestamp", "movie_id", "1 hour", None, "movies_est")
     updates = _run_update(spark, est, "feed_movies_per_hour")
     return C.latest_per_key(updates, ["window_start"], ["movies_est"])
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import tokens
+from filmlake.operators.sketches import distinct_estimate
 from filmlake.sources.catalog import Catalog
 
 
@@ -73,12 +74,13 @@ def windowed_word_counts(lines_stream: DataFrame, length: str = "10 minutes", la
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
-def windowed_distinct(stream: DataFrame, time_col: str, value: Column, length: str, late: str | None, rsd: float, out: str) -> DataFrame:
-    """Streaming estimate of distinct values per tumbling window (``late=None`` keeps the stream's own watermark)."""
+def windowed_distinct(stream: DataFrame, time_col: str, value: str, length: str, late: str | None, out: str, text: bool = False) -> DataFrame:
+    """Streaming estimate of distinct values per tumbling window (``late=None`` keeps the stream's own watermark).
+
+    The state per window is one HyperLogLog sketch, whatever the window's row count.
+    """
     watermarked = stream.withWatermark(time_col, late) if late else stream
-    est = watermarked.groupBy(F.window(time_col, length).alias("w")).agg(
-        F.approx_count_distinct(value, rsd).cast("double").alias(out)
-    )
+    est = watermarked.groupBy(F.window(time_col, length).alias("w")).agg(distinct_estimate(value, text).alias(out))
     return est.select(F.col("w.start").alias("window_start"), out)
 
 
