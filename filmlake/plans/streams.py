@@ -168,9 +168,8 @@ def replay_export_files(spark: SparkSession, folder: str, files_per_batch: int =
     name order. Returns every line with the micro-batch that delivered it.
     """
     files = (
-        spark.readStream.option("wholetext", "true")
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .text(folder)
+        spark.readStream.option("maxFilesPerTrigger", str(files_per_batch))
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_text"))
     )
     body = F.regexp_replace("_text", r"\r?\n\z", "")

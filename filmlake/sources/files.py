@@ -17,7 +17,7 @@ from filmlake import schemas as S
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every export file under ``path`` as (file_name, line_no, value), line numbers from 1."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     files = whole.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_text"))
     # A final newline ends the last line rather than starting an empty one.
     body = F.regexp_replace("_text", r"\r?\n\z", "")
