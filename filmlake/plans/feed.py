@@ -155,6 +155,13 @@ def company_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.name_conflicts(stored.unionByName(fed))
 
 
+def genre_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre ids with more than one name across the stored dimension and the feed (such as drama and Drama)."""
+    stored = read_table(spark, data_dir, "genre_base").select("id", "name")
+    fed = N.explode_entities(_accepted(spark, data_dir), "genres").select("id", "name")
+    return quality.name_conflicts(stored.unionByName(fed))
+
+
 def late_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records earlier in producer time than a record before them in the same partition."""
     return bus.late_records(_records(spark, data_dir))

@@ -190,3 +190,18 @@ def test_top_keys_and_sessions(spark, odd, rows):
             n += 1
         want.append((k, start, last + hour, n))
     assert spark_rows(feed.key_sessions(spark, odd)) == norm_rows(want)
+
+
+def test_genre_name_conflicts(spark, odd, rows):
+    import pyarrow.parquet as pq
+
+    names = collections.defaultdict(set)
+    for g in pq.read_table(f"{odd}/genre_base.parquet").to_pylist():
+        names[g["id"]].add(g["name"])
+    for r in brute.accepted_rows(rows):
+        for i, n in brute.lists_of(r["line"])[0]:
+            if n is not None:
+                names[i].add(n)
+    want = [(i, len(ns), sorted(ns)) for i, ns in names.items() if len(ns) >= 2]
+    got = spark_rows(feed.genre_name_conflicts(spark, odd))
+    assert got == norm_rows(want) and got
