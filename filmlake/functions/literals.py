@@ -66,39 +66,50 @@ _SIMPLE_ESCAPES = {
 
 def is_entity_list(text: Column | str) -> Column:
     """True when the text is a well-formed list literal of {id, name} dicts with BIGINT ids."""
-    text = as_column(text)
-    shaped = F.coalesce(text.rlike(LIST_RE), F.lit(False))
-    ids_fit = F.forall(
-        F.regexp_extract_all(text, F.lit(DICT_RE), 0),
-        lambda d: _dict_id_text(d).try_cast("bigint").isNotNull(),
-    )
+    return dicts_valid(text, entity_dicts(text))
+
+
+def entity_dicts(text: Column | str) -> Column:
+    """The dict literals of a list, in order, as texts."""
+    return F.regexp_extract_all(as_column(text), F.lit(DICT_RE), 0)
+
+
+def _id_text(d: Column) -> Column:
+    # Exactly one of the two id groups matched (the key order decides which); the other is empty.
+    return F.concat(F.regexp_extract(d, DICT_PARTS_RE, 1), F.regexp_extract(d, DICT_PARTS_RE, 4))
+
+
+def _name_text(d: Column) -> Column:
+    return F.concat(F.regexp_extract(d, DICT_PARTS_RE, 2), F.regexp_extract(d, DICT_PARTS_RE, 3))
+
+
+def dicts_valid(text: Column | str, dicts: Column) -> Column:
+    """Validity of a list from its text and its dict texts: the grammar holds and every id fits BIGINT."""
+    shaped = F.coalesce(as_column(text).rlike(LIST_RE), F.lit(False))
+    ids_fit = F.forall(dicts, lambda d: _id_text(d).try_cast("bigint").isNotNull())
     return shaped & F.coalesce(ids_fit, F.lit(False))
 
 
-def parse_entity_list(text: Column | str) -> Column:
-    """The list as ``array<struct<id: bigint, name: string>>``, element order and repeats kept.
+def parse_dicts(dicts: Column) -> Column:
+    """Dict texts to ``array<struct<id: bigint, name: string>>``.
 
-    Only meaningful where :func:`is_entity_list` holds; callers gate on it.
+    Each step binds its result to a lambda variable, so every regular
+    expression runs once per dict (lambdas get no common-subexpression
+    elimination).
     """
-    text = as_column(text)
-    dicts = F.regexp_extract_all(text, F.lit(DICT_RE), 0)
+    raw = F.transform(dicts, lambda d: F.struct(_id_text(d).alias("i"), _name_text(d).alias("n")))
     return F.transform(
-        dicts,
-        lambda d: F.struct(
-            _dict_id_text(d).try_cast("bigint").alias("id"),
-            py_string_value(_dict_name_text(d)).alias("name"),
-        ),
+        raw,
+        lambda e: F.struct(e["i"].try_cast("bigint").alias("id"), py_string_value(e["n"]).alias("name")),
     )
 
 
-def _dict_id_text(d: Column) -> Column:
-    first = F.regexp_extract(d, DICT_PARTS_RE, 1)
-    return F.when(first != "", first).otherwise(F.regexp_extract(d, DICT_PARTS_RE, 4))
-
+def parse_entity_list(text: Column | str) -> Column:
+    """The list as ``array<struct<id: bigint, name: string>>``, element order and repeats kept.
 
-def _dict_name_text(d: Column) -> Column:
-    first = F.regexp_extract(d, DICT_PARTS_RE, 2)
-    return F.when(first != "", first).otherwise(F.regexp_extract(d, DICT_PARTS_RE, 3))
+    Only meaningful where :func:`is_entity_list` holds; callers gate on it.
+    """
+    return parse_dicts(entity_dicts(text))
 
 
 def py_string_value(literal: Column) -> Column:
@@ -106,7 +117,7 @@ def py_string_value(literal: Column) -> Column:
     body = F.substring(literal, F.lit(2), F.length(literal) - 2)
     return (
         F.when(literal == "None", F.lit(None).cast("string"))
-        .when(F.instr(body, "\\") == 0, body)
+        .when(~literal.contains("\\"), body)
         .otherwise(unescape_py(body))
     )
 

@@ -69,6 +69,12 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Every input row is kept; rows of any shape get a reason. Typed columns are
     only meaningful for accepted rows.
+
+    Each step is its own projection and every value is referenced by name, so
+    the split, each check and each list parse run once per row. ``reason`` is
+    emitted by a one-row generator: a later filter on it (keeping accepted or
+    rejected rows) cannot be pushed beneath the generator, which would
+    otherwise inline and re-run every check inside the filter.
     """
     fields = lines.withColumn("_f", R.split_fields(line_col))
 
@@ -89,7 +95,7 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         f(S.POS_GENRES).alias("_genres_text"),
         f(S.POS_COMPANIES).alias("_companies_text"),
     ).drop("_f")
-    reason = (
+    scalar_reason = (
         F.when(F.col("_bad_arity"), F.lit("arity"))
         .when(F.col("_budget").isNull(), F.lit("budget"))
         .when(F.col("_revenue").isNull(), F.lit("revenue"))
@@ -98,12 +104,25 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(F.col("_date").isNull(), F.lit("release_date"))
         .when(F.col("_score").isNull(), F.lit("voting_score"))
         .when(F.col("_count").isNull(), F.lit("voting_count"))
-        .when(~L.is_entity_list(F.col("_genres_text")), F.lit("genres"))
-        .when(~L.is_entity_list(F.col("_companies_text")), F.lit("companies"))
     )
-    with_reason = checked.withColumn("reason", reason)
+    # Lists are parsed only for rows that passed every earlier check, companies only after valid genres.
+    scalars = checked.withColumn("_scalar_reason", scalar_reason)
+    genres = scalars.withColumn(
+        "_genres", F.when(F.col("_scalar_reason").isNull(), L.entity_dicts(F.col("_genres_text")))
+    )
+    genres = genres.withColumn("_genres_ok", L.dicts_valid(F.col("_genres_text"), F.col("_genres")))
+    parsed = genres.withColumn(
+        "_companies",
+        F.when(F.col("_scalar_reason").isNull() & F.col("_genres_ok"), L.entity_dicts(F.col("_companies_text"))),
+    )
+    reason = (
+        F.when(F.col("_scalar_reason").isNotNull(), F.col("_scalar_reason"))
+        .when(~F.col("_genres_ok"), F.lit("genres"))
+        .when(~L.dicts_valid(F.col("_companies_text"), F.col("_companies")), F.lit("companies"))
+    )
+    with_reason = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
     ok = F.col("reason").isNull()
-    typed = with_reason.select(
+    return with_reason.select(
         *lines.columns,
         "reason",
         F.col("_id").alias("movie_id"),
@@ -115,10 +134,9 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.col("_title").alias("title"),
         F.col("_score").alias("voting_score"),
         F.col("_count").alias("voting_count"),
-        F.when(ok, L.parse_entity_list(F.col("_genres_text"))).alias("genres"),
-        F.when(ok, L.parse_entity_list(F.col("_companies_text"))).alias("companies"),
+        F.when(ok, L.parse_dicts(F.col("_genres"))).alias("genres"),
+        F.when(ok, L.parse_dicts(F.col("_companies"))).alias("companies"),
     )
-    return typed
 
 
 def accepted(classified: DataFrame) -> DataFrame:

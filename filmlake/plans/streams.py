@@ -19,7 +19,7 @@ from filmlake.operators import validate as V
 from filmlake.plans.common import read_table, seeded_catalog, table_path
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
-from filmlake.sources.feed import bus_lines, read_bus_stream, stream_glob
+from filmlake.sources.feed import bus_lines, read_bus_stream, spread_stream, stream_glob
 from filmlake.streaming import counts as C
 from filmlake.streaming.ingest import LoadOptions, start_feed_ingest
 
@@ -84,6 +84,10 @@ def _text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(S.WORD_LINE).parquet(stream_glob(table_path(data_dir, "word_lines")))
 
 
+def _text_stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_stream(_text_stream(spark, data_dir))
+
+
 def _run_word_counts(spark: SparkSession, data_dir: str) -> Catalog:
     sink = Catalog(spark, work_dir(spark, "word_counts"))
     query = C.start_batch_word_counts(_text_stream(spark, data_dir), sink, f"{sink.root}/_checkpoint", DRAIN)
@@ -123,7 +127,7 @@ def _run_update(spark: SparkSession, aggregated: DataFrame, label: str) -> DataF
 
 def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per ten-minute window of arrival time, lines up to six hours late included."""
-    counts = C.windowed_word_counts(_text_stream(spark, data_dir), "10 minutes", TEXT_LATENESS)
+    counts = C.windowed_word_counts(_text_stream_spread(spark, data_dir), "10 minutes", TEXT_LATENESS)
     updates = _run_update(spark, counts, "windowed_word_counts")
     return C.latest_per_key(updates, ["window_start", "word"], ["window_end", "count"]).select(
         "window_start", "window_end", "word", "count"
@@ -132,14 +136,14 @@ def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per hour of arrival time."""
-    words = _text_stream(spark, data_dir).select("received_at", F.explode(tokens("value")).alias("word"))
+    words = _text_stream_spread(spark, data_dir).select("received_at", F.explode(tokens("value")).alias("word"))
     est = C.windowed_distinct(words, "received_at", "word", "1 hour", TEXT_LATENESS, "distinct_est", text=True)
     updates = _run_update(spark, est, "distinct_words_per_hour")
     return C.latest_per_key(updates, ["window_start"], ["distinct_est"])
 
 
 def _feed_stream_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = read_bus_stream(spark, table_path(data_dir, "feed_messages"))
+    stream = spread_stream(read_bus_stream(spark, table_path(data_dir, "feed_messages")))
     distinct = stream.withWatermark("timestamp", FEED_LATENESS).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     return V.classify(bus_lines(distinct), "line")
 

@@ -31,7 +31,7 @@ from filmlake.operators import loads
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
 from filmlake.sources.catalog import Catalog
-from filmlake.sources.feed import bus_lines
+from filmlake.sources.feed import bus_lines, spread
 
 AUDITED_TABLES = ("genre", "company", "movie", "movie_genre", "movie_company", "rejects")
 
@@ -84,7 +84,7 @@ def write_audit(catalog: Catalog, batch_id: int, written: dict[str, int]) -> Non
 
 def ingest_records(catalog: Catalog, records: DataFrame, batch_id: int, options: LoadOptions = LoadOptions()) -> dict[str, int]:
     """Load one batch of bus records into the catalog (the body of the streaming ``foreachBatch``)."""
-    distinct = records.dropDuplicates(["topic", "partition", "offset"])
+    distinct = spread(records).dropDuplicates(["topic", "partition", "offset"])
     classified = V.classify(bus_lines(distinct), "line").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = V.rejected(classified).select(
