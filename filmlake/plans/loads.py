@@ -96,8 +96,10 @@ def movie_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the movie table partitioned by release year (replacing only the years present) and read it back."""
     folder = work_dir(spark, "movie_by_year")
     movies = read_table(spark, data_dir, "movie_base")
+    # Rebalancing by year groups each year's rows into few files, and adaptive
+    # execution splits a year that holds a large share of the rows over several tasks.
     (
-        movies.repartition("release_year")
+        movies.hint("rebalance", "release_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("release_year")
