@@ -55,7 +55,7 @@ LIST_RE = (
     r"\A\[" + _WS + "(?:" + DICT_RE + _WS + "(?:," + _WS + DICT_RE + _WS + ")*+(?:," + _WS + ")?)?" + r"\]\z"
 )
 # Pieces of a string body: one escape sequence, or a run of plain characters.
-_BODY_PIECE_RE = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}]*\}|[0-7]{1,3}|.)|[^\\]+"
+BODY_PIECE_RE = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}]*\}|[0-7]{1,3}|.)|[^\\]+"
 
 # Single-character Python escapes and the characters they stand for.
 _SIMPLE_ESCAPES = {
@@ -128,7 +128,7 @@ def unescape_py(body: Column) -> Column:
     Unknown escapes stay as written, as in Python. Named escapes (``\\N{...}``)
     stay as written too, since they need Unicode's name table.
     """
-    pieces = F.regexp_extract_all(body, F.lit(_BODY_PIECE_RE), 0)
+    pieces = F.regexp_extract_all(body, F.lit(BODY_PIECE_RE), 0)
     return F.array_join(F.transform(pieces, _decode_piece), "")
 
 

@@ -16,6 +16,10 @@ from filmlake.operators import loads
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
 from filmlake.plans.common import read_table, seeded_catalog
+from filmlake.plans.feed import (
+    EXPLODE_COMPANIES_SQL, EXPLODE_GENRES_SQL, MOVIE_COMPANY_LINKS_SQL, MOVIE_GENRE_LINKS_SQL,
+)
+from filmlake.plans.validation_sql import FEED_SOURCE, TYPED, classified_sql
 from filmlake.plans.reports import BUSY_COMPANY
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
@@ -27,6 +31,19 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.accepted(V.classify(bus_lines(read_table(spark, data_dir, "feed_messages")), "line"))
 
 
+_SMALLEST = (
+    "budget NULLS FIRST, popularity NULLS FIRST, release_year NULLS FIRST, release_month NULLS FIRST, "
+    "revenue NULLS FIRST, title NULLS FIRST, voting_score NULLS FIRST, voting_count NULLS FIRST"
+)
+
+INCREMENTAL_MOVIES_SQL = "WITH " + classified_sql(FEED_SOURCE) + f"""
+SELECT {TYPED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY {_SMALLEST}) AS rn
+  FROM classified WHERE reason IS NULL AND movie_id NOT IN (SELECT movie_id FROM movie_base))
+WHERE rn = 1
+"""
+
+
 def incremental_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the whole feed as one batch into the movie table; returns the appended rows."""
     catalog = seeded_catalog(spark, data_dir, "incremental_movies", ("movie",))
@@ -45,6 +62,18 @@ def _incremental_entities(spark: SparkSession, data_dir: str, table: str, list_c
     return added
 
 
+INCREMENTAL_COMPANIES_SQL = (
+    "WITH e AS (" + EXPLODE_COMPANIES_SQL + ") SELECT id, "
+    "CASE WHEN count(*) > count(name) THEN NULL ELSE min(name) END AS name FROM e "
+    "WHERE id NOT IN (SELECT id FROM company_base) GROUP BY id"
+)
+INCREMENTAL_GENRES_SQL = (
+    "WITH e AS (" + EXPLODE_GENRES_SQL + ") SELECT id, "
+    "CASE WHEN count(*) > count(name) THEN NULL ELSE min(name) END AS name FROM e "
+    "WHERE id NOT IN (SELECT id FROM genre_base) GROUP BY id"
+)
+
+
 def incremental_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the feed's genres; returns the appended rows (smallest name per new id)."""
     return _incremental_entities(spark, data_dir, "genre", "genres")
@@ -63,6 +92,10 @@ def _links_snapshot(spark: SparkSession, data_dir: str, table: str, links) -> Da
     return catalog.table(table)
 
 
+COMPANY_LINKS_SNAPSHOT_SQL = MOVIE_COMPANY_LINKS_SQL
+GENRE_LINKS_SNAPSHOT_SQL = MOVIE_GENRE_LINKS_SQL
+
+
 def company_links_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot mode: the feed's company links replace the stored link table."""
     return _links_snapshot(spark, data_dir, "movie_company", N.company_links)
@@ -73,6 +106,17 @@ def genre_links_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _links_snapshot(spark, data_dir, "movie_genre", N.genre_links)
 
 
+MOVIE_UPSERT_LATEST_SQL = "WITH " + classified_sql(FEED_SOURCE) + f""",
+latest AS (
+  SELECT {TYPED} FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM classified WHERE reason IS NULL)
+  WHERE rn = 1)
+SELECT {TYPED} FROM movie_base WHERE movie_id NOT IN (SELECT movie_id FROM latest)
+UNION ALL SELECT * FROM latest
+"""
+
+
 def movie_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the movie table: the latest accepted record of each movie replaces its stored rows."""
     catalog = seeded_catalog(spark, data_dir, "movie_upsert", ("movie",))
@@ -84,6 +128,13 @@ def movie_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table("movie")
 
 
+STORED_MOVIE_DEDUPE_SQL = f"""
+SELECT {TYPED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY {_SMALLEST}) AS rn FROM movie_base)
+WHERE rn = 1
+"""
+
+
 def stored_movie_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the movie table to one row per id, keeping the smallest row."""
     catalog = seeded_catalog(spark, data_dir, "movie_dedupe", ("movie",))
@@ -92,6 +143,9 @@ def stored_movie_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table("movie")
 
 
+MOVIE_TABLE_BY_YEAR_SQL = f"SELECT {TYPED} FROM movie_base"
+
+
 def movie_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the movie table partitioned by release year (replacing only the years present) and read it back."""
     folder = work_dir(spark, "movie_by_year")
@@ -113,6 +167,29 @@ def _dump(spark: SparkSession, data_dir: str):
     return lines, V.first_file_header(lines)
 
 
+_HEADER = "(SELECT value FROM catalog_dump WHERE line_no = 1 ORDER BY file_name LIMIT 1)"
+DROP_HEADER_SQL = f"SELECT file_name, line_no, value FROM catalog_dump WHERE value <> {_HEADER}"
+_DUMP_SOURCE = f"SELECT file_name, line_no, value, value AS line FROM catalog_dump WHERE value <> {_HEADER}"
+DUMP_REJECTED_LINES_SQL = "WITH " + classified_sql(_DUMP_SOURCE) + """
+SELECT file_name, line_no, value AS line, reason FROM classified WHERE reason IS NOT NULL
+"""
+DUMP_FILE_PROFILE_SQL = "WITH " + classified_sql(
+    f"SELECT file_name, line_no, value, value AS line, value = {_HEADER} AS is_header FROM catalog_dump"
+) + """
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE is_header) AS BIGINT) AS header_lines,
+       CAST(count(*) FILTER (WHERE value = '') AS BIGINT) AS empty_lines,
+       CAST(count(*) FILTER (WHERE NOT is_header AND reason IS NOT NULL) AS BIGINT) AS rejected
+FROM classified GROUP BY file_name
+"""
+DUMP_BATCH_INGEST_SQL = "WITH " + classified_sql(_DUMP_SOURCE) + f"""
+SELECT {TYPED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY {_SMALLEST}) AS rn
+  FROM classified WHERE reason IS NULL AND movie_id NOT IN (SELECT movie_id FROM movie_base))
+WHERE rn = 1
+"""
+
+
 def drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines without the header lines (exact matches of the first file's first line)."""
     lines, header = _dump(spark, data_dir)

@@ -17,6 +17,8 @@ from filmlake.functions.text import tokens
 from filmlake.operators import bus, sketches
 from filmlake.operators import validate as V
 from filmlake.plans.common import read_table, seeded_catalog, table_path
+from filmlake.plans.feed import MOVIE_COMPANY_LINKS_SQL, MOVIE_GENRE_LINKS_SQL
+from filmlake.plans.validation_sql import DISTINCT_FEED_SOURCE, classified_sql
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.feed import bus_lines, read_bus_stream, spread_stream, stream_glob
@@ -62,6 +64,16 @@ def feed_company_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _added(catalog, spark, data_dir, "company", "company_base", ["id"])
 
 
+FEED_COMPANY_LINKS_SQL = (
+    "SELECT DISTINCT movie_id, company_id FROM (" + MOVIE_COMPANY_LINKS_SQL + ") "
+    "WHERE (movie_id, company_id) NOT IN (SELECT (movie_id, company_id) FROM movie_company_base)"
+)
+FEED_GENRE_LINKS_SQL = (
+    "SELECT DISTINCT movie_id, genre_id FROM (" + MOVIE_GENRE_LINKS_SQL + ") "
+    "WHERE (movie_id, genre_id) NOT IN (SELECT (movie_id, genre_id) FROM movie_genre_base)"
+)
+
+
 def feed_company_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-company pairs the feed ingest adds, accumulating across batches."""
     catalog = run_feed_ingest(spark, data_dir)
@@ -105,6 +117,12 @@ def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_word_counts(spark, data_dir).table("word_preview").select("batch_id", "word", "count")
 
 
+WORD_COUNTS_SQL = """
+SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM word_lines) GROUP BY word
+"""
+
+
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies over all lines, counted as one batch."""
     lines = read_table(spark, data_dir, "word_lines")
@@ -125,6 +143,15 @@ def _run_update(spark: SparkSession, aggregated: DataFrame, label: str) -> DataF
     return sink.table("updates")
 
 
+WINDOWED_WORD_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 10 MINUTE, received_at) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, received_at) + INTERVAL 10 MINUTE AS window_end,
+       word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT received_at, unnest(string_split(value, ' ')) AS word FROM word_lines)
+GROUP BY ALL
+"""
+
+
 def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per ten-minute window of arrival time, lines up to six hours late included."""
     counts = C.windowed_word_counts(_text_stream_spread(spark, data_dir), "10 minutes", TEXT_LATENESS)
@@ -148,6 +175,15 @@ def _feed_stream_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.classify(bus_lines(distinct), "line")
 
 
+FEED_COUNTS_PER_HOUR_SQL = "WITH " + classified_sql(DISTINCT_FEED_SOURCE) + """
+SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected
+FROM classified GROUP BY ALL
+"""
+
+
 def feed_counts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records, accepted and rejected, per hour of producer time on the feed stream."""
     per_hour = bus.counts_per_hour(_feed_stream_classified(spark, data_dir))
