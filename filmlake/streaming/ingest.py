@@ -83,13 +83,17 @@ def write_audit(catalog: Catalog, batch_id: int, written: dict[str, int]) -> Non
 
 
 def ingest_records(catalog: Catalog, records: DataFrame, batch_id: int, options: LoadOptions = LoadOptions()) -> dict[str, int]:
-    """Load one batch of bus records into the catalog (the body of the streaming ``foreachBatch``)."""
-    distinct = spread(records).dropDuplicates(["topic", "partition", "offset"])
-    classified = V.classify(bus_lines(distinct), "line").persist(StorageLevel.MEMORY_AND_DISK)
+    """Load one batch of bus records into the catalog (the body of the streaming ``foreachBatch``).
+
+    Redelivered copies need no shuffle of the raw lines: the loads absorb them
+    (anti joins, one row per key, distinct links), and only the rejected rows
+    are deduplicated before they are quarantined.
+    """
+    classified = V.classify(bus_lines(spread(records)), "line").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = V.rejected(classified).select(
             "topic", "partition", "offset", "timestamp", "line", "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
-        )
+        ).dropDuplicates(["topic", "partition", "offset"])
         written = {"rejects": _observed_write(rejects, "rejects", lambda d: catalog.overwrite_partitions("rejects", d, "batch_id"))}
         written.update(load_accepted(catalog, V.accepted(classified), options))
         write_audit(catalog, batch_id, written)
