@@ -24,10 +24,23 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "e
     }
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
+def read_kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """A topic as a stream of bus records.
+
+    ``min_partitions`` splits large topic partitions into several Spark tasks
+    without a shuffle, so parsing uses more cores than the topic has partitions.
+    """
     reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 

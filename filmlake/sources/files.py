@@ -25,6 +25,11 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files as one ``value`` row per line (no file names or line numbers)."""
+    return spark.read.text(path)
+
+
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Export lines already stored as a table of (file_name, line_no, value)."""
     return spark.read.schema(S.DUMP_LINE).parquet(path)
