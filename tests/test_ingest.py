@@ -94,3 +94,30 @@ def test_restart_resumes_without_duplicates(spark, scratch, feed_dir):
     run(spark, feed_dir, catalog, LoadOptions(), ck)
     assert rows(catalog.table("movie"), "movie_id") == [(1,), (2,), (3,), (4,)]
     assert catalog.table("movie_company").count() == 5
+
+
+def test_failure_mid_batch_then_restart(spark, scratch, feed_dir, monkeypatch):
+    catalog = Catalog(spark, os.path.join(scratch, "catalog"))
+    ck = os.path.join(scratch, "ck")
+    real_append = Catalog.append
+    calls = {"n": 0}
+
+    def failing_append(self, name, df):
+        # Made-up fault for the test: the company-link write of the second batch fails once.
+        if name == "movie_company":
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise RuntimeError("injected failure")
+        return real_append(self, name, df)
+
+    monkeypatch.setattr(Catalog, "append", failing_append)
+    with pytest.raises(Exception):
+        run(spark, feed_dir, catalog, LoadOptions(), ck)
+    # The second batch wrote its movies and companies before failing.
+    assert rows(catalog.table("movie"), "movie_id") == [(1,), (2,), (3,), (4,)]
+    monkeypatch.setattr(Catalog, "append", real_append)
+    run(spark, feed_dir, catalog, LoadOptions(), ck)
+    assert rows(catalog.table("movie"), "movie_id", "title") == [(1, "Alpha"), (2, "Beta"), (3, "Gamma"), (4, "Delta")]
+    assert rows(catalog.table("company"), "id", "name") == [(7, "North"), (8, "South"), (9, "East")]
+    assert rows(catalog.table("movie_company"), "movie_id", "company_id") == [(1, 7), (2, 7), (2, 8), (3, 9), (4, 9)]
+    assert {r[0] for r in catalog.table("audit").select("batch_id").collect()} == {0, 1, 2}
