@@ -100,7 +100,7 @@ def main(argv=None) -> None:
 
     for p in (ingest, exports):
         p.add_argument("--links", choices=("accumulate", "snapshot"), default="accumulate")
-        p.add_argument("--dedupe", choices=("key", "reference"), default="key")
+        p.add_argument("--dedupe", choices=("key", "none"), default="key")
 
     words = sub.add_parser("word-counts", help="count words per micro-batch of a text stream")
     wsrc = words.add_mutually_exclusive_group(required=True)

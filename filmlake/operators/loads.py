@@ -36,10 +36,10 @@ def new_movies(batch_movies: DataFrame, stored_movies: DataFrame, dedupe: str =
     """Movie rows to append: ids not stored yet.
 
     ``dedupe="key"`` keeps one row per id (the smallest, so reruns agree);
-    ``dedupe="reference"`` keeps every accepted row of an unseen id, repeats included.
+    ``dedupe="none"`` keeps every accepted row of an unseen id, repeats included.
     """
     fresh = unseen(batch_movies.where(F.col("movie_id").isNotNull()), stored_movies, ["movie_id"])
-    if dedupe == "reference":
+    if dedupe == "none":
         return fresh.select(*S.MOVIE_COLUMNS)
     return smallest_per_key(fresh, ["movie_id"], MOVIE_ORDER).select(*S.MOVIE_COLUMNS)
 
@@ -48,7 +48,7 @@ def new_entities(batch_entities: DataFrame, stored_entities: DataFrame, dedupe:
     """Dimension rows to append: ids not stored yet; with ``dedupe="key"`` the smallest name per id, null first."""
     pairs = batch_entities.select("id", "name").where(F.col("id").isNotNull())
     fresh = unseen(pairs, stored_entities, ["id"])
-    if dedupe == "reference":
+    if dedupe == "none":
         return fresh.distinct()
     return smallest_per_key(fresh, ["id"], ["name"])
 

@@ -6,8 +6,8 @@ results in plain SQL over views named after the input tables; the tests run
 them with DuckDB and compare.
 
 The company and genre chosen by the jobs are those the stored catalog links
-most (``BUSY_COMPANY``, ``BUSY_GENRE``); the operators' defaults keep the
-original analysis constants (company 6194, budget above 10000, years from 1970).
+most (``BUSY_COMPANY``, ``BUSY_GENRE``); the operators themselves default to
+company 6194, budget above 10000 and years from 1970.
 """
 
 from __future__ import annotations

@@ -7,8 +7,8 @@ persisted, then fanned out to the catalog in dependency order:
 2. genres and companies not stored yet, one row per id;
 3. movies not stored yet, one row per id;
 4. movie-genre and movie-company pairs not stored yet ("accumulate"), or the
-   batch's links replacing the stored ones ("snapshot", the original
-   overwrite behaviour, skipped for a batch without links);
+   batch's links replacing the stored ones ("snapshot": overwrite per batch,
+   skipped for a batch without links);
 5. one audit row per table with the rows written.
 
 Every catalog write is an anti join against the stored keys followed by an
@@ -39,7 +39,7 @@ AUDITED_TABLES = ("genre", "company", "movie", "movie_genre", "movie_company", "
 @dataclass(frozen=True)
 class LoadOptions:
     links: str = "accumulate"  # or "snapshot"
-    dedupe: str = "key"  # or "reference"
+    dedupe: str = "key"  # or "none": every accepted row lands, repeats included
 
 
 def _observed_write(df: DataFrame, name: str, write) -> int:

@@ -73,7 +73,7 @@ def test_default_mode(spark, scratch, feed_dir):
 
 def test_reference_mode(spark, scratch, feed_dir):
     catalog = Catalog(spark, os.path.join(scratch, "catalog"))
-    options = LoadOptions(links="snapshot", dedupe="reference")
+    options = LoadOptions(links="snapshot", dedupe="none")
     run(spark, feed_dir, catalog, options, os.path.join(scratch, "ck"))
     assert rows(catalog.table("movie"), "movie_id", "title") == [(1, "Alpha"), (1, "Alpha"), (2, "Beta"), (3, "Gamma"), (4, "Delta")]
     assert rows(catalog.table("company"), "id", "name") == [(7, "North"), (8, "South"), (9, "East"), (9, "Eastern")]
