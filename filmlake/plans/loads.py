@@ -19,7 +19,7 @@ from filmlake.plans.common import read_table, seeded_catalog
 from filmlake.plans.feed import (
     EXPLODE_COMPANIES_SQL, EXPLODE_GENRES_SQL, MOVIE_COMPANY_LINKS_SQL, MOVIE_GENRE_LINKS_SQL,
 )
-from filmlake.plans.validation_sql import FEED_SOURCE, TYPED, classified_sql
+from filmlake.plans.validation_sql import DICT_RE, FEED_SOURCE, TYPED, classified_sql, dict_id
 from filmlake.plans.reports import BUSY_COMPANY
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
@@ -190,6 +190,28 @@ WHERE rn = 1
 """
 
 
+DUMP_COMPANY_YEARLY_FINANCE_SQL = "WITH " + classified_sql(_DUMP_SOURCE) + f""",
+added AS (
+  SELECT {TYPED} FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY {_SMALLEST}) AS rn
+    FROM classified WHERE reason IS NULL AND movie_id NOT IN (SELECT movie_id FROM movie_base))
+  WHERE rn = 1),
+movies AS (SELECT {TYPED} FROM movie_base UNION ALL SELECT * FROM added),
+dicts AS (SELECT movie_id, unnest(regexp_extract_all(companies_text, {DICT_RE}, 0)) AS d FROM classified WHERE reason IS NULL),
+pairs AS (SELECT DISTINCT movie_id, {dict_id('d')} AS company_id FROM dicts),
+links AS (
+  SELECT movie_id, company_id FROM movie_company_base
+  UNION ALL
+  SELECT movie_id, company_id FROM pairs
+  WHERE (movie_id, company_id) NOT IN (SELECT (movie_id, company_id) FROM movie_company_base))
+SELECT m.release_year, CAST(sum(m.budget) AS BIGINT) AS bud, CAST(sum(m.revenue) AS BIGINT) AS rev,
+       CAST(count(*) AS BIGINT) AS num
+FROM movies m JOIN links l ON m.movie_id = l.movie_id
+WHERE l.company_id = {BUSY_COMPANY} AND m.budget > 10000 AND m.release_year >= 1970
+GROUP BY m.release_year
+"""
+
+
 def drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines without the header lines (exact matches of the first file's first line)."""
     lines, header = _dump(spark, data_dir)

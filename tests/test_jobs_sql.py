@@ -45,6 +45,7 @@ CASES = [
     (loads.dump_rejected_lines, loads.DUMP_REJECTED_LINES_SQL),
     (loads.dump_file_profile, loads.DUMP_FILE_PROFILE_SQL),
     (loads.dump_batch_ingest, loads.DUMP_BATCH_INGEST_SQL),
+    (loads.dump_company_yearly_finance, loads.DUMP_COMPANY_YEARLY_FINANCE_SQL),
     (streams.feed_company_links, streams.FEED_COMPANY_LINKS_SQL),
     (streams.feed_genre_links, streams.FEED_GENRE_LINKS_SQL),
     (streams.word_counts, streams.WORD_COUNTS_SQL),
