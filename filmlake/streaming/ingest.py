@@ -40,6 +40,9 @@ AUDITED_TABLES = ("genre", "company", "movie", "movie_genre", "movie_company", "
 class LoadOptions:
     links: str = "accumulate"  # or "snapshot"
     dedupe: str = "key"  # or "none": every accepted row lands, repeats included
+    # Batches with at most this many distinct keys per table find their stored keys through
+    # a broadcast of the batch keys instead of shuffling the stored table; None always shuffles.
+    broadcast_key_limit: int | None = loads.BROADCAST_KEY_LIMIT
 
 
 def _observed_write(df: DataFrame, name: str, write) -> int:
@@ -54,11 +57,11 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
     written: dict[str, int] = {}
     for table, list_col in (("genre", "genres"), ("company", "companies")):
         entities = N.explode_entities(accepted, list_col).select("id", "name")
-        new_rows = loads.new_entities(entities, catalog.table(table, session), options.dedupe)
+        new_rows = loads.new_entities(entities, catalog.table(table, session), options.dedupe, options.broadcast_key_limit)
         written[table] = _observed_write(new_rows, table, lambda d, t=table: catalog.append(t, d))
 
     movies = accepted.select(*S.MOVIE_COLUMNS)
-    new_movies = loads.new_movies(movies, catalog.table("movie", session), options.dedupe)
+    new_movies = loads.new_movies(movies, catalog.table("movie", session), options.dedupe, options.broadcast_key_limit)
     written["movie"] = _observed_write(new_movies, "movie", lambda d: catalog.append("movie", d))
 
     for table, batch_links, keys in (
@@ -71,7 +74,7 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
             else:
                 written[table] = _observed_write(batch_links, table, lambda d, t=table: catalog.replace(t, d))
         else:
-            new_links = loads.new_links(batch_links, catalog.table(table, session), keys)
+            new_links = loads.new_links(batch_links, catalog.table(table, session), keys, options.broadcast_key_limit)
             written[table] = _observed_write(new_links, table, lambda d, t=table: catalog.append(t, d))
     return written
 

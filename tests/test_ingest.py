@@ -45,9 +45,11 @@ def feed_dir(spark, scratch):
     return folder
 
 
-def test_default_mode(spark, scratch, feed_dir):
+@pytest.mark.parametrize("limit", [LoadOptions().broadcast_key_limit, 1, None], ids=["broadcast", "over-limit", "shuffle"])
+def test_default_mode(spark, scratch, feed_dir, limit):
     catalog = Catalog(spark, os.path.join(scratch, "catalog"))
-    run(spark, feed_dir, catalog, LoadOptions(), os.path.join(scratch, "ck"))
+    options = LoadOptions(broadcast_key_limit=limit)
+    run(spark, feed_dir, catalog, options, os.path.join(scratch, "ck"))
     assert rows(catalog.table("movie"), "movie_id", "title") == [(1, "Alpha"), (2, "Beta"), (3, "Gamma"), (4, "Delta")]
     assert rows(catalog.table("company"), "id", "name") == [(7, "North"), (8, "South"), (9, "East")]
     assert rows(catalog.table("movie_company"), "movie_id", "company_id") == [(1, 7), (2, 7), (2, 8), (3, 9), (4, 9)]
@@ -66,7 +68,7 @@ def test_default_mode(spark, scratch, feed_dir):
 
     # Delivering every batch again, from a fresh checkpoint, changes no table.
     before = {t: rows(catalog.table(t), *catalog.table(t).columns) for t in ("movie", "company", "genre", "movie_genre", "movie_company")}
-    run(spark, feed_dir, catalog, LoadOptions(), os.path.join(scratch, "ck2"))
+    run(spark, feed_dir, catalog, options, os.path.join(scratch, "ck2"))
     after = {t: rows(catalog.table(t), *catalog.table(t).columns) for t in before}
     assert before == after
 
