@@ -2,9 +2,11 @@
 
 The star-schema joins here aggregate each side on the join key first (links
 per movie, movie rows per movie), then join the much smaller aggregates and
-multiply the counts. That keeps "every pair counts" semantics exact, shuffles
-far fewer rows, and collapses hot keys (a company linked to a sixth of all
-movies) in map-side partial aggregation before any shuffle.
+multiply the counts. That keeps "every pair counts" semantics exact and joins
+far fewer rows. Both sides are hash-partitioned by movie id once, so the
+aggregates are already co-partitioned for the join. The aggregation by
+company or genre that follows the join combines map-side before its shuffle,
+which collapses a hot key (a company linked to a sixth of all movies).
 """
 
 from __future__ import annotations
@@ -27,13 +29,17 @@ def movie_profit(movies: DataFrame, min_budget: int = DEFAULT_MIN_BUDGET) -> Dat
 
 
 def _counted_links(links: DataFrame, target: str) -> DataFrame:
-    """Link rows per (movie, target): repeated links count each time."""
-    return links.groupBy("movie_id", target).agg(F.count(F.lit(1)).alias("_links"))
+    """Link rows per (movie, target): repeated links count each time.
+
+    Partitioned by movie id alone, so the aggregate is already laid out for the
+    join on movie id that follows (no second shuffle of either side).
+    """
+    return links.repartition("movie_id").groupBy("movie_id", target).agg(F.count(F.lit(1)).alias("_links"))
 
 
 def _movie_sums(movies: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Movie rows per movie id (and ``by``): row count and budget and revenue sums, repeats included."""
-    return movies.groupBy("movie_id", *by).agg(
+    return movies.repartition("movie_id").groupBy("movie_id", *by).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("budget").alias("_bud"),
         F.sum("revenue").alias("_rev"),
