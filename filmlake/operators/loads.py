@@ -31,50 +31,48 @@ def smallest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], broadcast_limit: int | None = None) -> DataFrame:
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], broadcast_batch_keys: bool = False) -> DataFrame:
     """Rows of ``batch`` whose key matches no stored key.
 
-    By default this is one distributed anti join. With ``broadcast_limit`` (for
-    small, persisted micro-batches against a large stored table) the batch's
-    distinct keys are counted first; when they are at most the limit they are
-    broadcast, the stored keys are semi-joined against them without shuffling
-    the stored side, and the batch is anti-joined with that small result.
-    Beyond the limit the plain anti join is used.
+    By default this is one distributed anti join. With ``broadcast_batch_keys``
+    (for a micro-batch whose key count the caller has checked against
+    :data:`BROADCAST_KEY_LIMIT`) the batch's distinct keys are broadcast, the
+    stored keys are semi-joined against them without shuffling the stored
+    side, and the batch is anti-joined with that small result.
     """
     keys = list(keys)
-    if broadcast_limit is not None:
+    if broadcast_batch_keys:
         batch_keys = batch.select(*keys).distinct()
-        if batch_keys.count() <= broadcast_limit:
-            present = stored.select(*keys).join(F.broadcast(batch_keys), on=keys, how="left_semi")
-            return batch.join(present, on=keys, how="left_anti")
+        present = stored.select(*keys).join(F.broadcast(batch_keys), on=keys, how="left_semi")
+        return batch.join(present, on=keys, how="left_anti")
     return batch.join(stored.select(*keys), on=keys, how="left_anti")
 
 
-def new_movies(batch_movies: DataFrame, stored_movies: DataFrame, dedupe: str = "key", broadcast_limit: int | None = None) -> DataFrame:
+def new_movies(batch_movies: DataFrame, stored_movies: DataFrame, dedupe: str = "key", broadcast_batch_keys: bool = False) -> DataFrame:
     """Movie rows to append: ids not stored yet.
 
     ``dedupe="key"`` keeps one row per id (the smallest, so reruns agree);
     ``dedupe="none"`` keeps every accepted row of an unseen id, repeats included.
     """
-    fresh = unseen(batch_movies.where(F.col("movie_id").isNotNull()), stored_movies, ["movie_id"], broadcast_limit)
+    fresh = unseen(batch_movies.where(F.col("movie_id").isNotNull()), stored_movies, ["movie_id"], broadcast_batch_keys)
     if dedupe == "none":
         return fresh.select(*S.MOVIE_COLUMNS)
     return smallest_per_key(fresh, ["movie_id"], MOVIE_ORDER).select(*S.MOVIE_COLUMNS)
 
 
-def new_entities(batch_entities: DataFrame, stored_entities: DataFrame, dedupe: str = "key", broadcast_limit: int | None = None) -> DataFrame:
+def new_entities(batch_entities: DataFrame, stored_entities: DataFrame, dedupe: str = "key", broadcast_batch_keys: bool = False) -> DataFrame:
     """Dimension rows to append: ids not stored yet; with ``dedupe="key"`` the smallest name per id, null first."""
     pairs = batch_entities.select("id", "name").where(F.col("id").isNotNull())
-    fresh = unseen(pairs, stored_entities, ["id"], broadcast_limit)
+    fresh = unseen(pairs, stored_entities, ["id"], broadcast_batch_keys)
     if dedupe == "none":
         return fresh.distinct()
     return smallest_per_key(fresh, ["id"], ["name"])
 
 
-def new_links(batch_links: DataFrame, stored_links: DataFrame, keys: Sequence[str], broadcast_limit: int | None = None) -> DataFrame:
+def new_links(batch_links: DataFrame, stored_links: DataFrame, keys: Sequence[str], broadcast_batch_keys: bool = False) -> DataFrame:
     """Link pairs to append: distinct pairs not stored yet."""
     keys = list(keys)
-    return unseen(batch_links.select(*keys).distinct(), stored_links, keys, broadcast_limit)
+    return unseen(batch_links.select(*keys).distinct(), stored_links, keys, broadcast_batch_keys)
 
 
 def upsert_latest(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -55,18 +55,19 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
     """Append the accepted records' new dimension rows, movies and links; return rows written per table."""
     session = accepted.sparkSession
     written: dict[str, int] = {}
+    small = _small_key_sets(accepted, options.broadcast_key_limit)
     for table, list_col in (("genre", "genres"), ("company", "companies")):
         entities = N.explode_entities(accepted, list_col).select("id", "name")
-        new_rows = loads.new_entities(entities, catalog.table(table, session), options.dedupe, options.broadcast_key_limit)
+        new_rows = loads.new_entities(entities, catalog.table(table, session), options.dedupe, small[list_col])
         written[table] = _observed_write(new_rows, table, lambda d, t=table: catalog.append(t, d))
 
     movies = accepted.select(*S.MOVIE_COLUMNS)
-    new_movies = loads.new_movies(movies, catalog.table("movie", session), options.dedupe, options.broadcast_key_limit)
+    new_movies = loads.new_movies(movies, catalog.table("movie", session), options.dedupe, small["movies"])
     written["movie"] = _observed_write(new_movies, "movie", lambda d: catalog.append("movie", d))
 
-    for table, batch_links, keys in (
-        ("movie_genre", N.genre_links(accepted), ["movie_id", "genre_id"]),
-        ("movie_company", N.company_links(accepted), ["movie_id", "company_id"]),
+    for table, batch_links, keys, list_col in (
+        ("movie_genre", N.genre_links(accepted), ["movie_id", "genre_id"], "genres"),
+        ("movie_company", N.company_links(accepted), ["movie_id", "company_id"], "companies"),
     ):
         if options.links == "snapshot":
             if batch_links.isEmpty():
@@ -74,11 +75,28 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
             else:
                 written[table] = _observed_write(batch_links, table, lambda d, t=table: catalog.replace(t, d))
         else:
-            new_links = loads.new_links(batch_links, catalog.table(table, session), keys, options.broadcast_key_limit)
+            new_links = loads.new_links(batch_links, catalog.table(table, session), keys, small[list_col])
             written[table] = _observed_write(new_links, table, lambda d, t=table: catalog.append(t, d))
     return written
 
 
+def _small_key_sets(accepted: DataFrame, limit: int | None) -> dict[str, bool]:
+    """Which key sets of the batch are small enough to broadcast, from one pass over the batch.
+
+    Distinct movie ids are at most the accepted rows; distinct entity ids and
+    link pairs of a list are at most its elements. Each bound is checked
+    against ``limit``.
+    """
+    if limit is None:
+        return {"movies": False, "genres": False, "companies": False}
+    sizes = accepted.agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.coalesce(F.sum(F.size("genres")), F.lit(0)).alias("genres"),
+        F.coalesce(F.sum(F.size("companies")), F.lit(0)).alias("companies"),
+    ).first()
+    return {name: int(sizes[name]) <= limit for name in ("movies", "genres", "companies")}
+
+
 def write_audit(catalog: Catalog, batch_id: int, written: dict[str, int]) -> None:
     session = catalog.spark
     rows = [(name, int(written.get(name, 0)), int(batch_id)) for name in AUDITED_TABLES]
