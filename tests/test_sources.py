@@ -98,3 +98,12 @@ def test_edge_case_reasons_and_values(spark):
             f = line.split("\t")
             assert [(e["id"], e["name"]) for e in got[i]["companies"]] == brute.parse_list(f[S.POS_COMPANIES])
             assert [(e["id"], e["name"]) for e in got[i]["genres"]] == brute.parse_list(f[S.POS_GENRES])
+
+
+def test_kafka_source_options():
+    from filmlake.sources.feed import kafka_options
+
+    opts = kafka_options("broker:9092", "catalog.movies")
+    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert opts["subscribe"] == "catalog.movies"
+    assert opts["startingOffsets"] == "earliest"
