@@ -71,12 +71,15 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
     only meaningful for accepted rows.
 
     Each step is its own projection and every value is referenced by name, so
-    the split, each check and each list parse run once per row. ``reason`` is
-    emitted by a one-row generator: a later filter on it (keeping accepted or
-    rejected rows) cannot be pushed beneath the generator, which would
-    otherwise inline and re-run every check inside the filter.
+    the split, each check and each list parse run once per row. The split
+    array and ``reason`` are emitted by one-row generators: a later filter on
+    them (keeping accepted or rejected rows) cannot be pushed beneath a
+    generator, which would otherwise inline and re-run the split and every
+    check inside the filter.
     """
-    fields = lines.withColumn("_f", R.split_fields(line_col))
+    # The split array also comes out of a one-row generator, so a filter on a
+    # checked field (say a non-null movie id) never re-splits the whole line.
+    fields = lines.select("*", F.inline(F.array(F.struct(R.split_fields(line_col).alias("_f")))))
 
     def f(i: int) -> Column:
         return R.field(F.col("_f"), i)
