@@ -51,6 +51,11 @@ def _dict_re(groups: bool) -> str:
 DICT_RE = _dict_re(groups=False)
 # Groups: 1 id and 2 name when the id comes first, 3 name and 4 id when the name comes first.
 DICT_PARTS_RE = r"\A" + _dict_re(groups=True) + r"\z"
+# A dict whose id is captured (group 1) by a lookahead at its opening brace, whatever the key order.
+ID_IN_DICT_RE = (
+    r"(?=\{" + _WS + "(?:" + _NAME_PAIR + _NAME_VALUE + _WS + "," + _WS + ")?" + _ID_KEY + _WS + ":" + _WS
+    + "(" + _ID_VALUE + "))" + DICT_RE
+)
 LIST_RE = (
     r"\A\[" + _WS + "(?:" + DICT_RE + _WS + "(?:," + _WS + DICT_RE + _WS + ")*+(?:," + _WS + ")?)?" + r"\]\z"
 )
@@ -65,8 +70,20 @@ _SIMPLE_ESCAPES = {
 
 
 def is_entity_list(text: Column | str) -> Column:
-    """True when the text is a well-formed list literal of {id, name} dicts with BIGINT ids."""
-    return dicts_valid(text, entity_dicts(text))
+    """True when the text is a well-formed list literal of {id, name} dicts with BIGINT ids.
+
+    Built only from expressions with generated code (no lambdas), so the check
+    stays inside whole-stage code generation: the grammar is one regular
+    expression, and the ids (read in dict order through a lookahead) must all
+    survive a cast to BIGINT.
+    """
+    text = as_column(text)
+    shaped = F.coalesce(text.rlike(LIST_RE), F.lit(False))
+    ids = F.regexp_extract_all(text, F.lit(ID_IN_DICT_RE), 1)
+    # An id outside BIGINT casts to null; joining with a null marker finds it without a lambda.
+    joined = F.array_join(ids.try_cast("array<bigint>").cast("array<string>"), ",", "x")
+    fits = F.instr(joined, "x") == 0
+    return shaped & F.coalesce(fits, F.lit(False))
 
 
 def entity_dicts(text: Column | str) -> Column:
@@ -83,13 +100,6 @@ def _name_text(d: Column) -> Column:
     return F.concat(F.regexp_extract(d, DICT_PARTS_RE, 2), F.regexp_extract(d, DICT_PARTS_RE, 3))
 
 
-def dicts_valid(text: Column | str, dicts: Column) -> Column:
-    """Validity of a list from its text and its dict texts: the grammar holds and every id fits BIGINT."""
-    shaped = F.coalesce(as_column(text).rlike(LIST_RE), F.lit(False))
-    ids_fit = F.forall(dicts, lambda d: _id_text(d).try_cast("bigint").isNotNull())
-    return shaped & F.coalesce(ids_fit, F.lit(False))
-
-
 def parse_dicts(dicts: Column) -> Column:
     """Dict texts to ``array<struct<id: bigint, name: string>>``.
 

@@ -108,20 +108,19 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(F.col("_score").isNull(), F.lit("voting_score"))
         .when(F.col("_count").isNull(), F.lit("voting_count"))
     )
-    # Lists are parsed only for rows that passed every earlier check, companies only after valid genres.
+    # Lists are checked only for rows that passed every earlier check, companies only after valid genres;
+    # they are parsed (names and escapes decoded) only for accepted rows, and only when selected.
     scalars = checked.withColumn("_scalar_reason", scalar_reason)
     genres = scalars.withColumn(
-        "_genres", F.when(F.col("_scalar_reason").isNull(), L.entity_dicts(F.col("_genres_text")))
+        "_genres_ok", F.col("_scalar_reason").isNull() & L.is_entity_list(F.col("_genres_text"))
     )
-    genres = genres.withColumn("_genres_ok", L.dicts_valid(F.col("_genres_text"), F.col("_genres")))
     parsed = genres.withColumn(
-        "_companies",
-        F.when(F.col("_scalar_reason").isNull() & F.col("_genres_ok"), L.entity_dicts(F.col("_companies_text"))),
+        "_companies_ok", F.col("_genres_ok") & L.is_entity_list(F.col("_companies_text"))
     )
     reason = (
         F.when(F.col("_scalar_reason").isNotNull(), F.col("_scalar_reason"))
         .when(~F.col("_genres_ok"), F.lit("genres"))
-        .when(~L.dicts_valid(F.col("_companies_text"), F.col("_companies")), F.lit("companies"))
+        .when(~F.col("_companies_ok"), F.lit("companies"))
     )
     with_reason = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
     ok = F.col("reason").isNull()
@@ -137,8 +136,8 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.col("_title").alias("title"),
         F.col("_score").alias("voting_score"),
         F.col("_count").alias("voting_count"),
-        F.when(ok, L.parse_dicts(F.col("_genres"))).alias("genres"),
-        F.when(ok, L.parse_dicts(F.col("_companies"))).alias("companies"),
+        F.when(ok, L.parse_entity_list(F.col("_genres_text"))).alias("genres"),
+        F.when(ok, L.parse_entity_list(F.col("_companies_text"))).alias("companies"),
     )
 
 
