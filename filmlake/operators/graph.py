@@ -3,9 +3,11 @@
 Companies and movies form a bipartite graph. Each round, every movie takes the
 smallest label of its companies and every company the smallest label of its
 movies, so labels spread two company hops per round without ever listing the
-company pairs of a movie. Labels are checkpointed each round to cut lineage,
-and the loop runs until no label changes; labels only decrease, so it always
-ends, after about half the component diameter rounds. Each round is two shuffles keyed by
+company pairs of a movie; then each company also takes the label of the
+company its label names (pointer jumping), which shortens long label chains
+geometrically. Labels are checkpointed each round to cut lineage,
+and the loop runs until no label changes; labels only decrease and always
+name a company of the same component, so it ends with the smallest id. Each round is two shuffles keyed by
 movie and company; the label table has one row per company.
 """
 
@@ -21,9 +23,14 @@ def company_components(movie_company: DataFrame) -> DataFrame:
     while True:
         movie_label = edges.join(labels, "company_id").groupBy("movie_id").agg(F.min("component").alias("_m"))
         spread = edges.join(movie_label, "movie_id").groupBy("company_id").agg(F.min("_m").alias("_new"))
+        stepped = labels.join(spread, "company_id", "left").select(
+            "company_id", F.least("component", F.coalesce("_new", "component")).alias("component")
+        )
+        # Pointer jumping: a label is itself a company, so take that company's label when it is smaller.
+        parents = stepped.select(F.col("company_id").alias("component"), F.col("component").alias("_grand"))
         updated = (
-            labels.join(spread, "company_id", "left")
-            .select("company_id", F.least("component", F.coalesce("_new", "component")).alias("component"))
+            stepped.join(parents, "component", "left")
+            .select("company_id", F.least("component", F.coalesce("_grand", "component")).alias("component"))
             .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "company_id").where(
