@@ -83,3 +83,40 @@ def test_audit_sums(spark, odd, catalog):
     assert totals["rejects"] >= len(rejected)
     distinct = brute.distinct_records(brute.feed_rows(odd))
     assert len(rejected) == sum(1 for r in distinct if brute.reason(r["line"]) is not None)
+
+
+def test_batch_cuts_do_not_change_the_catalog(spark, odd, scratch, catalog):
+    import os
+
+    import pyarrow as pa
+
+    from filmlake.plans.common import seeded_catalog
+    from filmlake.sources.feed import read_bus_stream
+    from filmlake.streaming.ingest import LoadOptions, start_feed_ingest
+
+    table = pq.read_table(f"{odd}/feed_messages.parquet")
+    rows = table.to_pylist()
+    folder = os.path.join(scratch, "cut")
+    os.makedirs(folder)
+    # Three files by bus partition; the last one also repeats every tenth record (redeliveries).
+    parts = [[r for r in rows if r["partition"] % 3 == k] for k in range(3)]
+    parts[2] += rows[::10]
+    for k, part in enumerate(parts):
+        path = os.path.join(folder, f"part-{k}.parquet")
+        pq.write_table(pa.Table.from_pylist(part, schema=table.schema), path)
+        os.utime(path, (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
+
+    cut = seeded_catalog(spark, odd, "cut_ingest")
+    stream = read_bus_stream(spark, folder, max_files_per_trigger=1)
+    start_feed_ingest(cut, stream, os.path.join(scratch, "ck"), LoadOptions(), {"availableNow": True}).awaitTermination()
+
+    def ids(cat, table_name, cols):
+        return sorted(tuple(r) for r in cat.table(table_name).select(*cols).distinct().collect())
+
+    assert ids(cut, "movie", ["movie_id"]) == ids(catalog, "movie", ["movie_id"])
+    assert cut.table("movie").count() == catalog.table("movie").count()
+    assert ids(cut, "genre", ["id"]) == ids(catalog, "genre", ["id"])
+    assert ids(cut, "company", ["id"]) == ids(catalog, "company", ["id"])
+    assert ids(cut, "movie_genre", ["movie_id", "genre_id"]) == ids(catalog, "movie_genre", ["movie_id", "genre_id"])
+    assert ids(cut, "movie_company", ["movie_id", "company_id"]) == ids(catalog, "movie_company", ["movie_id", "company_id"])
+    assert {r[0] for r in cut.table("audit").select("batch_id").collect()} == {0, 1, 2}
