@@ -85,6 +85,7 @@ class Catalog:
         """Replace only the partitions present in ``df`` (a retried batch rewrites its own partition)."""
         (
             self.conform(name, df)
+            .hint("rebalance", partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
