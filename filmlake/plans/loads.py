@@ -22,7 +22,7 @@ from filmlake.plans.feed import (
 from filmlake.plans.validation_sql import DICT_RE, FEED_SOURCE, TYPED, classified_sql, dict_id
 from filmlake.plans.reports import BUSY_COMPANY
 from filmlake.session import work_dir
-from filmlake.sources.catalog import Catalog
+from filmlake.sources.catalog import Catalog, write_partitioned
 from filmlake.sources.feed import bus_lines
 from filmlake.streaming.ingest import LoadOptions, ingest_dump_lines
 
@@ -150,15 +150,7 @@ def movie_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the movie table partitioned by release year (replacing only the years present) and read it back."""
     folder = work_dir(spark, "movie_by_year")
     movies = read_table(spark, data_dir, "movie_base")
-    # Rebalancing by year groups each year's rows into few files, and adaptive
-    # execution splits a year that holds a large share of the rows over several tasks.
-    (
-        movies.hint("rebalance", "release_year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("release_year")
-        .parquet(folder)
-    )
+    write_partitioned(movies, folder, "release_year")
     return spark.read.schema(S.MOVIE).parquet(folder).select(*S.MOVIE_COLUMNS)
 
 

@@ -30,6 +30,22 @@ SIDE_SCHEMAS = {
 }
 
 
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``.
+
+    Rebalancing by the column groups each value's rows into few files, and
+    adaptive execution splits a value holding a large share of the rows over
+    several tasks; null values get their own partition.
+    """
+    (
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
 class Catalog:
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark

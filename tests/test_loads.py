@@ -125,3 +125,18 @@ def test_dump_batch_ingest(spark, odd, dump, stored):
         if t[0] not in best or _key(t[1:]) < _key(best[t[0]][1:]):
             best[t[0]] = t
     assert spark_rows(loads.dump_batch_ingest(spark, odd)) == norm_rows(best.values())
+
+
+def test_partitioned_write_replaces_only_present_years(spark, scratch):
+    from filmlake import schemas as S
+    from filmlake.sources.catalog import write_partitioned
+
+    folder = f"{scratch}/by_year"
+    first = [(1, 20000, 1.0, 1995, 1, 50000, "A", 5.0, 3), (2, 30000, 1.0, 1996, 2, 60000, "B", 5.0, 3),
+             (3, 40000, 1.0, None, None, 70000, "", None, None)]
+    write_partitioned(spark.createDataFrame(first, S.MOVIE), folder, "release_year")
+    second = [(4, 50000, 2.0, 1996, 3, 80000, "D", 6.0, 4)]
+    write_partitioned(spark.createDataFrame(second, S.MOVIE), folder, "release_year")
+    got = sorted(tuple(r) for r in spark.read.schema(S.MOVIE).parquet(folder).select(*S.MOVIE_COLUMNS).collect())
+    assert [r[0] for r in got] == [1, 3, 4]
+    assert got[1][3] is None and got[1][6] == ""
