@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake import schemas as S
@@ -22,9 +22,12 @@ def classified_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
 def reject_reason_summary(records: DataFrame) -> DataFrame:
     """Rejected records per reason and their share of all distinct records."""
     classified = classified_records(records)
-    total = classified.select(F.count(F.lit(1))).scalar()
-    per_reason = V.rejected(classified).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
-    return per_reason.select("reason", "records", (F.col("records") / total).alias("share"))
+    # One pass: count per reason, accepted records (null reason) included; the total is
+    # then summed over these few rows (one per reason) rather than re-validating the feed.
+    per_reason = classified.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+    total = F.sum("records").over(Window.partitionBy())
+    shared = per_reason.select("reason", "records", (F.col("records") / total).alias("share"))
+    return shared.where(F.col("reason").isNotNull())
 
 
 def late_records(records: DataFrame) -> DataFrame:
