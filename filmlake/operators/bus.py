@@ -41,9 +41,11 @@ def late_records(records: DataFrame) -> DataFrame:
 def top_keys(records: DataFrame, k: int = 10) -> DataFrame:
     """The k non-null keys with the most distinct records (ties by key bytes), with their share of all records."""
     distinct = dedupe_redeliveries(records).select("topic", "partition", "offset", "key")
-    total = distinct.select(F.count(F.lit(1))).scalar()
-    per_key = distinct.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    top = per_key.orderBy(F.col("records").desc(), F.col("key").asc()).limit(k)
+    # Counts per key, the null key included; the total is summed from this aggregate, whose
+    # shuffle the scalar subquery shares, instead of from a second pass over the records.
+    per_key = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    total = per_key.select(F.sum("records")).scalar()
+    top = per_key.where(F.col("key").isNotNull()).orderBy(F.col("records").desc(), F.col("key").asc()).limit(k)
     return top.select("key", "records", (F.col("records") / total).alias("share"))
 
 
