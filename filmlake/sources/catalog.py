@@ -54,16 +54,22 @@ class Catalog:
         self.schemas.update(SIDE_SCHEMAS)
         if schemas:
             self.schemas.update(schemas)
+        # Tables this catalog object has created or found; a table never disappears,
+        # so they need no further checks.
+        self._present: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
         """True when the table folder holds a Parquet table (possibly empty)."""
+        if name in self._present:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
         except AnalysisException:
             return False
+        self._present.add(name)
         return True
 
     def ensure(self, name: str) -> None:
@@ -71,6 +77,7 @@ class Catalog:
         if not self.exists(name):
             empty = self.spark.createDataFrame([], self.schemas[name])
             empty.write.mode("append").parquet(self.path(name))
+            self._present.add(name)
 
     def ensure_all(self, names=tuple(S.CATALOG_SCHEMAS)) -> None:
         for name in names:
@@ -93,6 +100,7 @@ class Catalog:
         """Give an absent table its initial rows (an earlier load's output)."""
         if not self.exists(name):
             self.conform(name, df).write.mode("append").parquet(self.path(name))
+            self._present.add(name)
 
     def append(self, name: str, df: DataFrame) -> None:
         self.conform(name, df).hint("rebalance").write.mode("append").parquet(self.path(name))
