@@ -114,7 +114,7 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
     genres = scalars.withColumn(
         "_genres_ok", F.col("_scalar_reason").isNull() & L.is_entity_list(F.col("_genres_text"))
     )
-    parsed = genres.withColumn(
+    lists_checked = genres.withColumn(
         "_companies_ok", F.col("_genres_ok") & L.is_entity_list(F.col("_companies_text"))
     )
     reason = (
@@ -122,7 +122,7 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(~F.col("_genres_ok"), F.lit("genres"))
         .when(~F.col("_companies_ok"), F.lit("companies"))
     )
-    with_reason = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
+    with_reason = lists_checked.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
     ok = F.col("reason").isNull()
     return with_reason.select(
         *lines.columns,
