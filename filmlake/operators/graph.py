@@ -16,8 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.session import ensure_checkpoint_dir
+
 def company_components(movie_company: DataFrame) -> DataFrame:
     """Per company: the smallest company id reachable through shared movies, and the component size."""
+    ensure_checkpoint_dir(movie_company.sparkSession)
     edges = movie_company.select("movie_id", "company_id").distinct().checkpoint()
     labels = edges.select("company_id").distinct().withColumn("component", F.col("company_id")).checkpoint()
     while True:

@@ -23,15 +23,24 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; a clear error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` when set (or the context's checkpoint folder);
+    otherwise a ``_checkpoints`` folder under the session's warehouse
+    directory, which on a cluster is shared storage as well.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a reliable checkpoint folder (for ``DataFrame.checkpoint``) when it has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path for one run of a job (created by the first write into it)."""
     return f"{checkpoint_root(spark)}/filmlake/{label}-{uuid.uuid4().hex}"
