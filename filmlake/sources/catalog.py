@@ -103,7 +103,9 @@ class Catalog:
             self._present.add(name)
 
     def append(self, name: str, df: DataFrame) -> None:
-        self.conform(name, df).hint("rebalance").write.mode("append").parquet(self.path(name))
+        """Append rows; loads hand over the output of a shuffle, which adaptive execution has already
+        coalesced into reasonably sized partitions, so no extra shuffle is added for file sizes."""
+        self.conform(name, df).write.mode("append").parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
         """Replace only the partitions present in ``df`` (a retried batch rewrites its own partition)."""

@@ -136,7 +136,6 @@ def start_feed_ingest(
     ``{"availableNow": True}`` to drain what is there and stop.
     """
     catalog.ensure_all()
-    catalog.ensure("rejects")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_records(catalog, batch, batch_id, options)
