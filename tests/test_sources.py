@@ -107,3 +107,14 @@ def test_kafka_source_options():
     assert opts["kafka.bootstrap.servers"] == "broker:9092"
     assert opts["subscribe"] == "catalog.movies"
     assert opts["startingOffsets"] == "earliest"
+
+
+def test_spread_only_repartitions_small_inputs(spark):
+    from filmlake.sources.feed import spread
+
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert spread(wide, 8) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow, 8)
+    assert spread_out.rdd.getNumPartitions() == 8
+    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
