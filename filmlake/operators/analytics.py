@@ -150,6 +150,22 @@ def return_on_budget_by_genre(movies, movie_genre, min_budget=DEFAULT_MIN_BUDGET
     )
 
 
+def revenue_share_by_year(movies: DataFrame, links: DataFrame, target: str, min_budget: int = DEFAULT_MIN_BUDGET) -> DataFrame:
+    """Per linked entity and release year: revenue of its movie rows above the threshold and its share of the year's total.
+
+    Co-productions count in full for every company, so shares of one year may add up to more than one.
+    The year totals are one row per year, a small table the planner can broadcast by its measured size.
+    """
+    qualifying = movies.where((F.col("budget") > min_budget) & F.col("release_year").isNotNull())
+    sums = _movie_sums(qualifying, ("release_year",))
+    joined = sums.join(_counted_links(links, target), "movie_id", "inner")
+    per = joined.groupBy(target, "release_year").agg(F.sum(F.col("_rev") * F.col("_links")).alias("rev"))
+    totals = qualifying.groupBy("release_year").agg(F.sum("revenue").alias("_total"))
+    return per.join(totals, "release_year").select(
+        target, "release_year", "rev", (F.col("rev") / F.col("_total")).alias("share")
+    )
+
+
 def top_profit_movies(movies: DataFrame, k: int = 10, min_budget: int = DEFAULT_MIN_BUDGET) -> DataFrame:
     """The k rows with the largest profit (ties by movie id, then title); a top-k, not a full sort."""
     profit = movies.where(F.col("budget") > min_budget).select(

@@ -141,6 +141,21 @@ def company_profit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.company_profit_totals(_t(spark, data_dir, "movie_base"), _t(spark, data_dir, "movie_company_base"))
 
 
+COMPANY_REVENUE_SHARE_BY_YEAR_SQL = """
+WITH q AS (SELECT * FROM movie_base WHERE budget > 10000 AND release_year IS NOT NULL),
+t AS (SELECT release_year, sum(revenue) AS total FROM q GROUP BY release_year)
+SELECT mc.company_id, q.release_year, CAST(sum(q.revenue) AS BIGINT) AS rev,
+       CAST(sum(q.revenue) AS DOUBLE) / CAST(t.total AS DOUBLE) AS share
+FROM q JOIN movie_company_base mc ON q.movie_id = mc.movie_id JOIN t ON q.release_year = t.release_year
+GROUP BY mc.company_id, q.release_year, t.total
+"""
+
+
+def company_revenue_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's revenue per release year and its share of that year's total revenue."""
+    return A.revenue_share_by_year(_t(spark, data_dir, "movie_base"), _t(spark, data_dir, "movie_company_base"), "company_id")
+
+
 RETURN_ON_BUDGET_BY_GENRE_SQL = """
 SELECT mg.genre_id, CAST(count(*) AS BIGINT) AS pairs, CAST(sum(m.budget) AS BIGINT) AS bud,
        CAST(sum(m.revenue) AS BIGINT) AS rev, CAST(sum(m.revenue) AS DOUBLE) / CAST(sum(m.budget) AS DOUBLE) AS ratio

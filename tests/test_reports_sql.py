@@ -18,6 +18,7 @@ CASES = [
     ("genre_yearly_finance", reports.genre_yearly_finance, reports.GENRE_YEARLY_FINANCE_SQL),
     ("company_profit_totals", reports.company_profit_totals, reports.COMPANY_PROFIT_TOTALS_SQL),
     ("return_on_budget_by_genre", reports.return_on_budget_by_genre, reports.RETURN_ON_BUDGET_BY_GENRE_SQL),
+    ("company_revenue_share_by_year", reports.company_revenue_share_by_year, reports.COMPANY_REVENUE_SHARE_BY_YEAR_SQL),
     ("top_profit_movies", reports.top_profit_movies, reports.TOP_PROFIT_MOVIES_SQL),
     ("profit_rank_within_year", reports.profit_rank_within_year, reports.PROFIT_RANK_WITHIN_YEAR_SQL),
     ("yearly_release_rollup", reports.yearly_release_rollup, reports.YEARLY_RELEASE_ROLLUP_SQL),
