@@ -16,7 +16,7 @@ from filmlake.operators import nested as N
 from filmlake.operators import validate as V
 from filmlake.plans.common import read_table
 from filmlake.plans.validation_sql import (
-    DICT_RE, DISTINCT_FEED_SOURCE, FEED_SOURCE, TYPED, classified_sql, dict_id, dict_name,
+    DICT_RE, DISTINCT_FEED_SOURCE, FEED_SOURCE, TYPED, UTC_TS, classified_sql, dict_id, dict_name,
 )
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
@@ -35,7 +35,7 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.accepted(V.classify(bus_lines(_records(spark, data_dir)), "line"))
 
 
-DECODE_MESSAGES_SQL = 'SELECT "partition", "offset", "timestamp", decode(value) AS line FROM feed_messages'
+DECODE_MESSAGES_SQL = f'SELECT "partition", "offset", {UTC_TS} AS "timestamp", decode(value) AS line FROM feed_messages'
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def field_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.field_value_counts(_lines(spark, data_dir))
 
 
-FEED_REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT * FROM feed_messages"
+FEED_REDELIVERY_DEDUPE_SQL = f'SELECT DISTINCT key, value, topic, "partition", "offset", {UTC_TS} AS "timestamp", "timestampType" FROM feed_messages'
 
 
 def feed_redelivery_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +304,7 @@ SELECT topic, "partition", "offset", "timestamp",
 FROM (
   SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
-  FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM feed_messages))
+  FROM (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp" FROM feed_messages))
 WHERE prev_max > "timestamp"
 """
 
@@ -327,7 +327,8 @@ def top_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEY_SESSIONS_SQL = """
-WITH d AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM feed_messages WHERE key IS NOT NULL),
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key, timezone('UTC', "timestamp") AS "timestamp"
+           FROM feed_messages WHERE key IS NOT NULL),
 s AS (SELECT key, "timestamp",
              CASE WHEN lag("timestamp") OVER (PARTITION BY key ORDER BY "timestamp") IS NULL
                     OR "timestamp" - lag("timestamp") OVER (PARTITION BY key ORDER BY "timestamp") >= INTERVAL 1 HOUR

@@ -147,7 +147,7 @@ WINDOWED_WORD_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL 10 MINUTE, received_at) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, received_at) + INTERVAL 10 MINUTE AS window_end,
        word, CAST(count(*) AS BIGINT) AS count
-FROM (SELECT received_at, unnest(string_split(value, ' ')) AS word FROM word_lines)
+FROM (SELECT timezone('UTC', received_at) AS received_at, unnest(string_split(value, ' ')) AS word FROM word_lines)
 GROUP BY ALL
 """
 

@@ -100,8 +100,10 @@ classified AS (
 )"""
 
 
-FEED_SOURCE = 'SELECT key, topic, "partition", "offset", "timestamp", decode(value) AS line FROM feed_messages'
+# Timestamps are read as naive UTC values, as Spark returns them.
+UTC_TS = """timezone('UTC', "timestamp")"""
+FEED_SOURCE = f'SELECT key, topic, "partition", "offset", {UTC_TS} AS "timestamp", decode(value) AS line FROM feed_messages'
 DISTINCT_FEED_SOURCE = (
-    'SELECT DISTINCT key, topic, "partition", "offset", "timestamp", decode(value) AS line FROM feed_messages'
+    f'SELECT DISTINCT key, topic, "partition", "offset", {UTC_TS} AS "timestamp", decode(value) AS line FROM feed_messages'
 )
 TYPED = "movie_id, budget, popularity, release_year, release_month, revenue, title, voting_score, voting_count"
