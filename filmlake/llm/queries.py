@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm import quality, sharding, token_counts, toxicity
+from filmlake.llm import decontamination, licenses, packing, quality, sharding, token_counts, toxicity
 from filmlake.session import work_dir
 
 SHARDS = 40
@@ -47,3 +47,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     return quality.judge(read(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return licenses.scan(read(spark, data_dir, "documents"))
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    found = decontamination.find_benchmark(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256",
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 4096 tokens."""
+    return packing.pack(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")
