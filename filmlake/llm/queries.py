@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm import decontamination, licenses, packing, quality, sharding, token_counts, toxicity
+from filmlake.llm import decontamination, licenses, packing, quality, sharding, suffix_dedup, token_counts, toxicity
 from filmlake.session import work_dir
 
 SHARDS = 40
@@ -66,3 +66,9 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 4096 tokens."""
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses of strings that an earlier one has."""
+    found = suffix_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -257,23 +257,21 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     )
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     covered = _covered_windows(texts, _shared_anchors(texts, buckets), buckets)
-    originals = texts.groupBy(F.col("digest"), F.sha2("text", 256).alias("sha")).agg(F.min("id").alias("original"), F.count("*").alias("n"))
-    copies = originals.where("n > 1").groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("sha", "original"))).alias("originals"))
-    narrow = texts.select("id", "digest").join(copies, "digest").groupBy("id").agg(F.collect_set("originals").alias("originals"))
-    found = covered.join(narrow, "id", "full")
+    whole = texts.select("id", "digest", F.sha2("text", 256).alias("sha"))
+    originals = whole.groupBy("sha").agg(F.min("id").alias("original"), F.max("id").alias("last")).where("original < last")
+    copies = whole.join(originals, "sha").where("id > original").groupBy("id").agg(F.collect_set("digest").alias("copies"))
+    found = covered.join(copies, "id", "full")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            columns = (batch.column(name).to_pylist() for name in ("id", "digest", "text", "covered", "originals"))
-            for own, digest, content, covered, originals in zip(*columns, strict=True):
+            columns = (batch.column(name).to_pylist() for name in ("digest", "text", "covered", "copies"))
+            for digest, content, covered, copies in zip(*columns, strict=True):
                 data = content.encode()
                 runs = np.frombuffer(b"".join(covered or []), np.int64).reshape(-1, 3)
                 runs = runs[runs[:, 0] == digest, 1:]
-                if originals and len(data) >= WINDOW_BYTES:
-                    sha = hashlib.sha256(data).hexdigest()
-                    if any(dict(known).get(sha, own) < own for known in originals):
-                        runs = np.array([[0, len(data) - WINDOW_BYTES + 1]])
+                if copies and digest in copies and len(data) >= WINDOW_BYTES:
+                    runs = np.array([[0, len(data) - WINDOW_BYTES + 1]])
                 spans = removed_spans(len(data), runs[:, 0], runs[:, 1])
                 kept = _without(data, spans.tolist())
                 rows.append((
