@@ -1,14 +1,14 @@
-"""Connected components of companies that share movies.
-
-Companies and movies form a bipartite graph. Each round, every movie takes the
-smallest label of its companies and every company the smallest label of its
-movies, so labels spread two company hops per round without ever listing the
-company pairs of a movie; then each company also takes the label of the
-company its label names (pointer jumping), which shortens long label chains
-geometrically. Labels are checkpointed each round to cut lineage,
-and the loop runs until no label changes; labels only decrease and always
-name a company of the same component, so it ends with the smallest id. Each round is two shuffles keyed by
-movie and company; the label table has one row per company.
+"""Connected components of members that share groups, such as companies that share movies.
+
+Members and groups form a bipartite graph. Each round, every group takes the
+smallest label of its members and every member the smallest label of its
+groups, so labels spread two hops per round without ever listing the pairs of a
+group; then each member also takes the label of the member its label names
+(pointer jumping), which shortens long label chains geometrically. Labels are
+checkpointed each round to cut lineage, and the loop runs until no label
+changes; labels only decrease and always name a member of the same component,
+so it ends with the smallest id. Each round is two shuffles keyed by group and
+member; the label table has one row per member.
 """
 
 from __future__ import annotations
@@ -18,29 +18,35 @@ from pyspark.sql import functions as F
 
 from filmlake.session import ensure_checkpoint_dir
 
-def company_components(movie_company: DataFrame) -> DataFrame:
-    """Per company: the smallest company id reachable through shared movies, and the component size."""
-    ensure_checkpoint_dir(movie_company.sparkSession)
-    edges = movie_company.select("movie_id", "company_id").distinct().checkpoint()
-    labels = edges.select("company_id").distinct().withColumn("component", F.col("company_id")).checkpoint()
+
+def connected_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """Per ``member``: ``component``, the smallest member reachable through shared groups."""
+    ensure_checkpoint_dir(memberships.sparkSession)
+    edges = memberships.select(F.col(group).alias("_group"), F.col(member).alias("_member")).distinct().checkpoint()
+    labels = edges.select("_member").distinct().withColumn("component", F.col("_member")).checkpoint()
     while True:
-        movie_label = edges.join(labels, "company_id").groupBy("movie_id").agg(F.min("component").alias("_m"))
-        spread = edges.join(movie_label, "movie_id").groupBy("company_id").agg(F.min("_m").alias("_new"))
-        stepped = labels.join(spread, "company_id", "left").select(
-            "company_id", F.least("component", F.coalesce("_new", "component")).alias("component")
+        group_label = edges.join(labels, "_member").groupBy("_group").agg(F.min("component").alias("_m"))
+        spread = edges.join(group_label, "_group").groupBy("_member").agg(F.min("_m").alias("_new"))
+        stepped = labels.join(spread, "_member", "left").select(
+            "_member", F.least("component", F.coalesce("_new", "component")).alias("component")
         )
-        # Pointer jumping: a label is itself a company, so take that company's label when it is smaller.
-        parents = stepped.select(F.col("company_id").alias("component"), F.col("component").alias("_grand"))
+        # Pointer jumping: a label is itself a member, so take that member's label when it is smaller.
+        parents = stepped.select(F.col("_member").alias("component"), F.col("component").alias("_grand"))
         updated = (
             stepped.join(parents, "component", "left")
-            .select("company_id", F.least("component", F.coalesce("_grand", "component")).alias("component"))
+            .select("_member", F.least("component", F.coalesce("_grand", "component")).alias("component"))
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "company_id").where(
+        changed = updated.join(labels.withColumnRenamed("component", "_old"), "_member").where(
             F.col("component") != F.col("_old")
         )
         labels = updated
         if changed.isEmpty():
-            break
+            return labels.withColumnRenamed("_member", member)
+
+
+def company_components(movie_company: DataFrame) -> DataFrame:
+    """Per company: the smallest company id reachable through shared movies, and the component size."""
+    labels = connected_members(movie_company, "movie_id", "company_id")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("company_id", "component", "size")
