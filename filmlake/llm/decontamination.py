@@ -14,17 +14,16 @@ one more pass over the segments of the same stage.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.text import ALPHANUMERIC, chunks, hash_words, text_bytes
+from filmlake.llm.text import ALPHANUMERIC, chunks, hash_words, text_bytes, with_row_key
 
 WINDOW_WORDS = 10
 BLOCK_ITEMS = 20_000
@@ -223,10 +222,7 @@ def find_benchmark(
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents, with all their columns, that hold no benchmark window.
-
-    Documents are told apart by key: where rows repeat a key, one contaminated
-    row removes them all. Rows without a key are removed if any of them is hit.
-    """
-    hit = find_benchmark(documents, benchmark, key, text).where("n_hit > 0").select(F.col(key).alias("_hit")).distinct()
-    return documents.join(hit, F.col(key).eqNullSafe(F.col("_hit")), "left_anti")
+    """The documents, with all their columns, that hold no benchmark window."""
+    rows, row = with_row_key(documents, key, text)
+    hit = find_benchmark(rows, benchmark, row, text).where("n_hit > 0").select(row).distinct()
+    return rows.join(hit, row, "left_anti").select(documents.columns)

@@ -9,6 +9,7 @@ so only the last sequence of a shard needs padding.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterator
 
@@ -25,47 +26,72 @@ from filmlake.llm.text import chunks, text_bytes
 WINDOW_TOKENS = 4096
 SHARD_DOCUMENTS = 4096
 QUERY_TERMS = 12
-BATCH_BYTES = 16 << 20
-CACHED_WORDS = 1_000_000
+BATCH_BYTES = 8 << 20
+CACHED_WORDS = 600_000
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for their own byte, the others for the
+    remaining bytes from U+0100 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(0x100 + i) for i, byte in enumerate(hidden)}
 
 
 class WordTokenizer:
-    """Token ids of a tokenizer that never joins words over white space, encoding each distinct word once.
+    """Token ids of a byte-level tokenizer that lower-cases and never joins words over white space.
 
-    Small and capital A to Z give equal ids, as the tokenizer lower-cases; texts
-    that might hold a special token, whose capitals matter, are encoded whole.
+    Each distinct word is encoded once. Words of Latin letters need none of the
+    tokenizer's normalisation and go to its vocabulary model directly; all
+    others pass through the whole tokenizer. Texts that might hold a special
+    token, whose capitals matter, are encoded whole.
     """
 
+    BYTES = _byte_characters()
+
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _lookup(self, words: list[str]) -> list[np.ndarray]:
+    def encode_word(self, word: str) -> bytes:
+        small = "".join(map(str.lower, word))
+        if not small.isalpha() or max(small) >= "\u0250":
+            return self.encode(word)
+        if not small.isascii():
+            small = "".join(map(self.BYTES.__getitem__, small.encode()))
+        return np.array([token.id for token in self.model.tokenize(small)], "<u4").tobytes()
+
+    def _lookup(self, words: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self.encode(new), strict=True))
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self.encode_word(word)
         return [self.known[word] for word in words]
 
     def encode_column(self, column: pa.Array) -> list[np.ndarray]:
         column = column.fill_null("")
         whole = pc.match_substring(column, "<|").to_numpy(zero_copy_only=False)
         out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(column)
-        for row, ids in zip(np.flatnonzero(whole), self.encode(column.filter(pa.array(whole)).to_pylist()), strict=True):
-            out[row] = ids
+        for row in np.flatnonzero(whole):
+            out[row] = np.frombuffer(self.encode(column[row].as_py()), "<u4")
         plain = pc.ascii_lower(column.filter(pa.array(~whole)))
         if not len(plain):
             return out
-        # A full stop or comma between a letter and white space is a token by itself: "end." is "end" and ".".
-        plain = pc.replace_substring_regex(plain, r"(\pL)([.,])( |\n|$)", r"\1 \2\3")
+        # Punctuation between a letter and white space is a token by itself: "end." is "end" and ".".
+        plain = pc.replace_substring_regex(plain, r"(\pL)([^\pL\pN\pM\pZ\pC]+)( |\n|$)", r"\1 \2\3")
         words = pc.split_pattern(pc.replace_substring(plain, "\n", " "), " ")
         encoded = words.flatten().dictionary_encode()
         pieces = self._lookup(encoded.dictionary.to_pylist())
-        sizes = np.array([len(piece) for piece in pieces], np.int64)
-        flat, begins = np.concatenate(pieces), np.cumsum(sizes) - sizes
+        sizes = np.array([len(piece) // 4 for piece in pieces], np.int64)
+        flat, begins = np.frombuffer(b"".join(pieces), "<u4"), np.cumsum(sizes) - sizes
         codes = encoded.indices.to_numpy()
         first = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
         for row, begin, end in zip(np.flatnonzero(~whole), first[:-1], first[1:], strict=True):
@@ -75,16 +101,28 @@ class WordTokenizer:
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer a process, so later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
+def narrow_ids(definition: str) -> str:
+    """The smallest unsigned type that holds every id of a tokenizer."""
+    return "<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def tokenize(documents: DataFrame, definition: str, end_id: int, key: str, text: str) -> DataFrame:
-    """``key`` and ``ids``: the little-endian unsigned 32-bit token ids of each text with ``end_id`` behind them."""
+    """``shard``, ``key`` and ``ids``: the token ids of each text with ``end_id`` behind them, as :func:`narrow_ids`."""
+    width = narrow_ids(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = word_tokenizer(definition)
         for batch in batches:
             _, offsets = text_bytes(batch.column(2))
             for begin, end in chunks(offsets, BATCH_BYTES):
                 part = batch.slice(begin, end - begin)
-                ids = [np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in tokenizer.encode_column(part.column(2))]
+                ids = [np.append(x, np.uint32(end_id)).astype(width).tobytes() for x in tokenizer.encode_column(part.column(2))]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.binary())], ["shard", "key", "ids"])
 
     kind = documents.schema[key].dataType.simpleString()
@@ -169,6 +207,7 @@ def pack(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
+    width = narrow_ids(definition)
     shards = documents.count() // SHARD_DOCUMENTS + 1
     dealt = documents.select(F.col(key), F.col(text)).withColumn(
         "shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))
@@ -177,10 +216,10 @@ def pack(
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["key", "ids"], kind="stable", na_position="last")
-        keys, texts = group["key"].array, [np.frombuffer(ids, "<u4") for ids in group["ids"]]
+        keys, texts = group["key"].array, [np.frombuffer(ids, width) for ids in group["ids"]]
         pieces = list(fill_windows(texts))
         chosen, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces, strict=True))
-        ids = [texts[d][s : s + n].tobytes() for d, s, n, _, _ in pieces]
+        ids = [texts[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces]
         return pd.DataFrame(
             {
                 "key": keys[chosen], "start": start, "length": length, "ids": ids,

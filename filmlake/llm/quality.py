@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.llm.text import with_row_key
 from filmlake.session import ensure_checkpoint_dir
 
 SPACES = " \t\n\x0b\f\r"
@@ -171,3 +172,10 @@ def judge(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: s
             "base_failed", "kept", "character_distance", "word_distance",
         )
     )
+
+
+def keep_good(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents, with all their columns, that :func:`judge` keeps."""
+    rows, row = with_row_key(documents, key, text)
+    kept = judge(rows, row, text, lang).where("kept").select(row).distinct()
+    return rows.join(kept, row, "left_semi").select(documents.columns)

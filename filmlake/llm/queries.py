@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm import decontamination, licenses, packing, quality, sharding, suffix_dedup, token_counts, toxicity
+from filmlake.llm import (
+    decontamination,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from filmlake.session import work_dir
 
 SHARDS = 40
@@ -72,3 +83,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses of strings that an earlier one has."""
     found = suffix_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, and where those were."""
+    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return jaccard_join.near_duplicate_components(read(spark, data_dir, "documents"))

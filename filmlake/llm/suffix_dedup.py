@@ -13,9 +13,8 @@ with suffixes of several documents go on.
    equal groups are exactly the repeated windows; every member but that of the
    smallest key is removed.
 
-Exact copies of a text share everything with each other, so among those that
-one task sees, only the first takes part; the others are recognised at the end
-by their text alone.
+Exact copies of a text share everything with each other. They are recognised by
+their text alone, and only the first of them takes part in the comparison.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.text import chunks, powers, prefix_sums, mix, span_hashes, text_bytes
+from filmlake.llm.text import chunks, mix, powers, prefix_sums, span_hashes, text_bytes
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 16
@@ -103,7 +102,11 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """First pass. Per document key: ``anchors`` that another key has too, as lists of 64-bit hashes."""
+    """First pass. Per document key: ``anchors`` that another key has too, as lists of 32-bit hashes.
+
+    Bucket and 40 bits of the hash tell anchors apart. A chance agreement only
+    sends one more run on to the second pass, which compares whole windows.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in _parts(batches):
@@ -112,24 +115,26 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             own = np.flatnonzero(_first_of_equal(digests, keys)[runs.document])
             anchors, ids = runs.anchor[own], keys[runs.document[own]]
             rows = []
-            for bucket, members in _groups((anchors % np.uint64(buckets)).astype(np.int64)):
+            for bucket, members in _groups(((anchors >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)):
                 ordered, counts = np.unique(ids[members], return_counts=True)
                 members = members[np.argsort(ids[members], kind="stable")]
-                rows.append((bucket, ordered.tobytes(), counts.astype(np.int32).tobytes(), anchors[members].tobytes()))
+                low = anchors[members].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+                rows.append((bucket, ordered.tobytes(), counts.astype(np.int32).tobytes(), low.tobytes()))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
     def meet(table: pa.Table) -> pa.Table:
-        columns = [[np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-                   for name, kind in (("ids", np.int64), ("counts", np.int32), ("anchors", np.uint64))]
-        ids, counts, anchors = map(np.concatenate, columns)
-        ids = np.repeat(ids, counts)
+        read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
+        ids = np.repeat(read("ids", np.int64), read("counts", np.int32))
+        anchors = np.zeros((len(ids), 8), np.uint8)
+        anchors[:, :5] = read("anchors", np.uint8).reshape(-1, 5)
+        anchors = anchors.view("<u8").ravel()
         order = np.lexsort((ids, anchors))
         ids, anchors = ids[order], anchors[order]
         first = np.append(0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1)
         last = np.append(first[1:], len(anchors)) - 1
         shared = np.repeat(ids[first] != ids[last], last - first + 1)
         ids, anchors = ids[shared], anchors[shared]
-        found = [(key, np.unique(anchors[members]).tobytes()) for key, members in _groups(ids)]
+        found = [(key, anchors[members].astype(np.uint32).tobytes()) for key, members in _groups(ids)]
         return pa.table({"id": pa.array([k for k, _ in found], pa.int64()), "anchors": pa.array([a for _, a in found], pa.binary())})
 
     schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary()), ("anchors", pa.binary())])
@@ -149,9 +154,11 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
             keys, digests = part.column("id").to_numpy(), part.column("digest").to_numpy()
             sums = prefix_sums(data)
             runs = anchor_runs(sums, offsets)
-            lists = [np.frombuffer(b"".join(x), np.uint64) for x in part.column("anchors").to_pylist()]
-            wanted = np.concatenate([mix(a + np.uint64(i)) for i, a in enumerate(lists)] or [np.zeros(0, np.uint64)])
-            own = np.isin(mix(runs.anchor + runs.document.astype(np.uint64)), wanted) & _first_of_equal(digests, keys)[runs.document]
+            lists = [np.frombuffer(b"".join(x), np.uint32) for x in part.column("anchors").to_pylist()]
+            place = lambda document, anchor: document.astype(np.uint64) << np.uint64(32) | anchor & np.uint64(0xFFFFFFFF)
+            wanted = place(np.repeat(np.arange(len(lists)), [len(a) for a in lists]), np.concatenate(lists).astype(np.uint64))
+            original = [d not in (known or ()) for d, known in zip(digests.tolist(), part.column("copies").to_pylist(), strict=True)]
+            own = np.isin(place(runs.document, runs.anchor), wanted) & (np.array(original) & _first_of_equal(digests, keys))[runs.document]
             anchor, begin, end, document = (x[own] for x in runs)
             # Of runs that are equal as a whole, the smallest key speaks for all of this task.
             content = span_hashes(sums, begin, end + WINDOW_BYTES)
@@ -200,8 +207,8 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
         found = [(key, rows[members, 1:].tobytes()) for key, members in _groups(rows[:, 0])]
         return pa.table({"id": pa.array([k for k, _ in found], pa.int64()), "covered": pa.array([c for _, c in found], pa.binary())})
 
-    joined = texts.join(shared, "id").select("id", "digest", "text", "anchors")
-    dealt = joined.mapInArrow(deal, "bucket bigint, " + ", ".join(f"{name} binary" for name in names[1:]))
+    # All columns of the texts go along, so that this join and the last one read the same shuffle.
+    dealt = texts.join(shared, "id").mapInArrow(deal, "bucket bigint, " + ", ".join(f"{name} binary" for name in names[1:]))
     covered = dealt.groupBy("bucket").applyInArrow(meet, "id bigint, covered binary")
     return covered.groupBy("id").agg(F.collect_list("covered").alias("covered"))
 
@@ -255,12 +262,13 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         content.alias("text"),
         F.struct(*[F.col(c) for c in documents.columns if c != text], F.col(text).isNull().alias("_null")).alias("rest"),
     )
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    covered = _covered_windows(texts, _shared_anchors(texts, buckets), buckets)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     whole = texts.select("id", "digest", F.sha2("text", 256).alias("sha"))
     originals = whole.groupBy("sha").agg(F.min("id").alias("original"), F.max("id").alias("last")).where("original < last")
     copies = whole.join(originals, "sha").where("id > original").groupBy("id").agg(F.collect_set("digest").alias("copies"))
-    found = covered.join(copies, "id", "full")
+    # A copy loses everything; its original speaks for it in the second pass.
+    shared = _shared_anchors(texts, buckets).join(copies, "id", "left")
+    found = _covered_windows(texts, shared, buckets).join(copies, "id", "full")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

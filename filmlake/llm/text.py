@@ -14,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 
@@ -120,3 +122,12 @@ def distinct_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     encoded = lists.flatten().dictionary_encode()
     sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
     return encoded.dictionary, encoded.indices.to_numpy(zero_copy_only=False), np.append(0, np.cumsum(sizes)).astype(np.int64)
+
+
+def with_row_key(documents: DataFrame, key: str, text: str) -> tuple[DataFrame, str]:
+    """Add a column, under an unused name, that tells rows apart by key and text; equal rows stay equal."""
+    name = "_row"
+    while name in documents.columns:
+        name += "_"
+    content = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    return documents.withColumn(name, F.struct(F.col(key).alias("key"), F.xxhash64(content).alias("text"))), name

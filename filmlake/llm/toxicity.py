@@ -2,8 +2,8 @@
 
 Two zstandard dictionaries are trained, one on words typical of toxic texts and
 one on ordinary wording. Every word of a text is a window: it is compressed
-with either dictionary, and its gain is the number of bytes that the toxic
-dictionary saves over the ordinary one. The two largest gains of a text decide;
+with either dictionary, and its gain is the number of bytes, if any, that the
+toxic dictionary saves over the ordinary one. The two largest gains of a text decide;
 the step from gains to a probability is calibrated on labelled texts that
 neither dictionary has seen.
 
@@ -73,7 +73,7 @@ class _Scorer:
             word = word.lower().strip(PUNCTUATION)
             gain = known.get(word)
             if gain is None:
-                gain = known[word] = max(len(ordinary(w)) - len(toxic(w)) for w in _windows(word))
+                gain = known[word] = max(0, *(len(ordinary(w)) - len(toxic(w)) for w in _windows(word)))
             out[i] = gain
         return out
 
