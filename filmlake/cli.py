@@ -5,12 +5,14 @@
     python -m filmlake load-exports --exports PATH --catalog PATH
     python -m filmlake word-counts --lines PATH --sink PATH --checkpoint PATH --once
     python -m filmlake report company_yearly_finance --data-dir PATH --output PATH
+    python -m filmlake catalog-report company_yearly_finance --catalog PATH --company 6194 --output PATH
 """
 
 from __future__ import annotations
 
 import argparse
 
+from filmlake.operators.analytics import DEFAULT_COMPANY, DEFAULT_FIRST_YEAR, DEFAULT_MIN_BUDGET
 from filmlake.session import build_session
 
 
@@ -77,6 +79,31 @@ def cmd_report(spark, args) -> None:
     raise SystemExit(f"unknown report {args.name}")
 
 
+def cmd_catalog_report(spark, args) -> None:
+    """Analyse the tables that an ingest or export load has written."""
+    from filmlake.operators import analytics as A
+    from filmlake.sources.catalog import Catalog
+
+    catalog = Catalog(spark, args.catalog)
+    table, threshold = catalog.table, args.min_budget
+    reports = {
+        "movie_profit": lambda: A.movie_profit(table("movie"), threshold),
+        "top_profit_movies": lambda: A.top_profit_movies(table("movie"), min_budget=threshold),
+        "company_movie_counts": lambda: A.company_movie_counts(table("company"), table("movie_company")),
+        "genre_movie_counts": lambda: A.genre_movie_counts(table("genre"), table("movie_genre")),
+        "company_profit_totals": lambda: A.company_profit_totals(table("movie"), table("movie_company"), threshold),
+        "company_yearly_finance": lambda: A.company_yearly_finance(
+            table("movie"), table("movie_company"), args.company, threshold, args.first_year
+        ),
+        "genre_yearly_finance": lambda: A.genre_yearly_finance(
+            table("movie"), table("movie_genre"), args.genre, threshold, args.first_year
+        ),
+    }
+    if args.name not in reports:
+        raise SystemExit(f"unknown report {args.name}; choose from {', '.join(reports)}")
+    reports[args.name]().write.mode("overwrite").parquet(args.output)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="filmlake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -116,6 +143,15 @@ def main(argv=None) -> None:
     report.add_argument("--data-dir", required=True)
     report.add_argument("--output", required=True)
 
+    stored = sub.add_parser("catalog-report", help="analyse an ingested catalog and write the result")
+    stored.add_argument("name")
+    stored.add_argument("--catalog", required=True)
+    stored.add_argument("--output", required=True)
+    stored.add_argument("--company", type=int, default=DEFAULT_COMPANY)
+    stored.add_argument("--genre", type=int)
+    stored.add_argument("--min-budget", type=int, default=DEFAULT_MIN_BUDGET)
+    stored.add_argument("--first-year", type=int, default=DEFAULT_FIRST_YEAR)
+
     args = parser.parse_args(argv)
     spark = build_session()
     handlers = {
@@ -123,6 +159,7 @@ def main(argv=None) -> None:
         "load-exports": cmd_load_exports,
         "word-counts": cmd_word_counts,
         "report": cmd_report,
+        "catalog-report": cmd_catalog_report,
     }
     handlers[args.command](spark, args)
 

@@ -30,7 +30,7 @@ from filmlake.functions.records import as_column
 
 _WS = r"\s*"
 # A backslash escape Python accepts inside a str literal.
-_ESCAPE = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[A-Za-z0-9 \-]+\}|[^xuUN])"
+_ESCAPE = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}|N\{[A-Za-z0-9 \-]+\}|[^xuUN])"
 _SQ = r"'(?:[^'\\]++|" + _ESCAPE + r")*+'"
 _DQ = r'"(?:[^"\\]++|' + _ESCAPE + r')*+"'
 _NAME_VALUE = r"(?:None|" + _SQ + "|" + _DQ + ")"
@@ -59,8 +59,10 @@ ID_IN_DICT_RE = (
 LIST_RE = (
     r"\A\[" + _WS + "(?:" + DICT_RE + _WS + "(?:," + _WS + DICT_RE + _WS + ")*+(?:," + _WS + ")?)?" + r"\]\z"
 )
-# Pieces of a string body: one escape sequence, or a run of plain characters.
-BODY_PIECE_RE = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}]*\}|[0-7]{1,3}|.)|[^\\]+"
+# Two escapes that are one character beyond U+FFFF in UTF-16.
+_SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+# Pieces of a string body: a surrogate pair, one escape sequence, or a run of plain characters.
+BODY_PIECE_RE = _SURROGATE_PAIR + r"|\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}]*\}|[0-7]{1,3}|.)|[^\\]+"
 
 # Single-character Python escapes and the characters they stand for.
 _SIMPLE_ESCAPES = {
@@ -136,7 +138,9 @@ def unescape_py(body: Column) -> Column:
     """Decode Python escapes in a string body: ``\\xa0`` is U+00A0, ``\\'`` a quote, and so on.
 
     Unknown escapes stay as written, as in Python. Named escapes (``\\N{...}``)
-    stay as written too, since they need Unicode's name table.
+    stay as written too, since they need Unicode's name table. Two escaped
+    surrogates in a row are the character they encode; a single one is no
+    character and stays as written.
     """
     pieces = F.regexp_extract_all(body, F.lit(BODY_PIECE_RE), 0)
     return F.array_join(F.transform(pieces, _decode_piece), "")
@@ -152,7 +156,9 @@ def _decode_piece(p: Column) -> Column:
     for escape, char in _SIMPLE_ESCAPES.items():
         rule = rule.when(p == escape, F.lit(char))
     return (
-        rule.when(kind.isin("x", "u", "U"), _code_point(F.substring(p, 3, 8)))
+        rule.when(p.rlike(_SURROGATE_PAIR), F.decode(F.unhex(F.concat(F.substring(p, 3, 4), F.substring(p, 9, 4))), "UTF-16BE"))
+        .when(p.rlike(r"^\\(?:u|U0000)[dD][89a-fA-F]"), p)
+        .when(kind.isin("x", "u", "U"), _code_point(F.substring(p, 3, 8)))
         .when(kind.rlike("[0-7]"), _code_point(F.conv(F.substring(p, 2, 3), 8, 16)))
         .otherwise(p)
     )

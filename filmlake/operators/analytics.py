@@ -1,12 +1,9 @@
 """Reports over the stored catalog: profit, per-company and per-genre counts and finances.
 
-The star-schema joins here aggregate each side on the join key first (links
-per movie, movie rows per movie), then join the much smaller aggregates and
-multiply the counts. That keeps "every pair counts" semantics exact and joins
-far fewer rows. Both sides are hash-partitioned by movie id once, so the
-aggregates are already co-partitioned for the join. The aggregation by
-company or genre that follows the join combines map-side before its shuffle,
-which collapses a hot key (a company linked to a sixth of all movies).
+Repeated links and repeated movies count each time, as plain joins of the
+stored rows do. Filters and column pruning reach both scans, the planner picks
+the join by the measured sizes, and sums combine map-side before their shuffle,
+which collapses a hot key such as a company linked to a sixth of all movies.
 """
 
 from __future__ import annotations
@@ -28,24 +25,6 @@ def movie_profit(movies: DataFrame, min_budget: int = DEFAULT_MIN_BUDGET) -> Dat
     )
 
 
-def _counted_links(links: DataFrame, target: str) -> DataFrame:
-    """Link rows per (movie, target): repeated links count each time.
-
-    Partitioned by movie id alone, so the aggregate is already laid out for the
-    join on movie id that follows (no second shuffle of either side).
-    """
-    return links.repartition("movie_id").groupBy("movie_id", target).agg(F.count(F.lit(1)).alias("_links"))
-
-
-def _movie_sums(movies: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Movie rows per movie id (and ``by``): row count and budget and revenue sums, repeats included."""
-    return movies.repartition("movie_id").groupBy("movie_id", *by).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("budget").alias("_bud"),
-        F.sum("revenue").alias("_rev"),
-    )
-
-
 def entity_movie_counts(entities: DataFrame, links: DataFrame, target: str, out_id: str) -> DataFrame:
     """Pairs of a dimension row and a link row with equal id, counted per (id, name)."""
     per_entity = links.groupBy(target).agg(F.count(F.lit(1)).alias("_links"))
@@ -73,14 +52,10 @@ def yearly_finance(
     first_year: int = DEFAULT_FIRST_YEAR,
 ) -> DataFrame:
     """Per release year: budget and revenue sums and pair count for one linked entity."""
-    chosen = links.where(F.col(target) == F.lit(target_id)).groupBy("movie_id").agg(F.count(F.lit(1)).alias("_links"))
+    chosen = links.where(F.col(target) == F.lit(target_id)).select("movie_id")
     qualifying = movies.where((F.col("budget") > min_budget) & (F.col("release_year") >= first_year))
-    sums = _movie_sums(qualifying, ("release_year",))
-    joined = sums.join(chosen, "movie_id", "inner")
-    return joined.groupBy("release_year").agg(
-        F.sum(F.col("_bud") * F.col("_links")).alias("bud"),
-        F.sum(F.col("_rev") * F.col("_links")).alias("rev"),
-        F.sum(F.col("_rows") * F.col("_links")).alias("num"),
+    return qualifying.join(chosen, "movie_id").groupBy("release_year").agg(
+        F.sum("budget").alias("bud"), F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("num")
     )
 
 
@@ -123,12 +98,8 @@ def yearly_finance_series(finance: DataFrame) -> DataFrame:
 
 def linked_totals(movies: DataFrame, links: DataFrame, target: str, min_budget: int = DEFAULT_MIN_BUDGET) -> DataFrame:
     """Per linked entity: budget, revenue and profit sums and pair count over movies above the threshold."""
-    sums = _movie_sums(movies.where(F.col("budget") > min_budget))
-    joined = sums.join(_counted_links(links, target), "movie_id", "inner")
-    totals = joined.groupBy(target).agg(
-        F.sum(F.col("_bud") * F.col("_links")).alias("bud"),
-        F.sum(F.col("_rev") * F.col("_links")).alias("rev"),
-        F.sum(F.col("_rows") * F.col("_links")).alias("num"),
+    totals = movies.where(F.col("budget") > min_budget).join(links.select("movie_id", target), "movie_id").groupBy(target).agg(
+        F.sum("budget").alias("bud"), F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("num")
     )
     return totals.select(target, "bud", "rev", (F.col("rev") - F.col("bud")).alias("profit"), "num")
 
@@ -153,16 +124,15 @@ def return_on_budget_by_genre(movies, movie_genre, min_budget=DEFAULT_MIN_BUDGET
 def revenue_share_by_year(movies: DataFrame, links: DataFrame, target: str, min_budget: int = DEFAULT_MIN_BUDGET) -> DataFrame:
     """Per linked entity and release year: revenue of its movie rows above the threshold and its share of the year's total.
 
-    Co-productions count in full for every company, so shares of one year may add up to more than one.
+    The share is null in a year without revenue. Co-productions count in full for every company, so shares of one year may add up to more than one.
     The year totals are one row per year, a small table the planner can broadcast by its measured size.
     """
     qualifying = movies.where((F.col("budget") > min_budget) & F.col("release_year").isNotNull())
-    sums = _movie_sums(qualifying, ("release_year",))
-    joined = sums.join(_counted_links(links, target), "movie_id", "inner")
-    per = joined.groupBy(target, "release_year").agg(F.sum(F.col("_rev") * F.col("_links")).alias("rev"))
+    linked = qualifying.join(links.select("movie_id", target), "movie_id")
+    per = linked.groupBy(target, "release_year").agg(F.sum("revenue").alias("rev"))
     totals = qualifying.groupBy("release_year").agg(F.sum("revenue").alias("_total"))
     return per.join(totals, "release_year").select(
-        target, "release_year", "rev", (F.col("rev") / F.col("_total")).alias("share")
+        target, "release_year", "rev", F.try_divide("rev", "_total").alias("share")
     )
 
 
@@ -202,12 +172,11 @@ def yearly_release_rollup(movies: DataFrame) -> DataFrame:
 
 def genre_year_cube(movies: DataFrame, movie_genre: DataFrame) -> DataFrame:
     """Pair counts and revenue for every (genre, year) combination and all subtotals."""
-    sums = _movie_sums(movies, ("release_year",))
-    pairs = sums.join(_counted_links(movie_genre, "genre_id"), "movie_id", "inner").select(
-        "genre_id",
-        "release_year",
-        (F.col("_rows") * F.col("_links")).alias("_pairs"),
-        (F.col("_rev") * F.col("_links")).alias("_revs"),
+    # Summed per (genre, year) first: the cube then expands one row for each pair, not for each link.
+    pairs = (
+        movies.join(movie_genre.select("movie_id", "genre_id"), "movie_id")
+        .groupBy("genre_id", "release_year")
+        .agg(F.count(F.lit(1)).alias("_pairs"), F.sum("revenue").alias("_revs"))
     )
     cubed = pairs.cube("genre_id", "release_year").agg(
         F.sum("_pairs").alias("pairs"), F.sum("_revs").alias("rev"), F.grouping_id().alias("_gid")
@@ -287,5 +256,10 @@ def budget_percentiles_by_decade(movies: DataFrame, quantiles: tuple[float, ...]
 
 
 def sample_movies(movies: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed on the same input gives the same rows."""
-    return movies.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each stored row kept independently with probability ``fraction``, however its files are split.
+
+    The draw hashes the seed with a row's file and its position there, so the
+    same seed on the same files gives the same rows.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return movies.where(F.shiftrightunsigned(place, 11) < F.lit(int(fraction * (1 << 53))))

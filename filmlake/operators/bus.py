@@ -14,9 +14,13 @@ HOUR_US = 3600 * 1_000_000
 
 
 def classified_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Bus records (each once when ``dedupe``) with their validation result."""
-    base = dedupe_redeliveries(records) if dedupe else records
-    return V.classify(bus_lines(base), "line")
+    """Bus records (each once when ``dedupe``) with their validation result.
+
+    Lines are validated where they are read, so only the columns that a report
+    uses cross the shuffle that finds redelivered copies.
+    """
+    classified = V.classify(bus_lines(records), "line")
+    return dedupe_redeliveries(classified) if dedupe else classified
 
 
 def reject_reason_summary(records: DataFrame) -> DataFrame:

@@ -26,53 +26,36 @@ def smallest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return picked.select(*keys, *[F.col("_m").getField(c).alias(c) for c in order])
 
 
-# Largest number of distinct batch keys broadcast to find the stored keys a batch touches
-# (about 16 bytes per key, so at most some tens of megabytes per executor).
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], broadcast_batch_keys: bool = False) -> DataFrame:
-    """Rows of ``batch`` whose key matches no stored key.
-
-    By default this is one distributed anti join. With ``broadcast_batch_keys``
-    (for a micro-batch whose key count the caller has checked against
-    :data:`BROADCAST_KEY_LIMIT`) the batch's distinct keys are broadcast, the
-    stored keys are semi-joined against them without shuffling the stored
-    side, and the batch is anti-joined with that small result.
-    """
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose key matches no stored key."""
     keys = list(keys)
-    if broadcast_batch_keys:
-        batch_keys = batch.select(*keys).distinct()
-        present = stored.select(*keys).join(F.broadcast(batch_keys), on=keys, how="left_semi")
-        return batch.join(present, on=keys, how="left_anti")
     return batch.join(stored.select(*keys), on=keys, how="left_anti")
 
 
-def new_movies(batch_movies: DataFrame, stored_movies: DataFrame, dedupe: str = "key", broadcast_batch_keys: bool = False) -> DataFrame:
+def new_movies(batch_movies: DataFrame, stored_movies: DataFrame, dedupe: str = "key") -> DataFrame:
     """Movie rows to append: ids not stored yet.
 
-    ``dedupe="key"`` keeps one row per id (the smallest, so reruns agree);
-    ``dedupe="none"`` keeps every accepted row of an unseen id, repeats included.
+    ``dedupe="key"`` keeps one row per id (the smallest, so reruns agree), picked
+    before the stored ids are looked up; ``dedupe="none"`` keeps every accepted
+    row of an unseen id, repeats included.
     """
-    fresh = unseen(batch_movies.where(F.col("movie_id").isNotNull()), stored_movies, ["movie_id"], broadcast_batch_keys)
-    if dedupe == "none":
-        return fresh.select(*S.MOVIE_COLUMNS)
-    return smallest_per_key(fresh, ["movie_id"], MOVIE_ORDER).select(*S.MOVIE_COLUMNS)
+    movies = batch_movies.where(F.col("movie_id").isNotNull())
+    if dedupe == "key":
+        movies = smallest_per_key(movies, ["movie_id"], MOVIE_ORDER)
+    return unseen(movies, stored_movies, ["movie_id"]).select(*S.MOVIE_COLUMNS)
 
 
-def new_entities(batch_entities: DataFrame, stored_entities: DataFrame, dedupe: str = "key", broadcast_batch_keys: bool = False) -> DataFrame:
+def new_entities(batch_entities: DataFrame, stored_entities: DataFrame, dedupe: str = "key") -> DataFrame:
     """Dimension rows to append: ids not stored yet; with ``dedupe="key"`` the smallest name per id, null first."""
     pairs = batch_entities.select("id", "name").where(F.col("id").isNotNull())
-    fresh = unseen(pairs, stored_entities, ["id"], broadcast_batch_keys)
-    if dedupe == "none":
-        return fresh.distinct()
-    return smallest_per_key(fresh, ["id"], ["name"])
+    pairs = pairs.distinct() if dedupe == "none" else smallest_per_key(pairs, ["id"], ["name"])
+    return unseen(pairs, stored_entities, ["id"])
 
 
-def new_links(batch_links: DataFrame, stored_links: DataFrame, keys: Sequence[str], broadcast_batch_keys: bool = False) -> DataFrame:
+def new_links(batch_links: DataFrame, stored_links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link pairs to append: distinct pairs not stored yet."""
     keys = list(keys)
-    return unseen(batch_links.select(*keys).distinct(), stored_links, keys, broadcast_batch_keys)
+    return unseen(batch_links.select(*keys).distinct(), stored_links, keys)
 
 
 def upsert_latest(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:

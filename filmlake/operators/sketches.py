@@ -28,8 +28,9 @@ def distinct_estimate(col: str, text: bool = False) -> F.Column:
 
 
 def approx_movies_per_company(movie_company: DataFrame) -> DataFrame:
-    """Estimated distinct movies per company; repeated links do not inflate it."""
-    return movie_company.groupBy("company_id").agg(distinct_estimate("movie_id").alias("movies_est"))
+    """Distinct movies per company, exact at every size: two aggregations, each combined before its shuffle."""
+    pairs = movie_company.select("company_id", "movie_id").distinct()
+    return pairs.groupBy("company_id").agg(F.count("movie_id").cast("double").alias("movies_est"))
 
 
 def approx_profit_quantiles(movies: DataFrame, min_budget: int = 10000) -> DataFrame:

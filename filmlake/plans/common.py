@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake import schemas as S
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
-from filmlake.sources.feed import spread
 
 INPUT_SCHEMAS = {
     "feed_messages": S.BUS_RECORD,
@@ -34,22 +33,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables of raw text lines, parsed row by row with CPU-heavy expressions.
-LINE_TABLES = ("feed_messages", "catalog_dump", "word_lines")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in INPUT_SCHEMAS:
         reader = reader.schema(INPUT_SCHEMAS[name])
-    df = reader.parquet(table_path(data_dir, name))
-    return spread(df) if name in LINE_TABLES else df
+    return reader.parquet(table_path(data_dir, name))
 
 
 def seeded_catalog(spark: SparkSession, data_dir: str, label: str, tables=tuple(BASE_TABLES)) -> Catalog:
-    """A fresh catalog whose tables start with the stored tables of the data folder."""
-    catalog = Catalog(spark, work_dir(spark, label))
-    for name in tables:
-        catalog.seed(name, read_table(spark, data_dir, BASE_TABLES[name]))
+    """A fresh catalog whose tables start with the stored tables of the data folder, read in place."""
+    stored = {name: table_path(data_dir, BASE_TABLES[name]) for name in tables}
+    catalog = Catalog(spark, work_dir(spark, label), stored=stored)
     catalog.ensure_all()
     return catalog

@@ -14,13 +14,13 @@ from filmlake import schemas as S
 from filmlake.operators import bus, quality
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
-from filmlake.plans.common import read_table
+from filmlake.plans.common import read_table, table_path
 from filmlake.plans.validation_sql import (
     DICT_RE, DISTINCT_FEED_SOURCE, FEED_SOURCE, TYPED, UTC_TS, classified_sql, dict_id, dict_name,
 )
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
-from filmlake.sources.feed import bus_lines, dedupe_redeliveries
+from filmlake.sources.feed import bus_lines, dedupe_redeliveries, read_bus_stream
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ WHERE reason IS NULL AND movie_id IN (SELECT movie_id FROM movie_base)
 def ignored_feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows for stored movies whose values an insert-only load discards."""
     stored = read_table(spark, data_dir, "movie_base")
-    typed = _accepted(spark, data_dir).select(*S.MOVIE_COLUMNS)
+    typed = _accepted(spark, data_dir).select(*S.MOVIE_COLUMNS).distinct()
     known = typed.join(stored.select("movie_id").distinct(), "movie_id", "left_semi")
     return quality.unmatched_rows(known, stored)
 
@@ -342,5 +342,15 @@ FROM n GROUP BY key, session
 
 
 def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of records per producer key separated by a quiet hour."""
-    return bus.key_sessions(_records(spark, data_dir))
+    """Bursts of records per producer key separated by a quiet hour.
+
+    The feed is a stream: its keys and times are appended to a table, micro-batch
+    by micro-batch, and the sessions are found over what has arrived.
+    """
+    folder = work_dir(spark, "key_sessions")
+    arrived = read_bus_stream(spark, table_path(data_dir, "feed_messages")).select(
+        "topic", "partition", "offset", "key", "timestamp"
+    )
+    writer = arrived.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
+    writer.trigger(availableNow=True).start(f"{folder}/keys").awaitTermination()
+    return bus.key_sessions(spark.read.schema(arrived.schema).parquet(f"{folder}/keys"))

@@ -48,18 +48,15 @@ def incremental_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the whole feed as one batch into the movie table; returns the appended rows."""
     catalog = seeded_catalog(spark, data_dir, "incremental_movies", ("movie",))
     typed = _accepted(spark, data_dir).select(*S.MOVIE_COLUMNS)
-    added = catalog.stage(loads.new_movies(typed, catalog.table("movie")), "movie")
-    catalog.append("movie", added)
-    return added
+    catalog.append("movie", loads.new_movies(typed, catalog.table("movie")))
+    return catalog.added("movie")
 
 
 def _incremental_entities(spark: SparkSession, data_dir: str, table: str, list_col: str) -> DataFrame:
     catalog = seeded_catalog(spark, data_dir, f"incremental_{table}", (table,))
-    catalog.ensure(table)
     entities = N.explode_entities(_accepted(spark, data_dir), list_col)
-    added = catalog.stage(loads.new_entities(entities, catalog.table(table)), table)
-    catalog.append(table, added)
-    return added
+    catalog.append(table, loads.new_entities(entities, catalog.table(table)))
+    return catalog.added(table)
 
 
 INCREMENTAL_COMPANIES_SQL = (
@@ -243,8 +240,7 @@ def _ingest_dump(spark: SparkSession, data_dir: str, label: str):
 def dump_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files as one batch; returns the movie rows the load added."""
     catalog = _ingest_dump(spark, data_dir, "dump_ingest")
-    stored_ids = read_table(spark, data_dir, "movie_base").select("movie_id")
-    return catalog.table("movie").join(stored_ids, "movie_id", "left_anti")
+    return catalog.added("movie")
 
 
 def dump_company_yearly_finance(spark: SparkSession, data_dir: str) -> DataFrame:

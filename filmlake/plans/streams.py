@@ -21,12 +21,13 @@ from filmlake.plans.feed import MOVIE_COMPANY_LINKS_SQL, MOVIE_GENRE_LINKS_SQL
 from filmlake.plans.validation_sql import DISTINCT_FEED_SOURCE, classified_sql
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
-from filmlake.sources.feed import bus_lines, read_bus_stream, spread_stream, stream_glob
+from filmlake.sources.feed import bus_lines, read_bus_stream, stream_glob
 from filmlake.streaming import counts as C
 from filmlake.streaming.ingest import LoadOptions, start_feed_ingest
 
 DRAIN = {"availableNow": True}
-FEED_LATENESS = "48 hours"
+# Records up to 48 hours late count; one exactly as late as the watermark would not.
+FEED_LATENESS = "172801 seconds"
 TEXT_LATENESS = "6 hours"
 
 
@@ -39,29 +40,19 @@ def run_feed_ingest(spark: SparkSession, data_dir: str, options: LoadOptions = L
     return catalog
 
 
-def _added(catalog: Catalog, spark: SparkSession, data_dir: str, table: str, base: str, keys: list[str]) -> DataFrame:
-    stored = read_table(spark, data_dir, base)
-    if table in ("genre", "company"):
-        stored = stored.select(F.col("id"))
-    return catalog.table(table).join(stored.select(*keys), keys, "left_anti")
-
-
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the catalog; returns the movie rows the ingest added."""
-    catalog = run_feed_ingest(spark, data_dir)
-    return _added(catalog, spark, data_dir, "movie", "movie_base", ["movie_id"])
+    return run_feed_ingest(spark, data_dir).added("movie")
 
 
 def feed_genre_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre rows the feed ingest adds."""
-    catalog = run_feed_ingest(spark, data_dir)
-    return _added(catalog, spark, data_dir, "genre", "genre_base", ["id"])
+    return run_feed_ingest(spark, data_dir).added("genre")
 
 
 def feed_company_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company rows the feed ingest adds."""
-    catalog = run_feed_ingest(spark, data_dir)
-    return _added(catalog, spark, data_dir, "company", "company_base", ["id"])
+    return run_feed_ingest(spark, data_dir).added("company")
 
 
 FEED_COMPANY_LINKS_SQL = (
@@ -76,14 +67,12 @@ FEED_GENRE_LINKS_SQL = (
 
 def feed_company_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-company pairs the feed ingest adds, accumulating across batches."""
-    catalog = run_feed_ingest(spark, data_dir)
-    return _added(catalog, spark, data_dir, "movie_company", "movie_company_base", ["movie_id", "company_id"])
+    return run_feed_ingest(spark, data_dir).added("movie_company")
 
 
 def feed_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-genre pairs the feed ingest adds, accumulating across batches."""
-    catalog = run_feed_ingest(spark, data_dir)
-    return _added(catalog, spark, data_dir, "movie_genre", "movie_genre_base", ["movie_id", "genre_id"])
+    return run_feed_ingest(spark, data_dir).added("movie_genre")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +85,6 @@ def _text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(S.WORD_LINE).parquet(stream_glob(table_path(data_dir, "word_lines")))
 
 
-def _text_stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_stream(_text_stream(spark, data_dir))
-
-
 def _run_word_counts(spark: SparkSession, data_dir: str) -> Catalog:
     sink = Catalog(spark, work_dir(spark, "word_counts"))
     query = C.start_batch_word_counts(_text_stream(spark, data_dir), sink, f"{sink.root}/_checkpoint", DRAIN)
@@ -154,7 +139,7 @@ GROUP BY ALL
 
 def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per ten-minute window of arrival time, lines up to six hours late included."""
-    counts = C.windowed_word_counts(_text_stream_spread(spark, data_dir), "10 minutes", TEXT_LATENESS)
+    counts = C.windowed_word_counts(_text_stream(spark, data_dir), "10 minutes", TEXT_LATENESS)
     updates = _run_update(spark, counts, "windowed_word_counts")
     return C.latest_per_key(updates, ["window_start", "word"], ["window_end", "count"]).select(
         "window_start", "window_end", "word", "count"
@@ -163,16 +148,19 @@ def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per hour of arrival time."""
-    words = _text_stream_spread(spark, data_dir).select("received_at", F.explode(tokens("value")).alias("word"))
+    words = _text_stream(spark, data_dir).select("received_at", F.explode(tokens("value")).alias("word"))
     est = C.windowed_distinct(words, "received_at", "word", "1 hour", TEXT_LATENESS, "distinct_est", text=True)
     updates = _run_update(spark, est, "distinct_words_per_hour")
     return C.latest_per_key(updates, ["window_start"], ["distinct_est"])
 
 
 def _feed_stream_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = spread_stream(read_bus_stream(spark, table_path(data_dir, "feed_messages")))
-    distinct = stream.withWatermark("timestamp", FEED_LATENESS).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    return V.classify(bus_lines(distinct), "line")
+    """Validated records of the feed stream, without their lines, with event time bounded by the lateness."""
+    stream = read_bus_stream(spark, table_path(data_dir, "feed_messages"))
+    classified = V.classify(bus_lines(stream), "line")
+    return classified.select("topic", "partition", "offset", "timestamp", "reason", "movie_id").withWatermark(
+        "timestamp", FEED_LATENESS
+    )
 
 
 FEED_COUNTS_PER_HOUR_SQL = "WITH " + classified_sql(DISTINCT_FEED_SOURCE) + """
@@ -186,7 +174,9 @@ FROM classified GROUP BY ALL
 
 def feed_counts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records, accepted and rejected, per hour of producer time on the feed stream."""
-    per_hour = bus.counts_per_hour(_feed_stream_classified(spark, data_dir))
+    records = _feed_stream_classified(spark, data_dir).drop("movie_id")
+    distinct = records.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    per_hour = bus.counts_per_hour(distinct)
     updates = _run_update(spark, per_hour, "feed_counts_per_hour")
     return C.latest_per_key(updates, ["window_start"], ["window_end", "records", "accepted", "rejected"]).select(
         "window_start", "window_end", "records", "accepted", "rejected"
@@ -194,7 +184,7 @@ def feed_counts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feed_movies_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct accepted movie ids per hour of producer time."""
+    """Estimated distinct accepted movie ids per hour of producer time; redelivered records change nothing."""
     accepted = V.accepted(_feed_stream_classified(spark, data_dir))
     est = C.windowed_distinct(accepted, "timestamp", "movie_id", "1 hour", None, "movies_est")
     updates = _run_update(spark, est, "feed_movies_per_hour")

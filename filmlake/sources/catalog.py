@@ -2,17 +2,15 @@
 
 A catalog is a root folder with one Parquet folder per table. Tables are read
 by path with their declared schema, so no metastore is needed and a stream's
-micro-batch always sees the latest files. ``register`` also exposes each table
-as a temporary view for SQL.
+micro-batch always sees the latest files. ``register`` also names each table in
+the session's catalog for SQL.
 
-Writes never overwrite a folder that the same plan reads: replacing a table
-first stages the new rows in a separate folder, then copies them over.
+A table may start with rows stored elsewhere. They are read in place, whatever
+their size, and never written; the catalog's own folder holds what was added.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +45,17 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
 
 
 class Catalog:
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, T.StructType] | None = None,
+        stored: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Where tables keep their earlier rows.
+        self.stored = dict(stored or {})
         self.schemas = dict(S.CATALOG_SCHEMAS)
         self.schemas.update(SIDE_SCHEMAS)
         if schemas:
@@ -74,7 +80,7 @@ class Catalog:
 
     def ensure(self, name: str) -> None:
         """Create the table empty, with its declared schema, when it is absent."""
-        if not self.exists(name):
+        if name not in self.stored and not self.exists(name):
             empty = self.spark.createDataFrame([], self.schemas[name])
             empty.write.mode("append").parquet(self.path(name))
             self._present.add(name)
@@ -85,10 +91,20 @@ class Catalog:
 
     def table(self, name: str, session: SparkSession | None = None) -> DataFrame:
         """Read a table; tables without a declared schema use the schema stored in their files."""
+        own = [self.path(name)] if name not in self.stored or self.exists(name) else []
+        return self._read([self.stored[name], *own] if name in self.stored else own, name, session)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows of a table that lie in the catalog's own folder."""
+        if self.exists(name):
+            return self._read([self.path(name)], name)
+        return self.spark.createDataFrame([], self.schemas[name])
+
+    def _read(self, paths: list[str], name: str, session: SparkSession | None = None) -> DataFrame:
         reader = (session or self.spark).read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
-        return reader.parquet(self.path(name))
+        return reader.parquet(*paths)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = self.schemas.get(name)
@@ -96,12 +112,6 @@ class Catalog:
             return df
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def seed(self, name: str, df: DataFrame) -> None:
-        """Give an absent table its initial rows (an earlier load's output)."""
-        if not self.exists(name):
-            self.conform(name, df).write.mode("append").parquet(self.path(name))
-            self._present.add(name)
-
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; loads hand over the output of a shuffle, which adaptive execution has already
         coalesced into reasonably sized partitions, so no extra shuffle is added for file sizes."""
@@ -119,19 +129,13 @@ class Catalog:
         )
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table; the rows are staged first, since ``df`` may read the table itself."""
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        self.conform(name, df).write.parquet(staging)
-        staged = self.spark.read.schema(self.conform(name, df).schema).parquet(staging)
-        staged.write.mode("overwrite").parquet(self.path(name))
-
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Materialise rows in a fresh folder and read them back, cutting their lineage."""
-        staging = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
-        df.write.parquet(staging)
-        return self.spark.read.schema(df.schema).parquet(staging)
-
-    def register(self, names=None) -> None:
+        """Replace the whole table. ``df`` may read its earlier rows where they are stored, but not the own folder."""
+        self.conform(name, df).write.mode("overwrite").parquet(self.path(name))
+        self.stored.pop(name, None)
+        self._present.add(name)
+
+    def register(self, database: str = "default", names=None) -> None:
+        """Name the tables in ``database`` as external tables over the catalog's folders."""
         for name in names or self.schemas:
             if self.exists(name):
-                self.table(name).createOrReplaceTempView(name)
+                self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet")

@@ -44,11 +44,6 @@ def read_kafka_stream(
     return reader.load()
 
 
-def read_bus_records(spark: SparkSession, path: str) -> DataFrame:
-    """Stored bus records as a batch."""
-    return spark.read.schema(S.BUS_RECORD).parquet(path)
-
-
 def read_bus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored bus records as a file stream; a single file is read through a one-file glob."""
     reader = spark.readStream.schema(S.BUS_RECORD)
@@ -65,27 +60,6 @@ def stream_glob(path: str) -> str:
     return path
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a small batch input over all cores before CPU-heavy parsing.
-
-    Parsing lines is CPU-bound, and a small file (one Parquet row group) is read
-    by a single task. An input that already has at least as many partitions as
-    the cluster has cores is returned as is, so large inputs are never shuffled.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def spread_stream(stream: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin a file stream over ``partitions`` tasks (default: the cluster's cores) before parsing.
-
-    A Kafka source splits topic partitions itself with its ``minPartitions`` option instead.
-    """
-    return stream.repartition(partitions or stream.sparkSession.sparkContext.defaultParallelism)
-
-
 def dedupe_redeliveries(records: DataFrame) -> DataFrame:
     """Keep each (topic, partition, offset) once; redelivered copies are identical in every column."""
     return records.dropDuplicates(["topic", "partition", "offset"])

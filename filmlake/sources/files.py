@@ -1,28 +1,29 @@
 """Export files and text lines.
 
 Export files are tab-separated movie lines, one record per line, with a header
-line. ``read_export_files`` reads each file whole and numbers its lines, which
-keeps (file name, line number) for the quarantine; files are bounded in size
-(an export holds about 1,500 lines) while their number is not, and each file is
-one task's work.
+line. They are read in splits like any text; a line's number in its file is its
+place in the split behind the line counts of the splits before it, so only
+those counts, not the lines, are gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake import schemas as S
-
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every export file under ``path`` as (file_name, line_no, value), line numbers from 1."""
-    whole = spark.read.text(path, wholetext=True)
-    files = whole.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_text"))
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("_text", r"\r?\n\z", "")
-    numbered = files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("_pos", "value"))
-    return numbered.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"), "value",
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "_split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    splits = splits.select("file_name", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(splits, ["file_name", "_split"]).select(
+        "file_name", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_no"), "value"
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,24 +31,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines already stored as a table of (file_name, line_no, value)."""
-    return spark.read.schema(S.DUMP_LINE).parquet(path)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stored text-stream lines (line_id, received_at, value)."""
-    return spark.read.schema(S.WORD_LINE).parquet(path)
-
-
 def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Newline-delimited text from a TCP socket, as a ``value`` column (for demos; it cannot replay)."""
     return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
-
-
-def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text files as a stream of lines."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path)

@@ -31,7 +31,7 @@ from filmlake.operators import loads
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
 from filmlake.sources.catalog import Catalog
-from filmlake.sources.feed import bus_lines, spread
+from filmlake.sources.feed import bus_lines
 
 AUDITED_TABLES = ("genre", "company", "movie", "movie_genre", "movie_company", "rejects")
 
@@ -40,9 +40,6 @@ AUDITED_TABLES = ("genre", "company", "movie", "movie_genre", "movie_company", "
 class LoadOptions:
     links: str = "accumulate"  # or "snapshot"
     dedupe: str = "key"  # or "none": every accepted row lands, repeats included
-    # Batches with at most this many distinct keys per table find their stored keys through
-    # a broadcast of the batch keys instead of shuffling the stored table; None always shuffles.
-    broadcast_key_limit: int | None = loads.BROADCAST_KEY_LIMIT
 
 
 def _observed_write(df: DataFrame, name: str, write) -> int:
@@ -55,14 +52,13 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
     """Append the accepted records' new dimension rows, movies and links; return rows written per table."""
     session = accepted.sparkSession
     written: dict[str, int] = {}
-    small = _small_key_sets(accepted, options.broadcast_key_limit)
     for table, list_col in (("genre", "genres"), ("company", "companies")):
         entities = N.explode_entities(accepted, list_col).select("id", "name")
-        new_rows = loads.new_entities(entities, catalog.table(table, session), options.dedupe, small[list_col])
+        new_rows = loads.new_entities(entities, catalog.table(table, session), options.dedupe)
         written[table] = _observed_write(new_rows, table, lambda d, t=table: catalog.append(t, d))
 
     movies = accepted.select(*S.MOVIE_COLUMNS)
-    new_movies = loads.new_movies(movies, catalog.table("movie", session), options.dedupe, small["movies"])
+    new_movies = loads.new_movies(movies, catalog.table("movie", session), options.dedupe)
     written["movie"] = _observed_write(new_movies, "movie", lambda d: catalog.append("movie", d))
 
     for table, batch_links, keys, list_col in (
@@ -75,28 +71,11 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
             else:
                 written[table] = _observed_write(batch_links, table, lambda d, t=table: catalog.replace(t, d))
         else:
-            new_links = loads.new_links(batch_links, catalog.table(table, session), keys, small[list_col])
+            new_links = loads.new_links(batch_links, catalog.table(table, session), keys)
             written[table] = _observed_write(new_links, table, lambda d, t=table: catalog.append(t, d))
     return written
 
 
-def _small_key_sets(accepted: DataFrame, limit: int | None) -> dict[str, bool]:
-    """Which key sets of the batch are small enough to broadcast, from one pass over the batch.
-
-    Distinct movie ids are at most the accepted rows; distinct entity ids and
-    link pairs of a list are at most its elements. Each bound is checked
-    against ``limit``.
-    """
-    if limit is None:
-        return {"movies": False, "genres": False, "companies": False}
-    sizes = accepted.agg(
-        F.count(F.lit(1)).alias("movies"),
-        F.coalesce(F.sum(F.size("genres")), F.lit(0)).alias("genres"),
-        F.coalesce(F.sum(F.size("companies")), F.lit(0)).alias("companies"),
-    ).first()
-    return {name: int(sizes[name]) <= limit for name in ("movies", "genres", "companies")}
-
-
 def write_audit(catalog: Catalog, batch_id: int, written: dict[str, int]) -> None:
     session = catalog.spark
     rows = [(name, int(written.get(name, 0)), int(batch_id)) for name in AUDITED_TABLES]
@@ -110,7 +89,7 @@ def ingest_records(catalog: Catalog, records: DataFrame, batch_id: int, options:
     (anti joins, one row per key, distinct links), and only the rejected rows
     are deduplicated before they are quarantined.
     """
-    classified = V.classify(bus_lines(spread(records)), "line").persist(StorageLevel.MEMORY_AND_DISK)
+    classified = V.classify(bus_lines(records), "line").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = V.rejected(classified).select(
             "topic", "partition", "offset", "timestamp", "line", "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -151,6 +130,9 @@ def ingest_dump_lines(catalog: Catalog, lines: DataFrame, header: str | None, op
     classified = V.classify(kept, "value").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = V.rejected(classified).select("file_name", "line_no", F.col("value").alias("line"), "reason")
+        catalog.ensure("dump_rejects")
+        # Loading the same files again quarantines nothing twice.
+        rejects = loads.unseen(rejects, catalog.table("dump_rejects"), ["file_name", "line_no"])
         written = {"rejects": _observed_write(rejects, "dump_rejects", lambda d: catalog.append("dump_rejects", d))}
         written.update(load_accepted(catalog, V.accepted(classified), options))
         return written

@@ -30,3 +30,14 @@ def test_load_exports_then_ingest(spark, scratch):
     write_batches(spark, feed, [[movie_line(id="3"), movie_line(id="4")]])
     main(["ingest", "--bus-records", feed, "--catalog", catalog_dir, "--checkpoint", os.path.join(scratch, "ck"), "--once"])
     assert sorted(r[0] for r in catalog.table("movie").select("movie_id").collect()) == [1, 3, 4]
+
+    # Reports read what was just loaded, for any company.
+    output = os.path.join(scratch, "report")
+    for company, expected in (("8", 1), ("7", 3)):
+        main(["catalog-report", "company_yearly_finance", "--catalog", catalog_dir, "--company", company, "--output", output])
+        assert sum(r.num for r in spark.read.parquet(output).collect()) == expected
+    spark.sql("CREATE DATABASE IF NOT EXISTS cli_test")
+    catalog.register("cli_test", ["movie", "company"])
+    assert spark.sql("SELECT count(*) FROM cli_test.movie").first()[0] == 3
+    spark.sql("DROP DATABASE cli_test CASCADE")
+    assert catalog.table("movie").count() == 3

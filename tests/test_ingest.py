@@ -45,10 +45,9 @@ def feed_dir(spark, scratch):
     return folder
 
 
-@pytest.mark.parametrize("limit", [LoadOptions().broadcast_key_limit, 1, None], ids=["broadcast", "over-limit", "shuffle"])
-def test_default_mode(spark, scratch, feed_dir, limit):
+def test_default_mode(spark, scratch, feed_dir):
     catalog = Catalog(spark, os.path.join(scratch, "catalog"))
-    options = LoadOptions(broadcast_key_limit=limit)
+    options = LoadOptions()
     run(spark, feed_dir, catalog, options, os.path.join(scratch, "ck"))
     assert rows(catalog.table("movie"), "movie_id", "title") == [(1, "Alpha"), (2, "Beta"), (3, "Gamma"), (4, "Delta")]
     assert rows(catalog.table("company"), "id", "name") == [(7, "North"), (8, "South"), (9, "East")]

@@ -109,12 +109,34 @@ def test_kafka_source_options():
     assert opts["startingOffsets"] == "earliest"
 
 
-def test_spread_only_repartitions_small_inputs(spark):
-    from filmlake.sources.feed import spread
-
-    wide = spark.range(0, 1000, numPartitions=16)
-    assert spread(wide, 8) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow, 8)
-    assert spread_out.rdd.getNumPartitions() == 8
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
+def test_socket_source_options(spark, monkeypatch):
+    from filmlake.sources.files import read_socket_stream
+
+    seen = {}
+    reader = type(spark.readStream)
+    monkeypatch.setattr(reader, "format", lambda self, name: seen.update(format=name) or self)
+    monkeypatch.setattr(reader, "option", lambda self, key, value: seen.update({key: value}) or self)
+    monkeypatch.setattr(reader, "load", lambda self: "lines")
+    assert read_socket_stream(spark, "host", 9999) == "lines"
+    assert seen == {"format": "socket", "host": "host", "port": "9999"}
+
+
+def test_export_lines_keep_their_numbers_over_splits(spark, scratch):
+    import os
+
+    from filmlake.sources.files import read_export_files
+
+    folder, expected = os.path.join(scratch, "exports"), []
+    os.makedirs(folder)
+    for name, lines in (("a.tsv", 3000), ("b.tsv", 1), ("c.tsv", 700)):
+        text = [f"{name} line {i} " + "x" * (i % 50) for i in range(lines)]
+        with open(os.path.join(folder, name), "w") as file:
+            file.write("\n".join(text) + "\n")
+        expected += [(name, i + 1, line) for i, line in enumerate(text)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000b")
+        lines = read_export_files(spark, folder)
+        assert sorted(map(tuple, lines.collect())) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
