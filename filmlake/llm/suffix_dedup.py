@@ -29,11 +29,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.llm.lists import PACKED, gather_lists, pack_lists
 from filmlake.llm.text import chunks, mix, powers, prefix_sums, span_hashes, text_bytes
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 16
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 NO_KEY = np.iinfo(np.int64).max
 
 
@@ -102,7 +103,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """First pass. Per document key: ``anchors`` that another key has too, as lists of 32-bit hashes.
+    """First pass. Per document key: ``anchors`` that another key has too, as 32-bit hashes.
 
     Bucket and 40 bits of the hash tell anchors apart. A chance agreement only
     sends one more run on to the second pass, which compares whole windows.
@@ -134,13 +135,11 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         last = np.append(first[1:], len(anchors)) - 1
         shared = np.repeat(ids[first] != ids[last], last - first + 1)
         ids, anchors = ids[shared], anchors[shared]
-        found = [(key, anchors[members].astype(np.uint32).tobytes()) for key, members in _groups(ids)]
-        return pa.table({"id": pa.array([k for k, _ in found], pa.int64()), "anchors": pa.array([a for _, a in found], pa.binary())})
+        return pack_lists(ids, anchors.astype(np.uint32), buckets)
 
     schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary()), ("anchors", pa.binary())])
     dealt = texts.select("id", "digest", "text").mapInArrow(deal, "bucket bigint, ids binary, counts binary, anchors binary")
-    shared = dealt.groupBy("bucket").applyInArrow(meet, "id bigint, anchors binary")
-    return shared.groupBy("id").agg(F.collect_list("anchors").alias("anchors"))
+    return gather_lists(dealt.groupBy("bucket").applyInArrow(meet, PACKED), "id", "anchors", 4)
 
 
 def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
@@ -154,7 +153,7 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
             keys, digests = part.column("id").to_numpy(), part.column("digest").to_numpy()
             sums = prefix_sums(data)
             runs = anchor_runs(sums, offsets)
-            lists = [np.frombuffer(b"".join(x), np.uint32) for x in part.column("anchors").to_pylist()]
+            lists = [np.frombuffer(x, np.uint32) for x in part.column("anchors").to_pylist()]
             place = lambda document, anchor: document.astype(np.uint64) << np.uint64(32) | anchor & np.uint64(0xFFFFFFFF)
             wanted = place(np.repeat(np.arange(len(lists)), [len(a) for a in lists]), np.concatenate(lists).astype(np.uint64))
             original = [d not in (known or ()) for d, known in zip(digests.tolist(), part.column("copies").to_pylist(), strict=True)]
@@ -204,13 +203,11 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
             owner, count = run[later[new]], np.diff(np.append(new, len(later)))
             covered.append(np.column_stack([ids[owner], digests[owner], begins[owner] + step[later[new]], count]))
         rows = np.concatenate(covered)
-        found = [(key, rows[members, 1:].tobytes()) for key, members in _groups(rows[:, 0])]
-        return pa.table({"id": pa.array([k for k, _ in found], pa.int64()), "covered": pa.array([c for _, c in found], pa.binary())})
+        return pack_lists(rows[:, 0], rows[:, 1:], buckets)
 
     # All columns of the texts go along, so that this join and the last one read the same shuffle.
     dealt = texts.join(shared, "id").mapInArrow(deal, "bucket bigint, " + ", ".join(f"{name} binary" for name in names[1:]))
-    covered = dealt.groupBy("bucket").applyInArrow(meet, "id bigint, covered binary")
-    return covered.groupBy("id").agg(F.collect_list("covered").alias("covered"))
+    return gather_lists(dealt.groupBy("bucket").applyInArrow(meet, PACKED), "id", "covered", 24)
 
 
 def removed_spans(length: int, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -276,7 +273,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             columns = (batch.column(name).to_pylist() for name in ("digest", "text", "covered", "copies"))
             for digest, content, covered, copies in zip(*columns, strict=True):
                 data = content.encode()
-                runs = np.frombuffer(b"".join(covered or []), np.int64).reshape(-1, 3)
+                runs = np.frombuffer(covered or b"", np.int64).reshape(-1, 3)
                 runs = runs[runs[:, 0] == digest, 1:]
                 if copies and digest in copies and len(data) >= WINDOW_BYTES:
                     runs = np.array([[0, len(data) - WINDOW_BYTES + 1]])
