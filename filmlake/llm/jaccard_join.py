@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.llm.lists import PACKED, gather_lists, pack_lists
 from filmlake.llm.text import NOT_SPACE, chunks, hash_windows, hash_words, mix, powers, text_bytes, with_row_key
 from filmlake.operators.graph import connected_members
 from filmlake.session import ensure_checkpoint_dir
@@ -118,15 +119,10 @@ def shared_shingles(texts: DataFrame, buckets: int) -> DataFrame:
         often = counts[place]
         nodes, shingles, often = (x[often > 1] for x in (nodes, shingles, often))
         items = (np.minimum(often, 0x7FFF).astype(np.uint64) << np.uint64(48)) | shingles
-        order = np.argsort(nodes, kind="stable")
-        nodes, items = nodes[order], items[order]
-        distinct, begins = np.unique(nodes, return_index=True)
-        parts = [x.tobytes() for x in np.split(items, begins[1:])] if len(nodes) else []
-        return pa.table({"node": pa.array(distinct, pa.int64()), "items": pa.array(parts, pa.binary())})
+        return pack_lists(nodes, items, buckets)
 
     dealt = texts.select("text").mapInArrow(deal, "bucket bigint, nodes binary, counts binary, shingles binary")
-    met = dealt.groupBy("bucket").applyInArrow(meet, "node bigint, items binary")
-    return met.groupBy("node").agg(F.collect_list("items").alias("items"))
+    return gather_lists(dealt.groupBy("bucket").applyInArrow(meet, PACKED), "node", "items", 8)
 
 
 def _with_prefixes(nodes: DataFrame) -> DataFrame:
@@ -135,8 +131,8 @@ def _with_prefixes(nodes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, items, prefixes = batch.column("n").to_pylist(), [], []
-            for n, parts in zip(sizes, batch.column("items").to_pylist(), strict=True):
-                ordered = np.sort(np.frombuffer(b"".join(parts), np.int64))
+            for n, shared in zip(sizes, batch.column("items").to_pylist(), strict=True):
+                ordered = np.sort(np.frombuffer(shared, np.int64))
                 # The n - len(ordered) shingles of this node alone stand before all others.
                 prefixes.append(ordered[: n - (3 * n + 3) // 4 + 1 - (n - len(ordered))])
                 items.append(ordered.tobytes())
@@ -274,10 +270,8 @@ def near_duplicate_components(
     described = describe(texts).checkpoint()
     sizes = described.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("n"), F.min("key").alias("first_key"))
     # A similar node shares at least three quarters of this one's shingles.
-    shared = shared_shingles(texts, buckets).withColumn(
-        "_shared_bytes", F.aggregate("items", F.lit(0).cast("long"), lambda n, part: n + F.octet_length(part))
-    )
-    nodes = _with_prefixes(shared.join(sizes, "node").where("4 * _shared_bytes >= 3 * 8 * n")).checkpoint()
+    candidates = shared_shingles(texts, buckets).join(sizes, "node").where("4 * octet_length(items) >= 3 * 8 * n")
+    nodes = _with_prefixes(candidates).checkpoint()
     groups = connected_members(
         nodes.select(F.explode("prefix").alias("_shingle"), "node"), "_shingle", "node"
     ).select("node", F.col("component").alias("group"))

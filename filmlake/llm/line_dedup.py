@@ -1,8 +1,11 @@
-"""Removal of lines that an earlier document, or an earlier place in the same one, already has.
+"""Removal of passages that an earlier document, or an earlier place in the same one, already has.
 
-Lines are compared by a digest of their words, so case, punctuation and spacing
-make no difference. Only digests and places are shuffled to find the earliest
-occurrence of each line; texts are read again just to cut the others out.
+Texts are cut into units, lines and the sentences within them, and each unit is
+compared by a digest of its words, so case, punctuation and spacing make no
+difference. Repeated units that follow each other form a passage, and passages
+of enough words are removed; a lone repeated sentence or license line stays.
+Only digests and places are shuffled to find the earliest occurrence of each
+unit; texts are read again just to cut the others out.
 """
 
 from __future__ import annotations
@@ -16,12 +19,16 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.text import ALPHANUMERIC, chunks, hash_words, mix, powers, text_bytes, with_row_key
 
-MIN_WORDS = 10
-PLACE = "array<struct<begin:bigint,end:bigint>>"
+# Units of fewer words say too little to be compared.
+UNIT_WORDS = 4
+PASSAGE_WORDS = 30
+# A passage goes on over shorter units, as long as they take no more bytes than this.
+GAP_BYTES = 40
+PLACE = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
-def line_digests(documents: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """``key``, ``digest``, ``begin`` and ``end`` (in bytes, line feed included) of every line of at least ``min_words`` words."""
+def unit_digests(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``digest``, ``begin`` and ``end`` in bytes and ``words`` of every unit of at least ``UNIT_WORDS`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -29,58 +36,74 @@ def line_digests(documents: DataFrame, key: str, text: str, min_words: int = MIN
             for first, last in chunks(offsets):
                 own = offsets[first : last + 1] - offsets[first]
                 part = data[offsets[first] : offsets[last]]
-                # Lines end behind a line feed or with their text.
-                edges = np.union1d(np.flatnonzero(part == 10) + 1, own)
-                edges = np.union1d(edges, [0])
+                # Units end behind a line feed, behind a stop and a space, or with their text.
+                stops = np.flatnonzero(np.isin(part[:-1], np.frombuffer(b".!?", np.uint8)) & (part[1:] == 32)) + 2
+                edges = np.unique(np.concatenate([[0], np.flatnonzero(part == 10) + 1, stops, own]))
                 words = hash_words(part, edges, ALPHANUMERIC)
                 sums = np.append(np.uint64(0), np.cumsum(words.hashes * powers(len(words.hashes)), dtype=np.uint64))
                 begin, end = words.first[:-1], words.first[1:]
                 digests = mix((sums[end] - sums[begin]) * powers(len(sums), -1)[begin] + (end - begin).astype(np.uint64))
-                long = np.flatnonzero(end - begin >= min_words)
+                long = np.flatnonzero(end - begin >= UNIT_WORDS)
                 document = np.searchsorted(own, edges[long], side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(first + document)), pa.array(digests[long].astype(np.int64)),
                         pa.array(edges[long] - own[document]), pa.array(edges[long + 1] - own[document]),
+                        pa.array((end - begin)[long]),
                     ],
-                    ["key", "digest", "begin", "end"],
+                    ["key", "digest", "begin", "end", "words"],
                 )
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, digest bigint, begin bigint, end bigint")
+    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, digest bigint, begin bigint, end bigint, words bigint")
 
 
-def remove_repeated_lines(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS
+def passages(units: list[dict], least_words: int) -> list[dict]:
+    """Join repeated units, sorted by place, that follow each other; keep what has enough words."""
+    joined: list[dict] = []
+    for unit in units:
+        if joined and unit["begin"] - joined[-1]["end"] <= GAP_BYTES:
+            joined[-1]["end"] = unit["end"]
+            joined[-1]["words"] += unit["words"]
+        else:
+            joined.append(dict(unit))
+    return [{"begin": p["begin"], "end": p["end"]} for p in joined if p["words"] >= least_words]
+
+
+def remove_repeated_passages(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = PASSAGE_WORDS
 ) -> DataFrame:
-    """All columns, with ``text`` as it remains, ``n_removed`` lines and the ``removed`` places in the original bytes.
+    """All columns, with ``text`` as it remains and the ``removed`` places in the bytes of the original.
 
-    Of equal lines the one with the smallest key, then the first in its text,
-    stays. Lines under ``min_words`` words always stay. A null text stays null;
-    a null key ranks first. Equal rows keep and lose the same lines.
+    Of equal units the one with the smallest key, then the first in its text,
+    counts as the original. A null text stays null; a null key ranks first.
+    Equal rows keep and lose the same passages.
     """
-    documents, row = with_row_key(documents.drop("n_removed", "removed"), key, text)
-    lines = line_digests(documents, row, text, min_words)
+    documents, row = with_row_key(documents.drop("removed"), key, text)
+    units = unit_digests(documents, row, text)
     place = F.struct("key", "begin")
-    first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     repeats = (
-        lines.join(first, "digest")
+        units.join(first, "digest")
         .where(F.col("first") < place)
         .groupBy(F.col("key").alias(row))
-        .agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("removed"))
+        .agg(F.array_sort(F.collect_set(F.struct("begin", "end", "words"))).alias("_units"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, texts = batch.schema.get_field_index(text), []
-            for content, removed in zip(batch.column(at).to_pylist(), batch.column("removed").to_pylist(), strict=True):
+            at, texts, places = batch.schema.get_field_index(text), [], []
+            for content, units in zip(batch.column(at).to_pylist(), batch.column("_units").to_pylist(), strict=True):
+                removed = passages(units or [], least_words)
                 if removed:
                     data = content.encode()
                     edges = [0, *(edge for span in removed for edge in (span["begin"], span["end"])), len(data)]
                     content = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
                 texts.append(content)
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+                places.append(removed)
+            columns = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(batch.columns[:-1])]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(places, PLACE)], [*batch.schema.names[:-1], "removed"])
 
-    joined = documents.join(repeats, row, "left").drop(row).withColumn(text, F.col(text).cast("string"))
-    joined = joined.withColumn("removed", F.coalesce("removed", F.array().cast(PLACE)))
-    return joined.mapInArrow(run, joined.schema).withColumn("n_removed", F.size("removed"))
+    joined = documents.withColumn(text, F.col(text).cast("string")).join(repeats, row, "left").drop(row)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields[:-1])
+    return joined.mapInArrow(run, f"{kept}, removed array<struct<begin:bigint,end:bigint>>")

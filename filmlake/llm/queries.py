@@ -85,9 +85,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
-def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, and where those were."""
-    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occur earlier in the corpus, and where those were."""
+    return line_dedup.remove_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,21 +92,25 @@ def test_one_document_of_each_component_stays(spark):
     assert len(sets) == len({c for _, n, c in expected_components(documents) if n})
 
 
-def test_repeated_lines(spark):
+def test_repeated_passages(spark):
     line = "one two three four five six seven eight nine ten"
     documents = [
-        (2, f"ünique\n{line.upper()}!\nend"), (1, f"{line}\nshort\n{line}"), (3, "short"), (None, None), (4, ""), (2, "other"),
+        (2, f"ünique\n{line.upper()}!\nend"), (1, f"{line}\nshort\nother {line}\n{line}"), (3, "short"), (None, None), (4, ""), (2, "other"),
+        # Sentences within a line, with one that is too short to compare between them.
+        (5, f"New start here now. {line}. So. Alpha beta gamma delta epsilon. tail"), (6, f"x. {line}. So. Alpha beta gamma delta epsilon. Other end"),
     ]
-    found = line_dedup.remove_repeated_lines(spark.createDataFrame(documents, "doc_id bigint, text string")).collect()
-    assert {(r.doc_id, r.text, r.n_removed) for r in found} == {
-        (2, "ünique\nend", 1), (1, f"{line}\nshort\n", 1), (3, "short", 0), (None, None, 0), (4, "", 0), (2, "other", 0),
+    frame = spark.createDataFrame(documents, "doc_id bigint, text string")
+    found = {(r.doc_id, r.text): [tuple(p) for p in r.removed] for r in line_dedup.remove_repeated_passages(frame, least_words=10).collect()}
+    assert found == {
+        (2, "ünique\nend"): [(8, 58)], (1, f"{line}\nshort\nother {line}\n"): [(110, 158)], (3, "short"): [], (None, None): [], (4, ""): [],
+        (2, "other"): [], (5, "New start here now. So. Alpha beta gamma delta epsilon. tail"): [(20, 70)], (6, "x. Other end"): [(3, 89)],
     }
-    places = {r.doc_id: [tuple(p) for p in r.removed] for r in found if r.removed}
-    assert places == {2: [(8, 58)], 1: [(55, 103)]}
+    alone = line_dedup.remove_repeated_passages(frame, least_words=16).collect()
+    assert {r.doc_id for r in alone if r.removed} == {6}
 
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeats(empty).count() == 0
     assert jaccard_join.near_duplicate_components(empty).count() == 0
-    assert line_dedup.remove_repeated_lines(empty).count() == 0
+    assert line_dedup.remove_repeated_passages(empty).count() == 0
