@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.operators.scans import positions_within_group
+from filmlake.operators.scans import value_positions
 
 DEFAULT_MIN_BUDGET = 10000
 DEFAULT_FIRST_YEAR = 1970
@@ -152,9 +152,13 @@ def profit_rank_within_year(movies: DataFrame, min_budget: int = DEFAULT_MIN_BUD
     rows = movies.where((F.col("budget") > min_budget) & F.col("release_year").isNotNull()).select(
         "movie_id", "release_year", (F.col("revenue") - F.col("budget")).alias("profit")
     )
-    ranked = positions_within_group(rows, ["release_year"], [F.col("profit").desc()])
-    return ranked.select(
-        "movie_id", "release_year", "profit", F.col("_rank").alias("year_rank"), F.col("_group_rows").alias("movies_in_year")
+    ranks = value_positions(rows, ["release_year"], "profit", descending=True).select(
+        F.col("release_year").alias("_year"), F.col("profit").alias("_profit"), "_before", "_group_rows"
+    )
+    same = (F.col("release_year") == F.col("_year")) & F.col("profit").eqNullSafe(F.col("_profit"))
+    return rows.join(ranks, same).select(
+        "movie_id", "release_year", "profit",
+        (F.col("_before") + 1).cast("int").alias("year_rank"), F.col("_group_rows").alias("movies_in_year"),
     )
 
 
@@ -228,31 +232,21 @@ def company_genre_mix(movie_company: DataFrame, movie_genre: DataFrame) -> DataF
 def budget_percentiles_by_decade(movies: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
     """Exact budget percentiles per release decade, linearly interpolated between neighbouring values.
 
-    Positions are found with a distributed sort, so a decade holding most rows
-    is still spread over many tasks; only the rows at the needed positions are
-    read back.
+    Values are counted first, then placed with a distributed sort, so a decade
+    holding most rows is still spread over many tasks.
     """
     rows = movies.where(F.col("release_year").isNotNull()).select(
         (F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade"), "budget"
     )
-    placed = positions_within_group(rows, ["decade"], [F.col("budget").asc()])
-    wanted = []
-    for i, q in enumerate(quantiles):
-        exact = F.lit(q) * (F.col("_group_rows") - 1)
-        wanted.append(F.struct(F.lit(i).alias("q"), F.floor(exact).alias("lo"), F.ceil(exact).alias("hi"), (exact - F.floor(exact)).alias("frac")))
-    targets = placed.select("decade", "budget", "_position", "_group_rows", F.explode(F.array(*wanted)).alias("t"))
-    hits = targets.where((F.col("_position") == F.col("t.lo")) | (F.col("_position") == F.col("t.hi")))
-    per_q = hits.groupBy("decade", "_group_rows", F.col("t.q").alias("q"), F.col("t.frac").alias("frac")).agg(
-        F.max(F.when(F.col("_position") == F.col("t.lo"), F.col("budget"))).alias("lo_v"),
-        F.max(F.when(F.col("_position") == F.col("t.hi"), F.col("budget"))).alias("hi_v"),
-    )
-    value = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")
-    per_q = per_q.select("decade", "_group_rows", "q", value.cast("double").alias("v"))
-    out = per_q.groupBy("decade", "_group_rows").pivot("q", list(range(len(quantiles)))).agg(F.first("v"))
-    names = [f"p{int(round(q * 100))}" for q in quantiles]
-    return out.select(
-        "decade", F.col("_group_rows").alias("movies"), *[F.col(str(i)).alias(n) for i, n in enumerate(names)]
-    )
+    placed = value_positions(rows, ["decade"], "budget")
+    at = lambda place: F.max(F.when((F.col("_before") <= place) & (place < F.col("_before") + F.col("_rows")), F.col("budget")))
+    found, values = [], []
+    for q in quantiles:
+        name, exact = f"p{int(round(q * 100))}", F.lit(q) * (F.col("_group_rows") - 1)
+        found += [at(F.floor(exact)).alias(f"_low_{name}"), at(F.ceil(exact)).alias(f"_high_{name}")]
+        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        values.append((low + (high - low) * (exact - F.floor(exact))).cast("double").alias(name))
+    return placed.groupBy("decade", "_group_rows").agg(*found).select("decade", F.col("_group_rows").alias("movies"), *values)
 
 
 def sample_movies(movies: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -8,6 +8,7 @@ it. Each run takes a fresh, uniquely named sub-folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,12 +26,15 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    ``spark.checkpoint.dir`` when set (or the context's checkpoint folder);
-    otherwise a ``_checkpoints`` folder under the session's warehouse
-    directory, which on a cluster is shared storage as well.
+    ``spark.checkpoint.dir`` when set, or the context's checkpoint folder. Only a
+    local session, whose executors share the driver's disk, may do without and
+    uses a ``_checkpoints`` folder under its warehouse directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 

@@ -41,7 +41,7 @@ def _stored(odd, table):
 def test_movies_added(spark, odd, catalog, expected):
     typed = expected[0]
     stored_ids = {m["movie_id"] for m in _stored(odd, "movie_base")}
-    added = streams._added(catalog, spark, odd, "movie", "movie_base", ["movie_id"]).collect()
+    added = catalog.added("movie").collect()
     ids = [r["movie_id"] for r in added]
     assert len(ids) == len(set(ids))
     assert set(ids) == set(typed) - stored_ids
@@ -53,7 +53,7 @@ def test_movies_added(spark, odd, catalog, expected):
 def test_dimensions_added(spark, odd, catalog, expected, table, base, pos):
     names = expected[pos]
     stored_ids = {c["id"] for c in _stored(odd, base)}
-    added = streams._added(catalog, spark, odd, table, base, ["id"]).collect()
+    added = catalog.added(table).collect()
     ids = [r["id"] for r in added]
     assert len(ids) == len(set(ids))
     assert set(ids) == set(names) - stored_ids
@@ -67,7 +67,7 @@ def test_dimensions_added(spark, odd, catalog, expected, table, base, pos):
 ])
 def test_links_added(spark, odd, catalog, expected, table, base, pos, col):
     stored = {(r["movie_id"], r[col]) for r in _stored(odd, base)}
-    added = [tuple(r) for r in streams._added(catalog, spark, odd, table, base, ["movie_id", col]).collect()]
+    added = [tuple(r) for r in catalog.added(table).collect()]
     assert len(added) == len(set(added))
     assert set(added) == expected[pos] - stored
 
@@ -77,8 +77,8 @@ def test_audit_sums(spark, odd, catalog):
     totals = collections.Counter()
     for r in audit:
         totals[r["table_name"]] += r["rows"]
-    assert totals["movie"] == streams._added(catalog, spark, odd, "movie", "movie_base", ["movie_id"]).count()
-    assert totals["company"] == streams._added(catalog, spark, odd, "company", "company_base", ["id"]).count()
+    assert totals["movie"] == catalog.added("movie").count()
+    assert totals["company"] == catalog.added("company").count()
     rejected = {(r["topic"], r["partition"], r["offset"]) for r in catalog.table("rejects").collect()}
     assert totals["rejects"] >= len(rejected)
     distinct = brute.distinct_records(brute.feed_rows(odd))

@@ -26,14 +26,14 @@ def hot_rows():
 
 def test_positions_and_ranks_with_a_hot_group(spark, hot_rows):
     df = spark.createDataFrame(hot_rows, "g int, v int, i int").repartition(8)
-    out = scans.positions_within_group(df, ["g"], [F.col("v").desc()]).select("g", "v", "i", "_rank", "_group_rows").collect()
+    out = scans.value_positions(df, ["g"], "v", descending=True).collect()
     by_group = collections.defaultdict(list)
     for g, v, i in hot_rows:
         by_group[g].append(v)
-    for g, v, i, rank, n in out:
-        vals = by_group[g]
-        assert n == len(vals)
-        assert rank == 1 + sum(1 for x in vals if x > v)
+    assert len(out) == sum(len(set(vals)) for vals in by_group.values())
+    for r in out:
+        vals = by_group[r.g]
+        assert (r._rows, r._before, r._group_rows) == (vals.count(r.v), sum(1 for x in vals if x > r.v), len(vals))
 
 
 def test_previous_max_and_value(spark, hot_rows):
