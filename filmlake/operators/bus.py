@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas as S
 from filmlake.operators import validate as V
-from filmlake.operators.scans import previous_max, previous_value, running_max
+from filmlake.operators.scans import previous_max, previous_row, previous_value, running_max
 from filmlake.sources.feed import bus_lines, dedupe_redeliveries
 
 HOUR_US = 3600 * 1_000_000
@@ -100,3 +100,48 @@ def counts_per_hour(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "accepted", "rejected")
+
+
+def name_drift(records: DataFrame, stored: DataFrame, list_col: str) -> DataFrame:
+    """Per stored id: names given to it on the feed that differ from its stored name, and how many records do so."""
+    lists = V.accepted(classified_records(records)).select(F.explode(F.array_distinct(list_col)).alias("_e"))
+    named = lists.select(F.col("_e.id").alias("id"), F.col("_e.name").alias("feed_name")).where("feed_name is not null")
+    counted = named.groupBy("id", "feed_name").agg(F.count(F.lit(1)).alias("records"))
+    names = stored.select("id", F.col("name").alias("stored_name")).distinct()
+    return counted.join(names, "id").where("feed_name != stored_name").select("id", "stored_name", "feed_name", "records")
+
+
+def kept_out(records: DataFrame, movies: DataFrame) -> DataFrame:
+    """Movies with rejected records only that the catalog lacks: how many, and the latest one's time and reason."""
+    named = classified_records(records).select("topic", "partition", "offset", "timestamp", "reason", "movie_id").where(
+        "movie_id is not null and (reason is null or reason != 'arity')"
+    )
+    latest = F.max(F.when(F.col("reason").isNotNull(), F.struct("timestamp", "partition", "offset", "topic", "reason")))
+    per_movie = named.groupBy("movie_id").agg(
+        F.count("reason").alias("records"), F.count_if(F.col("reason").isNull()).alias("_accepted"), latest.alias("_latest")
+    )
+    return per_movie.where("_accepted = 0").join(movies.select("movie_id"), "movie_id", "left_anti").select(
+        "movie_id", "records", F.col("_latest.reason").alias("last_reason"), F.col("_latest.timestamp").alias("last_seen")
+    )
+
+
+def movie_history(records: DataFrame) -> DataFrame:
+    """Every version of each accepted movie's values, numbered from 1, with the time span in which it held.
+
+    Records are compared with the one before through a range-partitioned scan,
+    so a movie that is re-sent very often is spread over many tasks; only the
+    records that change something are then numbered movie by movie.
+    """
+    values = [c for c in S.MOVIE_COLUMNS if c != "movie_id"]
+    rows = V.accepted(classified_records(records)).select(
+        "movie_id", F.struct("timestamp", "partition", "offset", "topic").alias("_order"), F.struct(*values).alias("_values")
+    )
+    compared = previous_row(rows, ["movie_id"], "_order", "_values")
+    starts = compared.where(F.col("_previous").isNull() | ~F.col("_values").eqNullSafe(F.col("_previous")))
+    in_order = Window.partitionBy("movie_id").orderBy("_order")
+    return starts.select(
+        "movie_id", *[F.col("_values").getField(c).alias(c) for c in values],
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        F.col("_order.timestamp").alias("valid_from"),
+        F.lead("_order.timestamp").over(in_order).alias("valid_to"),
+    )

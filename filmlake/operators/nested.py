@@ -32,3 +32,13 @@ def company_links(accepted: DataFrame) -> DataFrame:
 def distinct_entities(accepted: DataFrame, list_col: str) -> DataFrame:
     """Distinct (id, name) pairs over the whole pair: one id under two spellings gives two rows."""
     return explode_entities(accepted, list_col).select("id", "name").distinct()
+
+
+def nested_entities(links: DataFrame, entities: DataFrame, target: str, name: str) -> DataFrame:
+    """Per movie: its distinct linked entities as ``name``, an array of (id, name) ordered by id.
+
+    An entity with several names takes the smallest; one without keeps a null name.
+    """
+    names = entities.groupBy("id").agg(F.min("name").alias("name"))
+    pairs = links.select("movie_id", F.col(target).alias("id")).distinct().join(names, "id", "left")
+    return pairs.groupBy("movie_id").agg(F.array_sort(F.collect_list(F.struct("id", "name"))).alias(name))

@@ -59,3 +59,13 @@ def unmatched_rows(candidates: DataFrame, stored: DataFrame, columns=S.MOVIE_COL
     ref = stored.select(*[F.col(c).alias(f"_s_{c}") for c in columns]).distinct()
     cond = reduce(lambda a, b: a & b, [cand[c].eqNullSafe(ref[f"_s_{c}"]) for c in columns])
     return cand.join(ref, cond, "left_anti")
+
+
+def shared_between_files(typed: DataFrame, columns=S.MOVIE_COLUMNS) -> DataFrame:
+    """Per pair of files: distinct typed rows that both hold, and the lines of either file that hold them."""
+    counted = typed.groupBy("file_name", F.struct(*columns).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    one = counted.select("_row", F.col("file_name").alias("file_a"), F.col("_n").alias("_a"))
+    other = counted.select("_row", F.col("file_name").alias("file_b"), F.col("_n").alias("_b"))
+    return one.join(other, "_row").where("file_a < file_b").groupBy("file_a", "file_b").agg(
+        F.count(F.lit(1)).alias("shared"), F.sum("_a").alias("lines_a"), F.sum("_b").alias("lines_b")
+    )

@@ -11,6 +11,7 @@ from filmlake.sources.catalog import Catalog
 INPUT_SCHEMAS = {
     "feed_messages": S.BUS_RECORD,
     "catalog_dump": S.DUMP_LINE,
+    "catalog_rerun": S.DUMP_LINE,
     "movie_base": S.MOVIE,
     "movie_company_base": S.MOVIE_COMPANY,
     "movie_genre_base": S.MOVIE_GENRE,

@@ -354,3 +354,19 @@ def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = arrived.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
     writer.trigger(availableNow=True).start(f"{folder}/keys").awaitTermination()
     return bus.key_sessions(spark.read.schema(arrived.schema).parquet(f"{folder}/keys"))
+
+
+def feed_genre_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre names on the feed that differ from the stored ones, to decide which spellings to merge."""
+    drift = bus.name_drift(_records(spark, data_dir), read_table(spark, data_dir, "genre_base"), "genres")
+    return drift.withColumnRenamed("id", "genre_id")
+
+
+def movies_kept_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that were sent but never accepted and are not stored, with the latest reason."""
+    return bus.kept_out(_records(spark, data_dir), read_table(spark, data_dir, "movie_base"))
+
+
+def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each movie on the feed with the time span in which it held."""
+    return bus.movie_history(_records(spark, data_dir))

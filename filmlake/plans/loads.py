@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas as S
 from filmlake.operators import analytics as A
-from filmlake.operators import loads
+from filmlake.operators import loads, quality
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
 from filmlake.plans.common import read_table, seeded_catalog
@@ -247,3 +247,25 @@ def dump_company_yearly_finance(spark: SparkSession, data_dir: str) -> DataFrame
     """Load the export files, then report the busiest company's yearly finance on the loaded tables."""
     catalog = _ingest_dump(spark, data_dir, "dump_finance")
     return A.company_yearly_finance(catalog.table("movie"), catalog.table("movie_company"), company_id=BUSY_COMPANY)
+
+
+def dump_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie lines that two export files share, over both export runs, to find files exported twice."""
+    lines, header = _dump(spark, data_dir)
+    both = lines.unionByName(read_table(spark, data_dir, "catalog_rerun"))
+    return quality.shared_between_files(V.accepted(V.classify(V.drop_header(both, header, "value"), "value")))
+
+
+def movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored movie as one JSON document with its genres and companies inside, written and read back."""
+    table = lambda name: read_table(spark, data_dir, name)
+    movies = loads.smallest_per_key(table("movie_base"), ["movie_id"], loads.MOVIE_ORDER).select(*S.MOVIE_COLUMNS)
+    genres = N.nested_entities(table("movie_genre_base"), table("genre_base"), "genre_id", "genres")
+    companies = N.nested_entities(table("movie_company_base"), table("company_base"), "company_id", "companies")
+    none = F.array().cast("array<struct<id:bigint,name:string>>")
+    documents = movies.join(genres, "movie_id", "left").join(companies, "movie_id", "left").select(
+        *S.MOVIE_COLUMNS, *[F.coalesce(c, none).alias(c) for c in ("genres", "companies")]
+    )
+    folder = work_dir(spark, "movie_documents")
+    documents.write.json(folder)
+    return spark.read.schema(documents.schema).json(folder)
