@@ -15,7 +15,7 @@ from filmlake.operators import analytics as A
 from filmlake.operators import loads, quality
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
-from filmlake.plans.common import read_table, seeded_catalog
+from filmlake.plans.common import BASE_TABLES, read_table, seeded_catalog
 from filmlake.plans.feed import (
     EXPLODE_COMPANIES_SQL, EXPLODE_GENRES_SQL, MOVIE_COMPANY_LINKS_SQL, MOVIE_GENRE_LINKS_SQL,
 )
@@ -269,3 +269,30 @@ def movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "movie_documents")
     documents.write.json(folder)
     return spark.read.schema(documents.schema).json(folder)
+
+
+def catalog_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a catalog that failed loads have damaged; returns the repaired movie table.
+
+    Linked movies that are missing come back from the feed, repeated rows go,
+    links without a movie move to tables of their own, and linked companies and
+    genres that are missing are added.
+    """
+    stored = lambda name: read_table(spark, data_dir, BASE_TABLES[name])
+    catalog = seeded_catalog(spark, data_dir, "catalog_repair")
+    accepted = _accepted(spark, data_dir)
+    links = {"movie_company": "company_id", "movie_genre": "genre_id"}
+    linked = stored("movie_company").select("movie_id").union(stored("movie_genre").select("movie_id")).distinct()
+    lost = accepted.select(*S.MOVIE_COLUMNS).join(linked, "movie_id", "left_semi")
+    kept = loads.smallest_per_key(stored("movie"), ["movie_id"], loads.MOVIE_ORDER).select(*S.MOVIE_COLUMNS)
+    catalog.replace("movie", kept.unionByName(loads.new_movies(lost, stored("movie"))))
+    for (table, target), (entity, listed) in zip(links.items(), (("company", "companies"), ("genre", "genres")), strict=True):
+        pairs = stored(table).select("movie_id", target).distinct()
+        movies = catalog.table("movie").select("movie_id")
+        catalog.replace(table, pairs.join(movies, "movie_id", "left_semi"))
+        catalog.append(f"{table}_without_movie", pairs.join(movies, "movie_id", "left_anti"))
+        named = stored(entity).groupBy("id").agg(F.min("name").alias("name"))
+        wanted = catalog.table(table).select(F.col(target).alias("id")).distinct()
+        missing = loads.new_entities(N.explode_entities(accepted, listed), stored(entity)).join(wanted, "id", "left_semi")
+        catalog.replace(entity, named.unionByName(missing.select("id", "name")))
+    return catalog.table("movie")

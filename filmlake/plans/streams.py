@@ -9,11 +9,14 @@ continuously.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schemas as S
 from filmlake.functions.text import tokens
+from filmlake.operators import analytics as A
 from filmlake.operators import bus, sketches
 from filmlake.operators import validate as V
 from filmlake.plans.common import read_table, seeded_catalog, table_path
@@ -23,7 +26,8 @@ from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.feed import bus_lines, read_bus_stream, stream_glob
 from filmlake.streaming import counts as C
-from filmlake.streaming.ingest import LoadOptions, start_feed_ingest
+from filmlake.streaming.finance import start_company_finance
+from filmlake.streaming.ingest import LoadOptions, ingest_dump_lines, start_feed_ingest
 
 DRAIN = {"availableNow": True}
 # Records up to 48 hours late count; one exactly as late as the watermark would not.
@@ -210,3 +214,39 @@ def replay_export_files(spark: SparkSession, folder: str, files_per_batch: int =
     query = C.replay_batches(lines, sink, "replayed", f"{sink.root}/_checkpoint", DRAIN)
     query.awaitTermination()
     return sink.table("replayed").select("batch_id", "file_name", "line_no", "value")
+
+
+def live_company_finance(spark: SparkSession, data_dir: str, min_budget: int = A.DEFAULT_MIN_BUDGET) -> DataFrame:
+    """Each company's movies, budget, revenue and profit, brought up to date after every batch of the feed."""
+    sink = Catalog(spark, work_dir(spark, "live_company_finance"))
+    stream = read_bus_stream(spark, table_path(data_dir, "feed_messages"))
+    start_company_finance(sink, stream, f"{sink.root}/_checkpoint", min_budget, DRAIN).awaitTermination()
+    return sink.table("company_totals")
+
+
+def catalog_from_scratch(
+    spark: SparkSession,
+    data_dir: str,
+    company_id: int = A.DEFAULT_COMPANY,
+    min_budget: int = A.DEFAULT_MIN_BUDGET,
+    first_year: int = A.DEFAULT_FIRST_YEAR,
+) -> DataFrame:
+    """Load an empty catalog from the export files, then from the feed, and report on the tables it saved.
+
+    Returns the movies of each company. Profit per movie and the yearly finance
+    of ``company_id`` are saved beside the tables.
+    """
+    catalog = Catalog(spark, work_dir(spark, "catalog_from_scratch"))
+    catalog.ensure_all()
+    lines = read_table(spark, data_dir, "catalog_dump")
+    ingest_dump_lines(catalog, lines, V.first_file_header(lines))
+    stream = read_bus_stream(spark, table_path(data_dir, "feed_messages"))
+    start_feed_ingest(catalog, stream, f"{catalog.root}/_checkpoint", trigger=DRAIN).awaitTermination()
+    database = f"catalog_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    catalog.register(database, ["movie", "genre", "company", "movie_genre", "movie_company"])
+    saved = lambda name: spark.table(f"{database}.{name}")
+    catalog.append("movie_profit", A.movie_profit(saved("movie"), min_budget))
+    finance = A.company_yearly_finance(saved("movie"), saved("movie_company"), company_id, min_budget, first_year)
+    catalog.append("company_yearly_finance", finance)
+    return A.company_movie_counts(saved("company"), saved("movie_company"))

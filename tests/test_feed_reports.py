@@ -7,7 +7,7 @@ import collections
 import pyarrow.parquet as pq
 import pytest
 
-from filmlake.plans import feed, loads
+from filmlake.plans import feed, loads, streams
 from tests import brute
 
 
@@ -91,3 +91,45 @@ def test_movie_documents(spark, odd):
         for movie, row in found.items():
             ids = sorted(linked[movie], key=lambda i: (i is None, i))
             assert [tuple(e) for e in row[column]] == [(i, names.get(i)) for i in ids]
+
+
+def smallest(rows):
+    """The row an insert-only load keeps: nulls first, column by column in name order."""
+    columns = ["budget", "popularity", "release_year", "release_month", "revenue", "title", "voting_score", "voting_count"]
+    return min(rows, key=lambda r: [(r[c] is not None, r[c] if r[c] is not None else 0) for c in columns])
+
+
+def test_catalog_repair(spark, odd, records):
+    stored = collections.defaultdict(list)
+    for m in table(odd, "movie_base"):
+        stored[m["movie_id"]].append(m)
+    linked = {r["movie_id"] for name in ("movie_company_base", "movie_genre_base") for r in table(odd, name)}
+    fed = {int(r["line"].split("\t")[5]) for r in records if r["reason"] is None}
+    found = [r.asDict() for r in loads.catalog_repair(spark, odd).collect()]
+    assert sorted(r["movie_id"] for r in found) == sorted(stored.keys() | (linked & fed - stored.keys()))
+    assert all(r == smallest(stored[r["movie_id"]]) for r in found if r["movie_id"] in stored)
+
+
+def test_live_company_finance(spark, odd, records):
+    latest, expected = {}, collections.defaultdict(lambda: [0, 0, 0])
+    for r in sorted((r for r in records if r["reason"] is None), key=lambda r: r["at"]):
+        latest[int(r["line"].split("\t")[5])] = r["line"].split("\t")
+    for f in latest.values():
+        if int(f[2]) > 10000:
+            for company in {i for i, _ in brute.parse_list(f[12])}:
+                for place, value in enumerate((1, int(f[2]), int(f[15]))):
+                    expected[company][place] += value
+    found = {r.company_id: [r.movies, r.bud, r.rev] for r in streams.live_company_finance(spark, odd).collect()}
+    assert found == dict(expected)
+
+
+def test_catalog_from_scratch(spark, odd, records):
+    dump = table(odd, "catalog_dump")
+    header = min((r for r in dump if r["line_no"] == 1), key=lambda r: r["file_name"])["value"]
+    lines = [r["value"] for r in dump if r["value"] != header and brute.reason(r["value"]) is None]
+    movies = collections.defaultdict(set)
+    for line in lines + [r["line"] for r in records if r["reason"] is None]:
+        for company, _ in brute.parse_list(line.split("\t")[12]):
+            movies[company].add(line.split("\t")[5].lstrip("0"))
+    found = [(r.company_id, r.movienum) for r in streams.catalog_from_scratch(spark, odd).collect()]
+    assert sorted(found) == sorted((c, len(m)) for c, m in movies.items())
