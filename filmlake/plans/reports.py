@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import analytics as A
-from filmlake.operators import graph, quality, sketches
+from filmlake.operators import estimates, graph, loads, quality, sketches
 from filmlake.plans.common import read_table
 
 BUSY_COMPANY = 4173
@@ -369,3 +369,10 @@ SELECT column_name, CAST(nulls AS BIGINT) AS nulls, CAST(empties AS BIGINT) AS e
 def movie_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and empty counts per column of the stored movie table."""
     return quality.null_report(_t(spark, data_dir, "movie_base"))
+
+
+def expected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored movie should have earned, judged by the other movies."""
+    movies = loads.smallest_per_key(read_table(spark, data_dir, "movie_base"), ["movie_id"], loads.MOVIE_ORDER)
+    links = {"genres": read_table(spark, data_dir, "movie_genre_base"), "companies": read_table(spark, data_dir, "movie_company_base")}
+    return estimates.expected_revenue(movies, links)

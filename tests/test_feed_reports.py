@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import collections
+import math
+import statistics
 
 import pyarrow.parquet as pq
 import pytest
 
-from filmlake.plans import feed, loads, streams
+from filmlake.plans import feed, loads, reports, streams
 from tests import brute
 
 
@@ -133,3 +135,15 @@ def test_catalog_from_scratch(spark, odd, records):
             movies[company].add(line.split("\t")[5].lstrip("0"))
     found = [(r.company_id, r.movienum) for r in streams.catalog_from_scratch(spark, odd).collect()]
     assert sorted(found) == sorted((c, len(m)) for c, m in movies.items())
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_expected_revenue_beats_simple_guesses(spark, data_root, size):
+    found = reports.expected_revenue(spark, f"{data_root}/{size}").collect()
+    movies = {m["movie_id"] for m in table(f"{data_root}/{size}", "movie_base")}
+    assert len({r.movie_id for r in found}) == len(found) > 500 and {r.movie_id for r in found} <= movies
+    assert all(0 < r.expected < math.inf and math.isclose(r.ratio, r.revenue / r.expected) for r in found)
+    error = lambda guess: statistics.median(abs(math.log(guess(r) / r.revenue)) for r in found)
+    middle, rate = statistics.median(r.revenue for r in found), statistics.median(r.revenue / r.budget for r in found)
+    best_simple = min(error(lambda r: middle), error(lambda r: rate * r.budget))
+    assert error(lambda r: r.expected) <= 0.05 + 1.1 * best_simple
