@@ -26,8 +26,8 @@ from filmlake.llm.text import chunks, text_bytes
 WINDOW_TOKENS = 4096
 SHARD_DOCUMENTS = 4096
 QUERY_TERMS = 12
-BATCH_BYTES = 8 << 20
-CACHED_WORDS = 600_000
+BATCH_BYTES = 4 << 20
+CACHED_WORDS = 250_000
 
 
 def _byte_characters() -> dict[int, str]:

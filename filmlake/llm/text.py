@@ -47,7 +47,7 @@ def powers(n: int, sign: int = 1) -> np.ndarray:
     """The first ``n`` powers of the hash base (of its inverse for ``sign`` -1), modulo 2**64."""
     have = _powers[sign]
     if len(have) < n:
-        size = 1 << max(n - 1, 1).bit_length()
+        size = (n >> 16) + 1 << 16
         have = np.full(size, _BASE if sign == 1 else _BASE_INVERSE, np.uint64)
         have[0] = 1
         _powers[sign] = have = np.multiply.accumulate(have)
