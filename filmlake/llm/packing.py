@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from filmlake.llm.text import chunks, text_bytes
 
 WINDOW_TOKENS = 4096
-SHARD_DOCUMENTS = 4096
+SHARD_DOCUMENTS = 2048
 QUERY_TERMS = 12
 BATCH_BYTES = 4 << 20
 CACHED_WORDS = 250_000
@@ -138,21 +138,22 @@ class NeighbourIndex:
         n = len(documents)
         parts = [np.unique(ids, return_counts=True) for ids in documents]
         terms = np.concatenate([p[0] for p in parts])
-        tf = np.concatenate([p[1] for p in parts]).astype(np.float32)
+        tf = np.concatenate([p[1].astype(np.float32) for p in parts])
         owner = np.repeat(np.arange(n, dtype=np.int32), [len(p[0]) for p in parts])
+        del parts
         length = np.array([len(ids) for ids in documents], np.float32)
-        order = np.argsort(terms, kind="stable")
+        order = np.argsort(terms, kind="stable").astype(np.int32)
         self.terms, self.begins, df = np.unique(terms[order], return_index=True, return_counts=True)
         self.ends = self.begins + df
         idf = np.log1p((n - df + 0.5) / (df + 0.5)).astype(np.float32)
         norm = k1 * (1 - b + b * length / length.mean())
-        weight = np.repeat(idf, df) * (tf * (k1 + 1) / (tf + norm[owner]))[order]
+        weight = np.repeat(idf, df) * (tf * np.float32(k1 + 1) / (tf + norm[owner]))[order]
         self.owner, self.weight = owner[order], weight
         # A document's query: its own heaviest terms.
         by_document = np.lexsort((-weight, self.owner))
-        place = np.repeat(np.arange(len(self.terms)), df)[by_document]
+        place = np.repeat(np.arange(len(self.terms), dtype=np.int32), df)[by_document]
         first = np.append(0, np.cumsum(np.bincount(owner, minlength=n)))
-        self.query = [place[a : min(a + QUERY_TERMS, z)] for a, z in zip(first[:-1], first[1:], strict=True)]
+        self.query = [place[a : min(a + QUERY_TERMS, z)].copy() for a, z in zip(first[:-1], first[1:], strict=True)]
         self.unused = np.ones(n, bool)
 
     def use(self, document: int) -> None:
@@ -215,6 +216,8 @@ def pack(
     tokens = tokenize(dealt, definition, end_id, key, text)
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
+        # A process that tokenized before needs its words no more.
+        word_tokenizer.cache_clear()
         group = group.sort_values(["key", "ids"], kind="stable", na_position="last")
         keys, texts = group["key"].array, [np.frombuffer(ids, width) for ids in group["ids"]]
         pieces = list(fill_windows(texts))
