@@ -105,7 +105,7 @@ def test_repeated_passages(spark):
         (2, "ünique\nend"): [(8, 58)], (1, f"{line}\nshort\nother {line}\n"): [(110, 158)], (3, "short"): [], (None, None): [], (4, ""): [],
         (2, "other"): [], (5, "New start here now. So. Alpha beta gamma delta epsilon. tail"): [(20, 70)], (6, "x. Other end"): [(3, 89)],
     }
-    alone = line_dedup.remove_repeated_passages(frame, least_words=16).collect()
+    alone = line_dedup.remove_repeated_passages(frame, least_words=15).collect()
     assert {r.doc_id for r in alone if r.removed} == {6}
 
 
