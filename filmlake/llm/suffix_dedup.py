@@ -93,6 +93,16 @@ def _first_of_equal(digests: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def _join_runs(rows: np.ndarray) -> np.ndarray:
+    """Sorted rows of key, digest, begin and count, with runs that continue each other as one."""
+    if not len(rows):
+        return rows
+    rows = rows[np.lexsort(rows[:, 2::-1].T)]
+    goes_on = (rows[1:, :2] == rows[:-1, :2]).all(axis=1) & (rows[1:, 2] == rows[:-1, 2] + rows[:-1, 3])
+    new = np.flatnonzero(np.append(True, ~goes_on))
+    return np.column_stack([rows[new, :3], np.add.reduceat(rows[:, 3], new)])
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of batches with the bytes and offsets of their ``text`` column."""
     for batch in batches:
@@ -142,9 +152,36 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
     return gather_lists(dealt.groupBy("bucket").applyInArrow(meet, PACKED), "id", "anchors", 4)
 
 
+def _later_windows(texts: list[bytes], sent: list[int], sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Run, first step and count of neighbouring windows that a smaller key has too.
+
+    ``texts[i]`` holds the next ``sent[i]`` runs; run ``r`` has ``sizes[r]`` windows and belongs to the key ``ids[r]``.
+    """
+    decompress, windows, first = zstandard.ZstdDecompressor().decompress, [], 0
+    for text, count in zip(texts, sent, strict=True):
+        own = np.repeat(np.arange(count), sizes[first : first + count])
+        start = np.arange(len(own)) + own * (WINDOW_BYTES - 1)
+        windows.append(span_hashes(prefix_sums(np.frombuffer(decompress(text), np.uint8)), start, start + WINDOW_BYTES))
+        first += count
+    windows = np.concatenate(windows)
+    run = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    keys = ids[run]
+    order = np.lexsort((keys, windows))
+    windows, keys = windows[order], keys[order]
+    first = np.append(0, np.flatnonzero(windows[1:] != windows[:-1]) + 1)
+    del windows
+    later = np.zeros(len(run), bool)
+    later[order] = keys > np.repeat(keys[first], np.diff(np.append(first, len(order))))
+    del order, keys
+    later = np.flatnonzero(later)
+    new = np.flatnonzero(np.append(True, (np.diff(later) != 1) | (np.diff(run[later]) != 0)))[: len(later)]
+    owner = run[later[new]]
+    return owner, later[new] - (np.cumsum(sizes) - sizes)[owner], np.diff(np.append(new, len(later)))
+
+
 def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """Second pass. Per document key: ``covered`` runs of window starts that a smaller key has too."""
-    names = ["bucket", "ids", "digests", "begins", "sizes", "text", "known"]
+    names = ["bucket", "ids", "digests", "begins", "sizes", "text", "again", "known"]
     schema = pa.schema([("bucket", pa.int64()), *[(name, pa.binary()) for name in names[1:]]])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,24 +196,37 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
             original = [d not in (known or ()) for d, known in zip(digests.tolist(), part.column("copies").to_pylist(), strict=True)]
             own = np.isin(place(runs.document, runs.anchor), wanted) & (np.array(original) & _first_of_equal(digests, keys))[runs.document]
             anchor, begin, end, document = (x[own] for x in runs)
-            # Of runs that are equal as a whole, the smallest key speaks for all of this task.
+            # Of runs that are equal as a whole, one of the smallest key speaks for all of this task.
             content = span_hashes(sums, begin, end + WINDOW_BYTES)
             speaks = _first_of_equal(content, keys[document])
-            smallest = dict(zip(content[speaks].tolist(), keys[document[speaks]].tolist(), strict=True))
-            known = ~speaks & (np.array([smallest[c] for c in content.tolist()], np.int64) < keys[document])
+            _, group = np.unique(content, return_inverse=True)
+            speaker = np.zeros(len(content), np.int64)
+            speaker[group[speaks]] = np.flatnonzero(speaks)
+            speaker = speaker[group]
+            known = keys[document] > keys[document[speaker]]
+            at, size = begin - offsets[document], end - begin + 1
             rows = []
             for bucket, members in _groups((anchor % np.uint64(buckets)).astype(np.int64)):
                 send, done = members[speaks[members]], members[known[members]]
+                # Further places of the smallest key share its fate; those of a periodic stretch follow each other.
+                same = members[~speaks[members] & ~known[members]]
+                same = same[np.argsort(speaker[same], kind="stable")]
+                a, b = same[:-1], same[1:]
+                goes_on = (speaker[a] == speaker[b]) & (document[a] == document[b]) & (at[a] + size[a] == at[b])
+                new = np.flatnonzero(np.append(True, ~goes_on))[: len(same)]
+                times, same = np.diff(np.append(new, len(same))), same[new]
                 pieces = b"".join(data[b : e + WINDOW_BYTES].tobytes() for b, e in zip(begin[send], end[send], strict=True))
-                at = begin - offsets[document]
                 rows.append({
                     "bucket": bucket,
                     "ids": keys[document[send]].tobytes(), "digests": digests[document[send]].tobytes(),
-                    "begins": at[send].astype(np.int64).tobytes(), "sizes": (end - begin + 1)[send].astype(np.int64).tobytes(),
+                    "begins": at[send].astype(np.int64).tobytes(), "sizes": size[send].astype(np.int64).tobytes(),
                     "text": compress(pieces),
-                    "known": np.column_stack(
-                        [keys[document[done]], digests[document[done]], at[done], (end - begin + 1)[done]]
+                    "again": np.column_stack(
+                        [np.searchsorted(send, speaker[same]), digests[document[same]], at[same], times]
                     ).astype(np.int64).tobytes(),
+                    "known": _join_runs(
+                        np.column_stack([keys[document[done]], digests[document[done]], at[done], size[done]]).astype(np.int64)
+                    ).tobytes(),
                 })
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -185,24 +235,23 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
         ids, digests, begins, sizes = map(read, ("ids", "digests", "begins", "sizes"))
         covered = [read("known").reshape(-1, 4)]
         if len(ids):
-            decompress = zstandard.ZstdDecompressor().decompress
-            data = np.frombuffer(b"".join(decompress(x) for x in table.column("text").to_pylist()), np.uint8)
-            lengths = sizes + WINDOW_BYTES - 1
-            run = np.repeat(np.arange(len(ids)), sizes)
-            step = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            start = (np.cumsum(lengths) - lengths)[run] + step
-            windows = span_hashes(prefix_sums(data), start, start + WINDOW_BYTES)
-            order = np.lexsort((ids[run], windows))
-            ordered = windows[order]
-            first = np.append(0, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
-            smallest = np.repeat(ids[run[order[first]]], np.diff(np.append(first, len(order))))
-            later = np.zeros(len(run), bool)
-            later[order] = ids[run[order]] > smallest
-            later = np.flatnonzero(later)
-            new = np.flatnonzero(np.append(True, (np.diff(later) != 1) | (np.diff(run[later]) != 0)))[: len(later)]
-            owner, count = run[later[new]], np.diff(np.append(new, len(later)))
-            covered.append(np.column_stack([ids[owner], digests[owner], begins[owner] + step[later[new]], count]))
-        rows = np.concatenate(covered)
+            sent = [len(x) // 8 for x in table.column("ids").to_pylist()]
+            owner, step, count = _later_windows(table.column("text").to_pylist(), sent, sizes, ids)
+            # All places of each run: its own and the further ones of its key.
+            again = [np.frombuffer(x, np.int64).reshape(-1, 4) for x in table.column("again").to_pylist()]
+            base = np.repeat(np.cumsum(sent) - sent, [len(x) for x in again])
+            again = np.concatenate(again)
+            same, times = again[:, 0] + base, again[:, 3]
+            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            places = np.concatenate([np.arange(len(ids)), np.repeat(same, times)])
+            digests = np.append(digests, np.repeat(again[:, 1], times))
+            begins = np.append(begins, np.repeat(again[:, 2], times) + nth * np.repeat(sizes[same], times))
+            order, n = np.argsort(places, kind="stable"), np.bincount(places, minlength=len(ids))
+            found = np.repeat(np.arange(len(owner)), n[owner])
+            nth = np.arange(len(found)) - np.repeat(np.cumsum(n[owner]) - n[owner], n[owner])
+            place = order[(np.cumsum(n) - n)[owner[found]] + nth]
+            covered.append(np.column_stack([ids[owner[found]], digests[place], begins[place] + step[found], count[found]]))
+        rows = _join_runs(np.concatenate(covered))
         return pack_lists(rows[:, 0], rows[:, 1:], buckets)
 
     # All columns of the texts go along, so that this join and the last one read the same shuffle.

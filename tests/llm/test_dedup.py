@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from filmlake.llm import jaccard_join, line_dedup, suffix_dedup
-from tests.llm.corpora import SCHEMA, rows
+from tests.llm.corpora import SCHEMA, rows, sentence
 
 LAST = 1 << 63
 
@@ -51,6 +52,17 @@ def test_removed_text_keeps_whole_characters(spark):
     assert kept == {1: "x" + "é" * 40, 2: "yz"}
 
 
+def test_repeated_bytes_go_from_every_place_of_a_text(spark):
+    # The first text is too long to be compared in one chunk with the second.
+    rng = random.Random(6)
+    header, stretch = sentence(rng, 60), "and " * 100
+    filler = rng.randbytes(suffix_dedup.CHUNK_BYTES // 2 + 1000).hex()
+    documents = [(1, f"{filler}|{header}|{stretch}|"), (2, f"<{header}>new<{header}>text<{stretch}>and<{header}>")]
+    frame = spark.createDataFrame(documents, "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in suffix_dedup.remove_repeats(frame).collect()}
+    assert kept == {1: documents[0][1], 2: "<>new<>text<>and<>"}
+
+
 def shingles(text: str | None) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
