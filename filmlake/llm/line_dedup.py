@@ -19,16 +19,12 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.text import ALPHANUMERIC, chunks, hash_words, mix, powers, text_bytes, with_row_key
 
-# Units of fewer words say too little to be compared.
-UNIT_WORDS = 4
 PASSAGE_WORDS = 30
-# A passage goes on over shorter units, as long as they take no more bytes than this.
-GAP_BYTES = 40
 PLACE = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
 def unit_digests(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``digest``, ``begin`` and ``end`` in bytes and ``words`` of every unit of at least ``UNIT_WORDS`` words."""
+    """``key``, ``digest``, ``begin`` and ``end`` in bytes and ``words`` of every unit that has a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,13 +39,13 @@ def unit_digests(documents: DataFrame, key: str, text: str) -> DataFrame:
                 sums = np.append(np.uint64(0), np.cumsum(words.hashes * powers(len(words.hashes)), dtype=np.uint64))
                 begin, end = words.first[:-1], words.first[1:]
                 digests = mix((sums[end] - sums[begin]) * powers(len(sums), -1)[begin] + (end - begin).astype(np.uint64))
-                long = np.flatnonzero(end - begin >= UNIT_WORDS)
-                document = np.searchsorted(own, edges[long], side="right") - 1
+                worded = np.flatnonzero(end > begin)
+                document = np.searchsorted(own, edges[worded], side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(first + document)), pa.array(digests[long].astype(np.int64)),
-                        pa.array(edges[long] - own[document]), pa.array(edges[long + 1] - own[document]),
-                        pa.array((end - begin)[long]),
+                        batch.column(0).take(pa.array(first + document)), pa.array(digests[worded].astype(np.int64)),
+                        pa.array(edges[worded] - own[document]), pa.array(edges[worded + 1] - own[document]),
+                        pa.array((end - begin)[worded]),
                     ],
                     ["key", "digest", "begin", "end", "words"],
                 )
@@ -58,11 +54,11 @@ def unit_digests(documents: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, digest bigint, begin bigint, end bigint, words bigint")
 
 
-def passages(units: list[dict], least_words: int) -> list[dict]:
-    """Join repeated units, sorted by place, that follow each other; keep what has enough words."""
+def passages(data: bytes, units: list[dict], least_words: int) -> list[dict]:
+    """Join repeated units of a text, sorted by place, that have no word between them; keep what has enough words."""
     joined: list[dict] = []
     for unit in units:
-        if joined and unit["begin"] - joined[-1]["end"] <= GAP_BYTES:
+        if joined and not ALPHANUMERIC[np.frombuffer(data[joined[-1]["end"] : unit["begin"]], np.uint8)].any():
             joined[-1]["end"] = unit["end"]
             joined[-1]["words"] += unit["words"]
         else:
@@ -94,9 +90,9 @@ def remove_repeated_passages(
         for batch in batches:
             at, texts, places = batch.schema.get_field_index(text), [], []
             for content, units in zip(batch.column(at).to_pylist(), batch.column("_units").to_pylist(), strict=True):
-                removed = passages(units or [], least_words)
+                data = content.encode() if units else b""
+                removed = passages(data, units or [], least_words)
                 if removed:
-                    data = content.encode()
                     edges = [0, *(edge for span in removed for edge in (span["begin"], span["end"])), len(data)]
                     content = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
                 texts.append(content)

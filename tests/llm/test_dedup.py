@@ -121,6 +121,14 @@ def test_repeated_passages(spark):
     assert {r.doc_id for r in alone if r.removed} == {6}
 
 
+def test_passages_end_at_new_text(spark):
+    line = "one two three four five six seven eight nine ten"
+    documents = [(1, f"{line}.\nyes\n{line} eleven"), (2, f"{line}.\nPrice 42\n{line} eleven\n--\nYes\n{line}")]
+    frame = spark.createDataFrame(documents, "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(frame, least_words=10).collect()}
+    assert kept == {1: documents[0][1], 2: "Price 42\n"}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeats(empty).count() == 0
