@@ -4,6 +4,7 @@ Texts are cut into units, lines and the sentences within them, and each unit is
 compared by a digest of its words, so case, punctuation and spacing make no
 difference. Repeated units that follow each other form a passage, and passages
 of enough words are removed; a lone repeated sentence or license line stays.
+Copies of a whole text are removed however short they are.
 Only digests and places are shuffled to find the earliest occurrence of each
 unit; texts are read again just to cut the others out.
 """
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from filmlake.llm.text import ALPHANUMERIC, chunks, hash_words, mix, powers, text_bytes, with_row_key
 
 PASSAGE_WORDS = 30
+# Whole texts count as units of so many words, which makes their copies long enough for any limit.
+WHOLE_TEXT_WORDS = 1 << 40
 PLACE = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
 def unit_digests(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``digest``, ``begin`` and ``end`` in bytes and ``words`` of every unit that has a word."""
+    """``key``, ``digest``, ``begin`` and ``end`` in bytes and ``words`` of every unit and every whole text that has a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,15 +40,22 @@ def unit_digests(documents: DataFrame, key: str, text: str) -> DataFrame:
                 edges = np.unique(np.concatenate([[0], np.flatnonzero(part == 10) + 1, stops, own]))
                 words = hash_words(part, edges, ALPHANUMERIC)
                 sums = np.append(np.uint64(0), np.cumsum(words.hashes * powers(len(words.hashes)), dtype=np.uint64))
-                begin, end = words.first[:-1], words.first[1:]
+                # The edges around each unit, then those around each whole text.
+                texts = np.searchsorted(edges, own)
+                left = np.append(np.arange(len(edges) - 1), texts[:-1])
+                right = np.append(np.arange(1, len(edges)), texts[1:])
+                begin, end = words.first[left], words.first[right]
                 digests = mix((sums[end] - sums[begin]) * powers(len(sums), -1)[begin] + (end - begin).astype(np.uint64))
+                # Mixed once more, the digest of a text is never that of a line with the same words.
+                digests[len(edges) - 1 :] = mix(digests[len(edges) - 1 :])
+                sizes = np.where(np.arange(len(left)) < len(edges) - 1, end - begin, WHOLE_TEXT_WORDS)
                 worded = np.flatnonzero(end > begin)
-                document = np.searchsorted(own, edges[worded], side="right") - 1
+                left, right = edges[left[worded]], edges[right[worded]]
+                document = np.searchsorted(own, left, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(first + document)), pa.array(digests[worded].astype(np.int64)),
-                        pa.array(edges[worded] - own[document]), pa.array(edges[worded + 1] - own[document]),
-                        pa.array((end - begin)[worded]),
+                        pa.array(left - own[document]), pa.array(right - own[document]), pa.array(sizes[worded]),
                     ],
                     ["key", "digest", "begin", "end", "words"],
                 )
@@ -59,7 +69,7 @@ def passages(data: bytes, units: list[dict], least_words: int) -> list[dict]:
     joined: list[dict] = []
     for unit in units:
         if joined and not ALPHANUMERIC[np.frombuffer(data[joined[-1]["end"] : unit["begin"]], np.uint8)].any():
-            joined[-1]["end"] = unit["end"]
+            joined[-1]["end"] = max(joined[-1]["end"], unit["end"])
             joined[-1]["words"] += unit["words"]
         else:
             joined.append(dict(unit))
@@ -72,7 +82,8 @@ def remove_repeated_passages(
     """All columns, with ``text`` as it remains and the ``removed`` places in the bytes of the original.
 
     Of equal units the one with the smallest key, then the first in its text,
-    counts as the original. A null text stays null; a null key ranks first.
+    counts as the original. Copies of a whole text go even if they have fewer
+    than ``least_words`` words. A null text stays null; a null key ranks first.
     Equal rows keep and lose the same passages.
     """
     documents, row = with_row_key(documents.drop("removed"), key, text)

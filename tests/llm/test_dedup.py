@@ -129,6 +129,14 @@ def test_passages_end_at_new_text(spark):
     assert kept == {1: documents[0][1], 2: "Price 42\n"}
 
 
+def test_short_lines_and_whole_copies_are_repeats(spark):
+    verse = "".join(f"{word} we\n" for word in "sing walk read swim rest".split())
+    documents = [(1, f"Title\n{verse}"), (2, f"Other\n{verse}end"), (3, "Hello there. You"), (4, "hello there. You!"), (5, "Hello there."), (6, "end")]
+    frame = spark.createDataFrame(documents, "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(frame, least_words=10).collect()}
+    assert kept == dict(documents) | {2: "Other\nend", 4: ""}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeats(empty).count() == 0
