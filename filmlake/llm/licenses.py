@@ -138,7 +138,7 @@ def signature_rules() -> list[Rule]:
 
 # Every rule and phrase contains one of these; texts without them are not searched.
 STEMS = ["licen", "cc", "rights", "spdx", "copyright", "public", "permission", "proprietary", "warrant", "provided",
-         "apache", "bsd", "wtfpl"]
+         "apache", "bsd", "wtfpl", "commons"]
 
 # How sure a detection of each priority makes a text's license.
 CONFIDENCE = {1: 1.0, 2: 0.95, 3: 0.9, 4: 0.7, 5: 0.3}

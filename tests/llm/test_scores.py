@@ -83,3 +83,21 @@ def test_license_scan(spark):
     labels = {(r.doc_id, r.labels) for r in found}
     assert {(1, "cc-by,cc-by-nc,reserved"), (2, "gpl,lgpl-3.0"), (3, "apache-2.0,cc-by"), (4, "mit"), (4, ""), (7, "")} <= labels
     assert len(licenses.signature_rules()) > 150
+
+
+def shortest_match(pattern: str) -> str:
+    """A text that a rule matches, without anything optional."""
+    for _ in range(2):  # optional groups stand in each other
+        pattern = re.sub(r"\(\?:[^()]*\)\?", "", pattern)
+    pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", pattern)
+    pattern = re.sub(r".\?", "", pattern)
+    return re.sub(r"\[(.)[^]]*\](?:\{(\d)\})?", lambda m: m[1] * int(m[2] or 1), pattern)
+
+
+def test_every_license_rule_finds_its_shortest_notice(spark):
+    rules = licenses.signature_rules()
+    samples = [shortest_match(rule.pattern) for rule in rules]
+    assert all(re.fullmatch(rule.pattern, sample) for rule, sample in zip(rules, samples, strict=True))
+    documents = [(i, "Photo: " + sample.title().replace(" ", "\n")) for i, sample in enumerate(samples)]
+    score = {r.doc_id: r.score for r in licenses.scan(spark.createDataFrame(documents, "doc_id bigint, text string")).collect()}
+    assert [rule for i, rule in enumerate(rules) if score[i] < licenses.CONFIDENCE[rule.priority]] == []
