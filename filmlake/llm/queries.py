@@ -14,10 +14,13 @@ from filmlake.llm import (
     line_dedup,
     packing,
     quality,
+    quality_classifier,
     sharding,
+    spelling,
     suffix_dedup,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from filmlake.session import work_dir
 
@@ -93,3 +96,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return jaccard_join.near_duplicate_components(read(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned without the labels of the fifth of keys held out for evaluation."""
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = quality_classifier.fit(documents, labels.where(~held_out))
+    return quality_classifier.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of at least five letters and three occurrences, grouped with the spelling they vary."""
+    words = spelling.count_words(read(spark, data_dir, "documents"))
+    return spelling.group_variants(words.where("n >= 3"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of eight parts for every vector, with what they lose in all and per label."""
+    vectors = read(spark, data_dir, "embeddings")
+    books = vector_codes.fit(vectors)
+    codes = vector_codes.encode(vectors, books, keep=["label"])
+    return vector_codes.with_group_sum(codes, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256")
+    )
