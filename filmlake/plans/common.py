@@ -47,3 +47,10 @@ def seeded_catalog(spark: SparkSession, data_dir: str, label: str, tables=tuple(
     catalog = Catalog(spark, work_dir(spark, label), stored=stored)
     catalog.ensure_all()
     return catalog
+
+
+def bucketed_catalog(spark: SparkSession, data_dir: str, label: str) -> Catalog:
+    """As :func:`seeded_catalog`, with the stored rows copied into buckets: for loads of many batches."""
+    catalog = seeded_catalog(spark, data_dir, label)
+    catalog.move_in(*BASE_TABLES)
+    return catalog

@@ -13,21 +13,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filmlake import schemas as S
 from filmlake.functions.text import tokens
 from filmlake.operators import analytics as A
 from filmlake.operators import bus, sketches
 from filmlake.operators import validate as V
-from filmlake.plans.common import read_table, seeded_catalog, table_path
+from filmlake.plans.common import bucketed_catalog, read_table, table_path
 from filmlake.plans.feed import MOVIE_COMPANY_LINKS_SQL, MOVIE_GENRE_LINKS_SQL
 from filmlake.plans.validation_sql import DISTINCT_FEED_SOURCE, classified_sql
 from filmlake.session import work_dir
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.feed import bus_lines, read_bus_stream, stream_glob
 from filmlake.streaming import counts as C
-from filmlake.streaming.finance import start_company_finance
-from filmlake.streaming.ingest import LoadOptions, ingest_dump_lines, start_feed_ingest
+from filmlake.streaming.finance import current_totals, start_company_finance
+from filmlake.streaming.ingest import LoadOptions, ingest_dump_lines, ingest_records, start_feed_ingest
+from filmlake.streaming.replay import number_steps, replay
 
 DRAIN = {"availableNow": True}
 # Records up to 48 hours late count; one exactly as late as the watermark would not.
@@ -37,7 +39,7 @@ TEXT_LATENESS = "6 hours"
 
 def run_feed_ingest(spark: SparkSession, data_dir: str, options: LoadOptions = LoadOptions()) -> Catalog:
     """Stream the whole feed into a catalog that starts with the stored tables; returns the catalog."""
-    catalog = seeded_catalog(spark, data_dir, "feed_ingest")
+    catalog = bucketed_catalog(spark, data_dir, "feed_ingest")
     stream = read_bus_stream(spark, table_path(data_dir, "feed_messages"))
     query = start_feed_ingest(catalog, stream, f"{catalog.root}/_checkpoint", options, DRAIN)
     query.awaitTermination()
@@ -126,7 +128,9 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_update(spark: SparkSession, aggregated: DataFrame, label: str) -> DataFrame:
-    sink = Catalog(spark, work_dir(spark, label))
+    updates = T.StructType([*aggregated.schema.fields, T.StructField("batch_id", T.LongType())])
+    sink = Catalog(spark, work_dir(spark, label), {"updates": updates})
+    sink.ensure("updates")
     query = C.start_update_sink(aggregated, sink, "updates", f"{sink.root}/_checkpoint", DRAIN)
     query.awaitTermination()
     return sink.table("updates")
@@ -195,33 +199,47 @@ def approx_feed_movies_per_hour(spark: SparkSession, data_dir: str) -> DataFrame
     return C.latest_per_key(updates, ["window_start"], ["movies_est"])
 
 
-def replay_export_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Replay a folder of export files as a stream, ``files_per_batch`` files per micro-batch.
-
-    Files are taken oldest first, so files written in name order replay in
-    name order. Returns every line with the micro-batch that delivered it.
-    """
-    files = (
-        spark.readStream.option("maxFilesPerTrigger", str(files_per_batch))
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_text"))
-    )
-    body = F.regexp_replace("_text", r"\r?\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("_pos", "value")).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value"
-    )
+def _replay_exports(spark: SparkSession, data_dir: str, per_batch: int, unit: list[str] | None) -> DataFrame:
+    lines = number_steps(read_table(spark, data_dir, "catalog_dump"), ["file_name", "line_no"], unit)
     sink = Catalog(spark, work_dir(spark, "replay"))
-    query = C.replay_batches(lines, sink, "replayed", f"{sink.root}/_checkpoint", DRAIN)
-    query.awaitTermination()
+    sink.ensure("replayed")
+    tagged = lambda batch, batch_id: batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    deliver = lambda batch, batch_id: sink.overwrite_partitions("replayed", tagged(batch, batch_id), "batch_id")
+    replay(lines, per_batch, deliver, f"{sink.root}/_checkpoint")
     return sink.table("replayed").select("batch_id", "file_name", "line_no", "value")
 
 
+def stream_replay(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Replay the export files in the order of their names, some whole files in each micro-batch."""
+    return _replay_exports(spark, data_dir, files_per_batch, ["file_name"])
+
+
+def line_paced_replay(spark: SparkSession, data_dir: str, lines_per_batch: int = 1000) -> DataFrame:
+    """Replay the export lines in order, the same number in each micro-batch, whatever file they are in."""
+    return _replay_exports(spark, data_dir, lines_per_batch, None)
+
+
+def catalog_compaction(spark: SparkSession, data_dir: str, batches: int = 10) -> DataFrame:
+    """Load the feed in many batches, then rewrite the small files they leave; returns rows and files of each table."""
+    catalog = bucketed_catalog(spark, data_dir, "catalog_compaction")
+    records = read_table(spark, data_dir, "feed_messages")
+    # Redelivered copies are equal in every column, so their order does not matter.
+    numbered = number_steps(records, ["timestamp", "partition", "offset"])
+    per_batch = max(1, numbered.count() // batches)
+    replay(numbered, per_batch, lambda batch, batch_id: ingest_records(catalog, batch, batch_id), f"{catalog.root}/_checkpoint")
+    before = {name: catalog.file_count(name) for name in S.CATALOG_SCHEMAS}
+    for name in before:
+        catalog.compact(name)
+    rows = [(name, catalog.table(name).count(), files, catalog.file_count(name)) for name, files in before.items()]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, files_before bigint, files_after bigint")
+
+
 def live_company_finance(spark: SparkSession, data_dir: str, min_budget: int = A.DEFAULT_MIN_BUDGET) -> DataFrame:
     """Each company's movies, budget, revenue and profit, brought up to date after every batch of the feed."""
     sink = Catalog(spark, work_dir(spark, "live_company_finance"))
     stream = read_bus_stream(spark, table_path(data_dir, "feed_messages"))
     start_company_finance(sink, stream, f"{sink.root}/_checkpoint", min_budget, DRAIN).awaitTermination()
-    return sink.table("company_totals")
+    return current_totals(sink)
 
 
 def catalog_from_scratch(

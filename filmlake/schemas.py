@@ -145,3 +145,35 @@ REPLAYED_LINE = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
+
+# Where the current rows of a bucketed table lie: in these generations, cut into so many buckets.
+LAYOUT = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
+    T.StructField("first", T.IntegerType()),
+    T.StructField("latest", T.IntegerType()),
+])
+
+# The accepted record that counts for a movie, as each micro-batch left it.
+MOVIE_FIGURES = T.StructType([
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("at", T.StructType([
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("topic", T.StringType()),
+    ])),
+    T.StructField("budget", T.LongType()),
+    T.StructField("revenue", T.LongType()),
+    T.StructField("companies", T.ArrayType(T.LongType())),
+    T.StructField("batch_id", T.LongType()),
+])
+
+# A company's totals, as each micro-batch that changed them left them.
+COMPANY_TOTALS = T.StructType([
+    T.StructField("company_id", T.LongType()),
+    T.StructField("movies", T.LongType()),
+    T.StructField("bud", T.LongType()),
+    T.StructField("rev", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas as S
 
+# What one micro-batch takes in at most, unless the caller says otherwise.
+BATCH_RECORDS = 5_000_000
+BATCH_BYTES = 8 << 30
+
 
 def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
     """Options of Spark's Kafka source for one topic; offsets are tracked in the query checkpoint."""
@@ -28,7 +32,7 @@ def read_kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int = BATCH_RECORDS,
     min_partitions: int | None = None,
 ) -> DataFrame:
     """A topic as a stream of bus records.
@@ -37,8 +41,7 @@ def read_kafka_stream(
     without a shuffle, so parsing uses more cores than the topic has partitions.
     """
     reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
@@ -49,6 +52,8 @@ def read_bus_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(S.BUS_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(stream_glob(path))
 
 

@@ -1,4 +1,4 @@
-"""Streaming counts: per-batch word counts, windowed counts and sketches, and file replay.
+"""Streaming counts: per-batch word counts, windowed counts and sketches.
 
 Windowed aggregations run in update mode with a watermark: each micro-batch
 emits the windows it changed, and ``foreachBatch`` appends them, tagged with
@@ -82,13 +82,3 @@ def windowed_distinct(stream: DataFrame, time_col: str, value: str, length: str,
     watermarked = stream.withWatermark(time_col, late) if late else stream
     est = watermarked.groupBy(F.window(time_col, length).alias("w")).agg(distinct_estimate(value, text).alias(out))
     return est.select(F.col("w.start").alias("window_start"), out)
-
-
-def replay_batches(files_stream: DataFrame, sink: Catalog, table: str, checkpoint: str, trigger: dict | None = None):
-    """Record which micro-batch delivered each export line of a paced file stream."""
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.overwrite_partitions(table, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "batch_id")
-
-    writer = files_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -16,6 +16,10 @@ append, so a replayed micro-batch writes nothing new: Structured Streaming's
 at-least-once ``foreachBatch`` becomes effectively exactly-once for the
 catalog. Links are derived from every accepted record of the batch, not only
 from new movies, so a retry after a partial failure fills any gap.
+
+The catalog's tables lie in hash buckets of their keys, and a batch looks its keys
+up in the buckets they belong to. The sources limit what one batch takes in, so a
+backlog of any size is loaded in several batches.
 """
 
 from __future__ import annotations
@@ -48,17 +52,31 @@ def _observed_write(df: DataFrame, name: str, write) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def touched_buckets(catalog: Catalog, accepted: DataFrame) -> dict[str, list[int]]:
+    """Per catalog table, the buckets that a batch's keys belong to; one pass over the batch."""
+    movie = F.array("movie_id")
+    keys = {"movie": movie, "movie_genre": movie, "movie_company": movie, "genre": F.col("genres")["id"], "company": F.col("companies")["id"]}
+    place = lambda table: lambda key: F.struct(F.lit(table).alias("table"), catalog.bucket(table, key).alias("bucket"))
+    places = [F.transform(ids, place(table)) for table, ids in keys.items()]
+    touched: dict[str, list[int]] = {table: [] for table in keys}
+    for table, bucket in accepted.select(F.inline(F.concat(*places))).distinct().collect():
+        touched[table].append(bucket)
+    return touched
+
+
 def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions = LoadOptions()) -> dict[str, int]:
     """Append the accepted records' new dimension rows, movies and links; return rows written per table."""
     session = accepted.sparkSession
+    touched = touched_buckets(catalog, accepted)
+    stored = lambda table: catalog.table(table, session, touched[table])
     written: dict[str, int] = {}
     for table, list_col in (("genre", "genres"), ("company", "companies")):
         entities = N.explode_entities(accepted, list_col).select("id", "name")
-        new_rows = loads.new_entities(entities, catalog.table(table, session), options.dedupe)
+        new_rows = loads.new_entities(entities, stored(table), options.dedupe)
         written[table] = _observed_write(new_rows, table, lambda d, t=table: catalog.append(t, d))
 
     movies = accepted.select(*S.MOVIE_COLUMNS)
-    new_movies = loads.new_movies(movies, catalog.table("movie", session), options.dedupe)
+    new_movies = loads.new_movies(movies, stored("movie"), options.dedupe)
     written["movie"] = _observed_write(new_movies, "movie", lambda d: catalog.append("movie", d))
 
     for table, batch_links, keys, list_col in (
@@ -71,7 +89,7 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
             else:
                 written[table] = _observed_write(batch_links, table, lambda d, t=table: catalog.replace(t, d))
         else:
-            new_links = loads.new_links(batch_links, catalog.table(table, session), keys)
+            new_links = loads.new_links(batch_links, stored(table), keys)
             written[table] = _observed_write(new_links, table, lambda d, t=table: catalog.append(t, d))
     return written
 
