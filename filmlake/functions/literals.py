@@ -15,10 +15,11 @@ sequences and plain runs, and each escape is turned into its code point with
 
 Accepted grammar: ``[`` then zero or more dicts separated by commas, an
 optional trailing comma, then ``]``, with any whitespace between tokens. A
-dict has exactly the two keys ``'id'`` and ``'name'`` (either quote, either
-order, optional trailing comma); the id is a decimal integer within BIGINT and
-the name is a single- or double-quoted string or ``None``. Anything else is
-not a valid list and its record is quarantined.
+dict has the keys ``'id'`` and ``'name'`` (either quote, any order, optional
+trailing comma); the id is a decimal integer within BIGINT and the name is a
+single- or double-quoted string or ``None``. Further keys may hold any literal,
+nested up to ``DEPTH`` levels; they are cut out before the list is read. Anything
+else is not a valid list and its record is quarantined.
 """
 
 from __future__ import annotations
@@ -59,6 +60,51 @@ ID_IN_DICT_RE = (
 LIST_RE = (
     r"\A\[" + _WS + "(?:" + DICT_RE + _WS + "(?:," + _WS + DICT_RE + _WS + ")*+(?:," + _WS + ")?)?" + r"\]\z"
 )
+# How deep lists and dicts may be nested in the value of a further key.
+DEPTH = 4
+STRING = "(?:" + _SQ + "|" + _DQ + ")"
+
+
+def _literal_re(depth: int) -> str:
+    """A literal: text, number, True, False, None, or a list or dict of literals."""
+    atom = STRING + r"|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|True|False|None"
+    if not depth:
+        return "(?:" + atom + ")"
+    inner = _literal_re(depth - 1) + _WS
+    items = lambda item, end: _WS + "(?:" + item + "(?:," + _WS + "|(?=" + end + ")))*+" + end
+    pair = "(?:" + STRING + r"|-?[0-9]+)" + _WS + ":" + _WS + inner
+    return "(?:" + atom + r"|\[" + items(inner, r"\]") + r"|\{" + items(pair, r"\}") + ")"
+
+
+def only_pairs(text: Column, kept: str) -> Column:
+    """Cut from dict literals every pair that the pattern ``kept`` does not match; other text stays as it is.
+
+    Pairs, brackets and commas are consumed one after the other, so nothing inside a
+    string is ever taken for a pair.
+    """
+    end = _WS + r"(?:," + _WS + r"|(?=\}))"
+    return F.regexp_replace(text, r"((?:" + kept + r")|[\[\]{},\s])|(?<=[{,]\s{0,99})" + STRING + _WS + ":" + _WS + _literal_re(DEPTH) + end, "$1")
+
+
+ENTITY_PAIR = _ID_PAIR + _ID_VALUE + r"(?![\w.])|" + _NAME_PAIR + _NAME_VALUE
+
+
+def text_values(text: Column, key: str) -> Column:
+    """The quoted text under ``key`` of each dict in a list literal, in order; null unless every dict has one."""
+    pair = "(?:'" + key + "'|\"" + key + "\")" + _WS + ":" + _WS + STRING
+    one = r"\{" + _WS + pair + _WS + r"(?:," + _WS + r")?\}" + _WS
+    plain = only_pairs(text, pair)
+    shaped = plain.rlike(r"\A\[" + _WS + "(?:" + one + "(?:," + _WS + r"|(?=\])))*+\]\z")
+    values = F.regexp_extract_all(plain, F.lit(r"[{,\s]['\"]" + key + r"['\"]" + _WS + ":" + _WS + "(" + STRING + ")"), 1)
+    return F.when(shaped, F.transform(values, py_string_value))
+
+
+def text_value(text: Column, key: str) -> Column:
+    """The quoted text under ``key`` of a dict literal, else null."""
+    values = text_values(F.concat(F.lit("["), text, F.lit("]")), key)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 # Two escapes that are one character beyond U+FFFF in UTF-16.
 _SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 # Pieces of a string body: a surrogate pair, one escape sequence, or a run of plain characters.

@@ -72,6 +72,23 @@ def profit_series(profit: DataFrame) -> DataFrame:
     return profit.select(F.col("budget").alias("x"), F.col("profit").alias("y"), F.col("title").alias("label"))
 
 
+def thin_points(points: DataFrame, cells: int = 200) -> DataFrame:
+    """Scatter points ``x``, ``y`` and ``label`` thinned to about ``cells`` by ``cells``, each with the ``movies`` it stands for.
+
+    The ranges of both axes are cut into equal cells and one point of each cell
+    stays. Points with the smallest or largest value of an axis form cells of their
+    own, so the extremes are always among those that stay.
+    """
+    edges = points.agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("x", "y")])
+    whole = lambda c: F.col(c).cast("decimal(38,0)")
+    cell = lambda c: F.least(F.floor(F.try_divide((whole(c) - whole(f"min_{c}")) * cells, whole(f"max_{c}") - whole(f"min_{c}"))), F.lit(cells - 1))
+    at = [cell("x"), cell("y"), *[F.col(c) == F.col(f"{end}_{c}") for end in ("min", "max") for c in ("x", "y")]]
+    # The edges are a single row.
+    placed = points.crossJoin(F.broadcast(edges)).select("x", "y", "label", F.struct(*at).alias("_cell"))
+    kept = placed.groupBy("_cell").agg(F.min(F.struct("x", "y", "label")).alias("_point"), F.count(F.lit(1)).alias("movies"))
+    return kept.select("_point.*", "movies")
+
+
 def company_series(counts: DataFrame) -> DataFrame:
     """Scatter data: the movie count on both axes, labelled by company name."""
     return counts.select(F.col("movienum").alias("x"), F.col("movienum").alias("y"), F.col("name").alias("label"))

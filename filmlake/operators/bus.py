@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake import schemas as S
+from filmlake.functions import literals as L
+from filmlake.functions import records as R
 from filmlake.operators import validate as V
 from filmlake.operators.scans import previous_max, previous_row, previous_value, running_max
 from filmlake.sources.feed import bus_lines, dedupe_redeliveries
@@ -145,3 +147,21 @@ def movie_history(records: DataFrame) -> DataFrame:
         F.col("_order.timestamp").alias("valid_from"),
         F.lead("_order.timestamp").over(in_order).alias("valid_to"),
     )
+
+
+def movie_details(lines: DataFrame) -> DataFrame:
+    """Per movie id on the feed: language, runtime, countries and collection, each from the latest record that has it.
+
+    Any line with 24 fields and a valid id counts, whatever else is wrong with it.
+    """
+    fields = lines.select(F.struct("timestamp", "partition", "offset", "topic").alias("at"), R.split_fields("line").alias("_f"))
+    text = lambda position: R.field(F.col("_f"), position)
+    details = {
+        "language": F.when(text(S.POS_LANGUAGE) != "", text(S.POS_LANGUAGE)),
+        "runtime": R.digits_int(text(S.POS_RUNTIME)),
+        "countries": L.text_values(text(S.POS_COUNTRIES), "iso_3166_1"),
+        "collection": L.text_value(text(S.POS_COLLECTION), "name"),
+    }
+    values = fields.where(F.size("_f") == S.NUM_FIELDS).select("at", R.digits_long(text(S.POS_ID)).alias("movie_id"), *[v.alias(n) for n, v in details.items()])
+    latest = [F.max(F.when(F.col(n).isNotNull(), F.struct("at", n)))[n].alias(n) for n in details]
+    return values.where("movie_id is not null").groupBy("movie_id").agg(*latest)

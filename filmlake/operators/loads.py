@@ -64,3 +64,17 @@ def upsert_latest(stored: DataFrame, updates: DataFrame, key: str, order: Sequen
     latest = latest.select(key, *[F.col("_m").getField(c).alias(c) for c in columns if c != key])
     kept = unseen(stored, latest, [key])
     return kept.select(*columns).unionByName(latest.select(*columns))
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys whose row is ``added``, ``removed`` or ``changed`` between two tables of the same columns with one row a key.
+
+    ``fields`` names the columns that differ, in their order; it is empty unless the row is changed.
+    """
+    columns = [c for c in before.columns if c != key]
+    old, new = (df.select(key, F.struct(*columns).alias(name)) for df, name in ((before, "_old"), (after, "_new")))
+    both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in columns]))
+    change = F.when(F.col("_old").isNull(), F.lit("added")).when(F.col("_new").isNull(), F.lit("removed")).otherwise(F.lit("changed"))
+    fields = F.when(both, differing).otherwise(F.array().cast("array<string>"))
+    return old.join(new, key, "full").select(key, change.alias("change"), fields.alias("fields")).where((F.col("change") != "changed") | (F.size("fields") > 0))

@@ -15,6 +15,8 @@ those values, so nothing is parsed twice per row.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +66,16 @@ def project_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     )
 
 
-def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
+# Checks of values that a movie may do without.
+OPTIONAL_CHECKS = ("popularity", "release_date", "voting_score", "voting_count")
+
+
+def classify(lines: DataFrame, line_col: str = "line", optional: Collection[str] = ()) -> DataFrame:
     """Add ``reason`` (null when accepted), the nine typed movie columns, ``genres`` and ``companies``.
 
+    Checks named in ``optional``, of those in ``OPTIONAL_CHECKS``, reject no record:
+    a value that fails one becomes null.
+
     Every input row is kept; rows of any shape get a reason. Typed columns are
     only meaningful for accepted rows.
 
@@ -98,24 +107,23 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         f(S.POS_GENRES).alias("_genres_text"),
         f(S.POS_COMPANIES).alias("_companies_text"),
     ).drop("_f")
-    scalar_reason = (
-        F.when(F.col("_bad_arity"), F.lit("arity"))
-        .when(F.col("_budget").isNull(), F.lit("budget"))
-        .when(F.col("_revenue").isNull(), F.lit("revenue"))
-        .when(F.col("_id").isNull(), F.lit("movie_id"))
-        .when(F.col("_popularity").isNull(), F.lit("popularity"))
-        .when(F.col("_date").isNull(), F.lit("release_date"))
-        .when(F.col("_score").isNull(), F.lit("voting_score"))
-        .when(F.col("_count").isNull(), F.lit("voting_count"))
-    )
+    scalar_reason = F.when(F.col("_bad_arity"), F.lit("arity"))
+    checks = ("budget", "_budget"), ("revenue", "_revenue"), ("movie_id", "_id"), ("popularity", "_popularity"), (
+        "release_date", "_date"), ("voting_score", "_score"), ("voting_count", "_count")
+    for check, value in checks:
+        if check not in optional:
+            scalar_reason = scalar_reason.when(F.col(value).isNull(), F.lit(check))
     # Lists are checked only for rows that passed every earlier check, companies only after valid genres;
     # they are parsed (names and escapes decoded) only for accepted rows, and only when selected.
     scalars = checked.withColumn("_scalar_reason", scalar_reason)
-    genres = scalars.withColumn(
-        "_genres_ok", F.col("_scalar_reason").isNull() & L.is_entity_list(F.col("_genres_text"))
+    # Few lists hold further keys, so these are cut out only where the plain list is not valid.
+    genres = scalars.withColumn("_genres_plain", F.col("_scalar_reason").isNull() & L.is_entity_list(F.col("_genres_text")))
+    genres = genres.withColumn(
+        "_genres_ok", F.col("_genres_plain") | (F.col("_scalar_reason").isNull() & L.is_entity_list(L.only_pairs(F.col("_genres_text"), L.ENTITY_PAIR)))
     )
-    lists_checked = genres.withColumn(
-        "_companies_ok", F.col("_genres_ok") & L.is_entity_list(F.col("_companies_text"))
+    lists_checked = genres.withColumn("_companies_plain", F.col("_genres_ok") & L.is_entity_list(F.col("_companies_text")))
+    lists_checked = lists_checked.withColumn(
+        "_companies_ok", F.col("_companies_plain") | (F.col("_genres_ok") & L.is_entity_list(L.only_pairs(F.col("_companies_text"), L.ENTITY_PAIR)))
     )
     reason = (
         F.when(F.col("_scalar_reason").isNotNull(), F.col("_scalar_reason"))
@@ -124,6 +132,11 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     with_reason = lists_checked.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
     ok = F.col("reason").isNull()
+
+    def entities(name: str) -> Column:
+        text = F.col(f"_{name}_text")
+        return F.when(ok, L.parse_entity_list(F.when(F.col(f"_{name}_plain"), text).otherwise(L.only_pairs(text, L.ENTITY_PAIR)))).alias(name)
+
     return with_reason.select(
         *lines.columns,
         "reason",
@@ -136,8 +149,8 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.col("_title").alias("title"),
         F.col("_score").alias("voting_score"),
         F.col("_count").alias("voting_count"),
-        F.when(ok, L.parse_entity_list(F.col("_genres_text"))).alias("genres"),
-        F.when(ok, L.parse_entity_list(F.col("_companies_text"))).alias("companies"),
+        entities("genres"),
+        entities("companies"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas as S
 from filmlake.operators import analytics as A
-from filmlake.operators import loads, quality
+from filmlake.operators import bus, loads, quality
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
 from filmlake.plans.common import BASE_TABLES, read_table, seeded_catalog
@@ -256,6 +256,32 @@ def dump_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.shared_between_files(V.accepted(V.classify(V.drop_header(both, header, "value"), "value")))
 
 
+def export_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that the second export run adds, lacks or gives other values than the first."""
+    lines, header = _dump(spark, data_dir)
+
+    def movies(run: DataFrame) -> DataFrame:
+        typed = V.typed_movies(V.classify(V.drop_header(run, header, "value"), "value"))
+        return loads.smallest_per_key(typed, ["movie_id"], loads.MOVIE_ORDER).select(*S.MOVIE_COLUMNS)
+
+    return loads.table_changes(movies(lines), movies(read_table(spark, data_dir, "catalog_rerun")), "movie_id")
+
+
+def movie_details_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language, runtime, countries and collection of every stored movie, from all lines the feed has had for it.
+
+    The stored movie table is written anew with these columns added, as ``movie_with_details``.
+    """
+    stored = read_table(spark, data_dir, "movie_base")
+    ids = stored.select("movie_id").distinct()
+    details = bus.movie_details(bus_lines(read_table(spark, data_dir, "feed_messages"))).join(ids, "movie_id", "right")
+    catalog = Catalog(spark, work_dir(spark, "movie_details"))
+    catalog.append("movie_details", details)
+    found = catalog.table("movie_details")
+    catalog.append("movie_with_details", stored.join(found, "movie_id", "left").select(*stored.columns, *found.columns[1:]))
+    return found
+
+
 def movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored movie as one JSON document with its genres and companies inside, written and read back."""
     table = lambda name: read_table(spark, data_dir, name)

@@ -48,6 +48,11 @@ def profit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.profit_series(movie_profit(spark, data_dir))
 
 
+def profit_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit scatter thinned to a bounded number of points that keeps its shape and extremes."""
+    return A.thin_points(profit_series(spark, data_dir))
+
+
 COMPANY_MOVIE_COUNTS_SQL = """
 SELECT c.id AS company_id, c.name, CAST(count(*) AS BIGINT) AS movienum
 FROM company_base c JOIN movie_company_base mc ON c.id = mc.company_id

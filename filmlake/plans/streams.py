@@ -28,7 +28,7 @@ from filmlake.sources.catalog import Catalog
 from filmlake.sources.feed import bus_lines, read_bus_stream, stream_glob
 from filmlake.streaming import counts as C
 from filmlake.streaming.finance import current_totals, start_company_finance
-from filmlake.streaming.ingest import LoadOptions, ingest_dump_lines, ingest_records, start_feed_ingest
+from filmlake.streaming.ingest import LoadOptions, ingest_dump_lines, ingest_records, recover_quarantine, start_feed_ingest
 from filmlake.streaming.replay import number_steps, replay
 
 DRAIN = {"availableNow": True}
@@ -87,6 +87,11 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table("audit").select("batch_id", "table_name", "rows")
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the quarantined records that pass once their optional values may be missing; returns the movies added."""
+    return recover_quarantine(run_feed_ingest(spark, data_dir))
+
+
 def _text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(S.WORD_LINE).parquet(stream_glob(table_path(data_dir, "word_lines")))
 

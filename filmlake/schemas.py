@@ -10,13 +10,17 @@ from pyspark.sql import types as T
 
 # Positions of the used fields in a 24-field movie line (zero-based).
 NUM_FIELDS = 24
+POS_COLLECTION = 1
 POS_BUDGET = 2
 POS_GENRES = 3
 POS_ID = 5
+POS_LANGUAGE = 7
 POS_POPULARITY = 10
 POS_COMPANIES = 12
+POS_COUNTRIES = 13
 POS_RELEASE_DATE = 14
 POS_REVENUE = 15
+POS_RUNTIME = 16
 POS_TITLE = 20
 POS_VOTE_AVERAGE = 22
 POS_VOTE_COUNT = 23

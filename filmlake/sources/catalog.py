@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,13 @@ FEWEST_BUCKETS = 4
 BUCKET_ROWS = 30_000_000
 
 
+def write_counted(rows: DataFrame, path: str, options: Callable[[DataFrameWriter], DataFrameWriter]) -> int:
+    """Write rows and return their number. They are counted behind the last shuffle, since Spark drops counts of stages without rows."""
+    count = Observation()
+    options(rows.observe(count, F.count(F.lit(1)).alias("rows")).write).parquet(path)
+    return int(count.get["rows"])
+
+
 class Layout(NamedTuple):
     buckets: int = FEWEST_BUCKETS
     first: int = 0
@@ -195,7 +202,7 @@ class Catalog:
             rows = rows.where(F.col("bucket").isin(sorted(buckets)))
         return rows.select(*(columns or self.schemas[name].names))
 
-    def _write_buckets(self, name: str, df: DataFrame, layout: Layout, mode: str, sized: bool = False) -> None:
+    def _write_buckets(self, name: str, df: DataFrame, layout: Layout, mode: str, sized: bool = False) -> int:
         """Write rows as the latest generation of a layout.
 
         With as many buckets as the rows need (``sized``), each becomes one file, and
@@ -204,8 +211,9 @@ class Catalog:
         bucket = F.pmod(F.xxhash64(F.col(BUCKET_KEYS[name])), F.lit(layout.buckets)).cast("int")
         rows = self.conform(name, df).withColumns({"bucket": bucket, "generation": F.lit(layout.latest)})
         rows = rows.repartition(layout.buckets, "bucket") if sized else rows.hint("rebalance", "bucket")
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if sized else "static")
-        writer.partitionBy("bucket", "generation").parquet(self.path(name))
+        overwrite = "dynamic" if sized else "static"
+        options = lambda writer: writer.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy("bucket", "generation")
+        return write_counted(rows, self.path(name), options)
 
     def move_in(self, *names: str) -> None:
         """Copy the rows that tables have stored elsewhere into the catalog's buckets; they do not count as added."""
@@ -240,37 +248,31 @@ class Catalog:
             return df
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows. Loads hand over the output of a shuffle, which adaptive execution has already
+    def append(self, name: str, df: DataFrame) -> int:
+        """Append rows and return their number. Loads hand over the output of a shuffle, which adaptive execution has already
         coalesced; only rows of bucketed tables are shuffled once more, for one new file a bucket."""
         if name not in BUCKET_KEYS:
-            self.conform(name, df).write.mode("append").parquet(self.path(name))
-            return
+            return write_counted(self.conform(name, df), self.path(name), lambda writer: writer.mode("append"))
         if not self.exists(name):
             self._create([name])
-        self._write_buckets(name, df, self._layouts()[name], "append")
+        return self._write_buckets(name, df, self._layouts()[name], "append")
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> int:
         """Replace only the partitions present in ``df`` (a retried batch rewrites its own partition)."""
-        (
-            self.conform(name, df)
-            .hint("rebalance", partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(self.path(name))
-        )
-
-    def replace(self, name: str, df: DataFrame) -> None:
+        options = lambda writer: writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        return write_counted(self.conform(name, df).hint("rebalance", partition_by), self.path(name), options)
+
+    def replace(self, name: str, df: DataFrame) -> int:
         """Replace the whole table. ``df`` may read its earlier rows where they are stored, but not the own folder."""
         if name in BUCKET_KEYS:
             if not self.exists(name):
                 self._create([name])
-            self._write_buckets(name, df, self._layouts()[name], "overwrite")
+            rows = self._write_buckets(name, df, self._layouts()[name], "overwrite")
         else:
-            self.conform(name, df).write.mode("overwrite").parquet(self.path(name))
+            rows = write_counted(self.conform(name, df), self.path(name), lambda writer: writer.mode("overwrite"))
         self.stored.pop(name, None)
         self._present.add(name)
+        return rows
 
     def register(self, database: str = "default", names=None) -> None:
         """Name the tables in ``database``: bucketed ones as views of their current rows, others as external tables."""

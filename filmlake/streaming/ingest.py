@@ -24,16 +24,18 @@ backlog of any size is loaded in several batches.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake import schemas as S
 from filmlake.operators import loads
 from filmlake.operators import nested as N
 from filmlake.operators import validate as V
+from filmlake.session import ensure_checkpoint_dir
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.feed import bus_lines
 
@@ -46,12 +48,6 @@ class LoadOptions:
     dedupe: str = "key"  # or "none": every accepted row lands, repeats included
 
 
-def _observed_write(df: DataFrame, name: str, write) -> int:
-    obs = Observation(f"rows_{name}")
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get.get("rows", 0))
-
-
 def touched_buckets(catalog: Catalog, accepted: DataFrame) -> dict[str, list[int]]:
     """Per catalog table, the buckets that a batch's keys belong to; one pass over the batch."""
     movie = F.array("movie_id")
@@ -71,13 +67,18 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
     stored = lambda table: catalog.table(table, session, touched[table])
     written: dict[str, int] = {}
     for table, list_col in (("genre", "genres"), ("company", "companies")):
+        if not touched[table]:
+            written[table] = 0
+            continue
         entities = N.explode_entities(accepted, list_col).select("id", "name")
         new_rows = loads.new_entities(entities, stored(table), options.dedupe)
-        written[table] = _observed_write(new_rows, table, lambda d, t=table: catalog.append(t, d))
+        written[table] = catalog.append(table, new_rows)
 
+    if not touched["movie"]:
+        return written | {"movie": 0, "movie_genre": 0, "movie_company": 0}
     movies = accepted.select(*S.MOVIE_COLUMNS)
     new_movies = loads.new_movies(movies, stored("movie"), options.dedupe)
-    written["movie"] = _observed_write(new_movies, "movie", lambda d: catalog.append("movie", d))
+    written["movie"] = catalog.append("movie", new_movies)
 
     for table, batch_links, keys, list_col in (
         ("movie_genre", N.genre_links(accepted), ["movie_id", "genre_id"], "genres"),
@@ -87,10 +88,10 @@ def load_accepted(catalog: Catalog, accepted: DataFrame, options: LoadOptions =
             if batch_links.isEmpty():
                 written[table] = 0
             else:
-                written[table] = _observed_write(batch_links, table, lambda d, t=table: catalog.replace(t, d))
+                written[table] = catalog.replace(table, batch_links)
         else:
             new_links = loads.new_links(batch_links, stored(table), keys)
-            written[table] = _observed_write(new_links, table, lambda d, t=table: catalog.append(t, d))
+            written[table] = catalog.append(table, new_links)
     return written
 
 
@@ -112,7 +113,7 @@ def ingest_records(catalog: Catalog, records: DataFrame, batch_id: int, options:
         rejects = V.rejected(classified).select(
             "topic", "partition", "offset", "timestamp", "line", "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
         ).dropDuplicates(["topic", "partition", "offset"])
-        written = {"rejects": _observed_write(rejects, "rejects", lambda d: catalog.overwrite_partitions("rejects", d, "batch_id"))}
+        written = {"rejects": catalog.overwrite_partitions("rejects", rejects, "batch_id")}
         written.update(load_accepted(catalog, V.accepted(classified), options))
         write_audit(catalog, batch_id, written)
         return written
@@ -120,6 +121,30 @@ def ingest_records(catalog: Catalog, records: DataFrame, batch_id: int, options:
         classified.unpersist()
 
 
+def recover_quarantine(catalog: Catalog, optional: Collection[str] = V.OPTIONAL_CHECKS) -> DataFrame:
+    """Check quarantined records again without the ``optional`` checks and load those that pass; returns the new movies.
+
+    A movie that is not stored yet gets the row of its latest passing record.
+    Records that pass leave the quarantine, also if their movie is stored; the
+    others stay with the first check that still fails. The quarantine is rewritten
+    last, so a run that stops earlier can simply be repeated.
+    """
+    ensure_checkpoint_dir(catalog.spark)
+    checked = V.classify(catalog.table("rejects").drop("reason"), "line", optional).checkpoint()
+    passing = V.accepted(checked)
+    values = F.struct("timestamp", "partition", "offset", "topic", *[c for c in S.MOVIE_COLUMNS if c != "movie_id"])
+    latest = passing.groupBy("movie_id").agg(F.max(values).alias("_latest")).select("movie_id", "_latest.*").select(*S.MOVIE_COLUMNS)
+    movies = loads.unseen(latest, catalog.table("movie"), ["movie_id"]).checkpoint()
+    catalog.append("movie", movies)
+    load_accepted(catalog, passing)
+    left = V.rejected(checked).select(*S.REJECT.names)
+    catalog.overwrite_partitions("rejects", left, "batch_id")
+    emptied = checked.select("batch_id").distinct().join(left.select("batch_id").distinct(), "batch_id", "left_anti")
+    for (batch_id,) in emptied.collect():
+        left.drop("batch_id").limit(0).write.mode("overwrite").parquet(f"{catalog.path('rejects')}/batch_id={batch_id}")
+    return movies
+
+
 def start_feed_ingest(
     catalog: Catalog,
     records_stream: DataFrame,
@@ -151,7 +176,7 @@ def ingest_dump_lines(catalog: Catalog, lines: DataFrame, header: str | None, op
         catalog.ensure("dump_rejects")
         # Loading the same files again quarantines nothing twice.
         rejects = loads.unseen(rejects, catalog.table("dump_rejects"), ["file_name", "line_no"])
-        written = {"rejects": _observed_write(rejects, "dump_rejects", lambda d: catalog.append("dump_rejects", d))}
+        written = {"rejects": catalog.append("dump_rejects", rejects)}
         written.update(load_accepted(catalog, V.accepted(classified), options))
         return written
     finally:

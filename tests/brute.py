@@ -32,7 +32,7 @@ def _date(s):
 
 
 def parse_list(s):
-    """The parsed list, or None when it is not a list of {id, name} dicts."""
+    """The parsed list, or None when it is not a list of dicts with an id and a name."""
     try:
         value = ast.literal_eval(s)
     except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
@@ -41,7 +41,7 @@ def parse_list(s):
         return None
     out = []
     for d in value:
-        if not isinstance(d, dict) or set(d) != {"id", "name"}:
+        if not isinstance(d, dict) or not {"id", "name"} <= set(d):
             return None
         i, n = d["id"], d["name"]
         if type(i) is not int or not (-(2**63) <= i < 2**63):
