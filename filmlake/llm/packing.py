@@ -1,10 +1,15 @@
 """Training sequences packed from related documents.
 
-Documents are tokenized and dealt over shards of a few thousand. Each shard
+Documents are tokenized and sorted by a signature of their rarer tokens: two
+documents get the same one the more likely, the more of those they share. What lies
+together in that order is cut into shards of about half a million tokens. Each shard
 builds a BM25 inverted index over its documents. A sequence starts from a seed
-document; its best-ranked unused neighbours follow until the window is full.
-The last one is cut where the window ends, and its rest seeds the next window,
-so only the last sequence of a shard needs padding.
+document; its best-ranked unused neighbours follow until the window is full. The
+last one is cut where the window ends, and its rest seeds the next window, so only
+the last sequence of a shard needs padding.
+
+A task takes up one shard at a time, so its memory does not depend on how many
+documents are alike; a longer document is a shard by itself.
 """
 
 from __future__ import annotations
@@ -14,20 +19,20 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from filmlake.llm.text import chunks, text_bytes
+from filmlake.llm.text import chunks, mix, text_bytes
+from filmlake.session import work_dir
 
 WINDOW_TOKENS = 4096
-SHARD_DOCUMENTS = 2048
-QUERY_TERMS = 12
+SHARD_TOKENS = 1 << 19
+TASK_TOKENS = 1 << 24
 BATCH_BYTES = 4 << 20
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -47,7 +52,8 @@ class WordTokenizer:
     Each distinct word is encoded once. Words of Latin letters need none of the
     tokenizer's normalisation and go to its vocabulary model directly; all
     others pass through the whole tokenizer. Texts that might hold a special
-    token, whose capitals matter, are encoded whole.
+    token, whose capitals matter, are encoded whole, as are those with the one
+    letter that becomes two characters in lower case.
     """
 
     BYTES = _byte_characters()
@@ -78,7 +84,7 @@ class WordTokenizer:
 
     def encode_column(self, column: pa.Array) -> list[np.ndarray]:
         column = column.fill_null("")
-        whole = pc.match_substring(column, "<|").to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(column, r"<\||\x{130}").to_numpy(zero_copy_only=False)
         out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(column)
         for row in np.flatnonzero(whole):
             out[row] = np.frombuffer(self.encode(column[row].as_py()), "<u4")
@@ -112,22 +118,39 @@ def narrow_ids(definition: str) -> str:
     return "<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4"
 
 
+@functools.lru_cache(maxsize=1)
+def _draws(vocabulary: int) -> np.ndarray:
+    """Two fixed random times for each token, the earlier the rarer it is; ids of a merged vocabulary rise with rarity."""
+    ids = np.arange(1, vocabulary + 1, dtype=np.uint64)
+    chance = np.stack([mix(ids), mix(ids * np.uint64(3))]).astype(np.float64) / 2.0**64
+    return -np.log(chance + 1e-300) / (ids / vocabulary) ** 2
+
+
+def signatures(documents: list[np.ndarray], vocabulary: int) -> np.ndarray:
+    """Two numbers a document, each the earliest time of its tokens; equal ones mean a shared token, rather a rare one."""
+    starts = np.cumsum([0, *map(len, documents)])[:-1]
+    return np.minimum.reduceat(_draws(vocabulary)[:, np.concatenate(documents)], starts, axis=1)
+
+
 def tokenize(documents: DataFrame, definition: str, end_id: int, key: str, text: str) -> DataFrame:
-    """``shard``, ``key`` and ``ids``: the token ids of each text with ``end_id`` behind them, as :func:`narrow_ids`."""
+    """``key``, ``first`` and ``second`` signature, and ``ids``: each text's token ids with ``end_id``, as :func:`narrow_ids`."""
     width = narrow_ids(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
+        vocabulary = max(tokenizer.tokenizer.get_vocab_size(), end_id + 1)
         for batch in batches:
-            _, offsets = text_bytes(batch.column(2))
+            _, offsets = text_bytes(batch.column(1))
             for begin, end in chunks(offsets, BATCH_BYTES):
                 part = batch.slice(begin, end - begin)
-                ids = [np.append(x, np.uint32(end_id)).astype(width).tobytes() for x in tokenizer.encode_column(part.column(2))]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.binary())], ["shard", "key", "ids"])
+                ids = [np.append(x, np.uint32(end_id)).astype(width) for x in tokenizer.encode_column(part.column(1))]
+                first, second = signatures(ids, vocabulary)
+                columns = [part.column(0), pa.array(first), pa.array(second), pa.array([x.tobytes() for x in ids], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "first", "second", "ids"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select("shard", F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
-        run, f"shard bigint, key {kind}, ids binary"
+    return documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
+        run, f"key {kind}, first double, second double, ids binary"
     )
 
 
@@ -137,35 +160,33 @@ class NeighbourIndex:
     def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         n = len(documents)
         parts = [np.unique(ids, return_counts=True) for ids in documents]
+        self.terms_of = np.cumsum([0, *(len(p[0]) for p in parts)])
         terms = np.concatenate([p[0] for p in parts])
         tf = np.concatenate([p[1].astype(np.float32) for p in parts])
-        owner = np.repeat(np.arange(n, dtype=np.int32), [len(p[0]) for p in parts])
-        del parts
+        owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(self.terms_of))
         length = np.array([len(ids) for ids in documents], np.float32)
-        order = np.argsort(terms, kind="stable").astype(np.int32)
-        self.terms, self.begins, df = np.unique(terms[order], return_index=True, return_counts=True)
-        self.ends = self.begins + df
-        idf = np.log1p((n - df + 0.5) / (df + 0.5)).astype(np.float32)
+        order = np.argsort(terms, kind="stable")
+        _, self.place, self.df = np.unique(terms, return_inverse=True, return_counts=True)
+        self.begins = np.cumsum(self.df) - self.df
+        idf = np.log1p((n - self.df + 0.5) / (self.df + 0.5)).astype(np.float32)
         norm = k1 * (1 - b + b * length / length.mean())
-        weight = np.repeat(idf, df) * (tf * np.float32(k1 + 1) / (tf + norm[owner]))[order]
-        self.owner, self.weight = owner[order], weight
-        # A document's query: its own heaviest terms.
-        by_document = np.lexsort((-weight, self.owner))
-        place = np.repeat(np.arange(len(self.terms), dtype=np.int32), df)[by_document]
-        first = np.append(0, np.cumsum(np.bincount(owner, minlength=n)))
-        self.query = [place[a : min(a + QUERY_TERMS, z)].copy() for a, z in zip(first[:-1], first[1:], strict=True)]
+        self.owner = owner[order]
+        self.weight = np.repeat(idf, self.df) * (tf * np.float32(k1 + 1) / (tf + norm[owner]))[order]
         self.unused = np.ones(n, bool)
 
     def use(self, document: int) -> None:
         self.unused[document] = False
 
+    def scores(self, document: int) -> np.ndarray:
+        """BM25 of every document for all terms of one."""
+        terms = self.place[self.terms_of[document] : self.terms_of[document + 1]]
+        n = self.df[terms]
+        postings = np.arange(n.sum()) + np.repeat(self.begins[terms] - (np.cumsum(n) - n), n)
+        return np.bincount(self.owner[postings], self.weight[postings], len(self.unused))
+
     def neighbours(self, document: int) -> Iterator[int]:
-        """Unused documents from the best match on; those that share no query term come last, in order."""
-        scores = np.zeros(len(self.unused), np.float32)
-        for term in self.query[document]:
-            span = slice(self.begins[term], self.ends[term])
-            scores[self.owner[span]] += self.weight[span]
-        scores[~self.unused] = -1
+        """Unused documents from the best match on; those that share no term come last, in order."""
+        scores = np.where(self.unused, self.scores(document), -1)
         while (best := int(scores.argmax())) >= 0 and scores[best] >= 0:
             scores[best] = -1
             yield best
@@ -203,35 +224,54 @@ def pack(
     """Per piece: ``key``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
 
     Joining the ``ids`` of a sequence by ``offset`` gives its tokens. Null and
-    empty texts are single end tokens. Rows are dealt to shards by position,
-    not by content, so copies and repeated keys never crowd into one shard.
+    empty texts are single end tokens. Copies and repeated keys are documents like
+    any others and are packed next to each other.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     width = narrow_ids(definition)
-    shards = documents.count() // SHARD_DOCUMENTS + 1
-    dealt = documents.select(F.col(key), F.col(text)).withColumn(
-        "shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))
+    folder = work_dir(documents.sparkSession, "packing-tokens")
+    tokenize(documents, definition, end_id, key, text).write.parquet(folder)
+    tokens = documents.sparkSession.read.parquet(folder)
+    total = tokens.agg(F.sum(F.length("ids"))).first()[0] or 0
+    tasks = total // np.dtype(width).itemsize // TASK_TOKENS + 1
+    order = ["first", "second", F.xxhash64("key", "ids")]
+    ordered = tokens.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select(
+        "key", "ids", F.spark_partition_id().cast("bigint").alias("task")
     )
-    tokens = tokenize(dealt, definition, end_id, key, text)
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A process that tokenized before needs its words no more.
         word_tokenizer.cache_clear()
-        group = group.sort_values(["key", "ids"], kind="stable", na_position="last")
-        keys, texts = group["key"].array, [np.frombuffer(ids, width) for ids in group["ids"]]
-        pieces = list(fill_windows(texts))
-        chosen, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces, strict=True))
-        ids = [texts[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces]
-        return pd.DataFrame(
-            {
-                "key": keys[chosen], "start": start, "length": length, "ids": ids,
-                "ids_crc32": [zlib.crc32(x) for x in ids],
-                "doc_tokens": [len(texts[d]) for d in chosen],
-                "sequence_id": (int(group["shard"].iloc[0]) << 32) + sequence, "offset": offset,
-            }
-        )
-
-    kind = tokens.schema["key"].dataType.simpleString()
-    columns = "start bigint, length bigint, ids binary, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return tokens.groupBy("shard").applyInPandas(run, f"key {kind}, {columns}").withColumnRenamed("key", key)
+        done, keys, held = 0, [], []
+
+        def flush() -> pa.RecordBatch:
+            nonlocal done, keys, held
+            chosen, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*fill_windows(held), strict=True))
+            ids = [held[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(chosen, start, length, strict=True)]
+            columns = [
+                pa.concat_arrays(keys).take(pa.array(chosen)), start, length, pa.array(ids, pa.binary()), np.array([zlib.crc32(x) for x in ids]),
+                np.array([len(held[d]) for d in chosen]), (task << 32) + done + sequence, offset,
+            ]
+            done, keys, held = done + int(sequence[-1]) + 1, [], []
+            return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], names)
+
+        size = 0
+        for batch in batches:
+            task = batch.column(2)[0].as_py() if batch.num_rows else 0
+            first = 0
+            for row, ids in enumerate(batch.column(1)):
+                held.append(np.frombuffer(ids.as_py(), width))
+                size += len(held[-1])
+                if size >= SHARD_TOKENS:
+                    keys.append(batch.column(0).slice(first, row + 1 - first))
+                    yield flush()
+                    first, size = row + 1, 0
+            keys.append(batch.column(0).slice(first))
+        if held:
+            yield flush()
+
+    names = ["key", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    kinds = [tokens.schema["key"].dataType.simpleString(), "bigint", "bigint", "binary", *["bigint"] * 4]
+    packed = ordered.mapInArrow(run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True)))
+    return packed.withColumnRenamed("key", key)

@@ -17,7 +17,7 @@ from tests.llm.corpora import SCHEMA, rows
 from tests.llm.test_dedup import lower
 
 ODD_TEXTS = [" lead", "trail ", "two  spaces", "a▁b c", "<s> </s>", "tab\tnew\nline", "<|endoftext|> The END.", "<|ENDOFTEXT|>",
-             "It's, they're.", "é ,. ...", "漢字 かな", "İstanbul ΣΑΣ"]
+             "It's, they're.", "é ,. ...", "漢字 かな", "İstanbul ΣΑΣ", "İ. x İ, yİ!"]
 
 
 def tokenizer_path(name: str) -> str:
@@ -68,6 +68,37 @@ def test_windows_take_the_nearest_documents():
     assert dict(together) == {0: {0, 2, 4}, 1: {1, 3, 5}}
 
 
+def test_neighbours_equal_a_plain_bm25():
+    rng = np.random.default_rng(1)
+    texts = [rng.zipf(1.3, rng.integers(1, 200)).clip(max=900).astype(np.uint32) for _ in range(60)]
+    counts, mean = [Counter(t.tolist()) for t in texts], np.mean([len(t) for t in texts])
+    df = Counter(term for c in counts for term in c)
+
+    def plain(seed, other):
+        norm = 1.2 * (0.25 + 0.75 * len(texts[other]) / mean)
+        weight = lambda t: np.log1p((60 - df[t] + 0.5) / (df[t] + 0.5)) * counts[other][t] * 2.2 / (counts[other][t] + norm)
+        return sum(weight(t) for t in counts[seed] if t in counts[other])
+
+    index = packing.NeighbourIndex(texts)
+    for seed in (0, 7, 31):
+        assert np.allclose(index.scores(seed), [plain(seed, other) for other in range(60)], rtol=1e-4)
+
+
+def test_documents_of_a_topic_share_shards(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    words = [f"{a}{b}" for a in ("river", "stone", "cloud", "amber", "violet", "marble") for b in range(100, 300)]
+    topics = [rng.choice(words, 12, replace=False) for _ in range(40)]
+    texts = [(i, " ".join(rng.choice(topics[i % 40], 60))) for i in range(800)]
+    path = tokenizer_path("word_bpe_49k.json")
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 20_000)
+    pieces = packing.pack(spark.createDataFrame(texts, "doc_id bigint, text string"), path).collect()
+    together = defaultdict(set)
+    for p in pieces:
+        together[p.sequence_id].add(p.doc_id % 40)
+    # Dealt at random, the 20 or so documents of a sequence would come from some 16 topics.
+    assert np.mean([len(t) for t in together.values()]) < 8
+
+
 def test_shards(spark):
     documents = spark.createDataFrame(rows(8, 400), SCHEMA)
     placed = sharding.assign_shards(documents, [1.0, 1.0, 2.0]).collect()
