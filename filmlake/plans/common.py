@@ -42,11 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def seeded_catalog(spark: SparkSession, data_dir: str, label: str, tables=tuple(BASE_TABLES)) -> Catalog:
-    """A fresh catalog whose tables start with the stored tables of the data folder, read in place."""
+    """A fresh catalog; the given tables start with the stored ones of the data folder, read in place."""
     stored = {name: table_path(data_dir, BASE_TABLES[name]) for name in tables}
-    catalog = Catalog(spark, work_dir(spark, label), stored=stored)
-    catalog.ensure_all()
-    return catalog
+    return Catalog(spark, work_dir(spark, label), stored=stored)
 
 
 def bucketed_catalog(spark: SparkSession, data_dir: str, label: str) -> Catalog:

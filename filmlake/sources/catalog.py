@@ -127,9 +127,7 @@ class Catalog:
 
     def ensure(self, *names: str) -> None:
         """Create tables empty, with their declared schema, where they are absent."""
-        self._create([name for name in names if name not in self.stored and not self.exists(name)])
-
-    def _create(self, absent: list[str]) -> None:
+        absent = [name for name in names if name not in self.stored and not self.exists(name)]
         for name in absent:
             self._write_empty(name, Layout())
             self._present.add(name)
@@ -254,7 +252,7 @@ class Catalog:
         if name not in BUCKET_KEYS:
             return write_counted(self.conform(name, df), self.path(name), lambda writer: writer.mode("append"))
         if not self.exists(name):
-            self._create([name])
+            self._set_layouts({name: Layout()})
         return self._write_buckets(name, df, self._layouts()[name], "append")
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> int:
@@ -266,7 +264,7 @@ class Catalog:
         """Replace the whole table. ``df`` may read its earlier rows where they are stored, but not the own folder."""
         if name in BUCKET_KEYS:
             if not self.exists(name):
-                self._create([name])
+                self._set_layouts({name: Layout()})
             rows = self._write_buckets(name, df, self._layouts()[name], "overwrite")
         else:
             rows = write_counted(self.conform(name, df), self.path(name), lambda writer: writer.mode("overwrite"))
