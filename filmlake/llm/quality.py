@@ -1,7 +1,7 @@
 """Quality rules from how far a text's make-up lies from its language.
 
 Two histograms describe a text: its characters by class, and its common words.
-Each is compared with the histogram of all texts of the same language by
+Each is compared with the histogram of good texts of the same language by
 Jensen-Shannon distance (0 for equal, 1 for disjoint). Short texts have too few
 words for a fair comparison, so below a minimum length only the counts of
 repetition decide.
@@ -128,7 +128,7 @@ def _shares(counts: Column) -> Column:
 
 
 def jensen_shannon(counts: Column, reference: Column) -> Column:
-    """Distance between two histograms of counts; null if either is null or empty."""
+    """Distance between two histograms of counts; 0 if either is null or empty, as nothing tells them apart."""
     term = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
     parts = F.zip_with(
         _shares(counts), _shares(reference), lambda p, q: (term(p, (p + q) / 2) + term(q, (p + q) / 2)) / 2
@@ -145,20 +145,30 @@ def language_references(measured: DataFrame) -> DataFrame:
     )
 
 
-def judge(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def judge(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", good: DataFrame | None = None
+) -> DataFrame:
     """Per document: the counts of :func:`measure`, both distances, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 10 words and texts with more than
     a fifth of their words in repeated runs. Of the others, those of at least
     ``MIN_WORDS`` words are kept if both distances are within their limits.
-    A null text has no words and fails. Documents without a language form a
+    A null or empty text has no words and fails. Documents without a language form a
     language of their own; where no common words are known, characters decide.
+
+    ``good`` lists keys of documents known to be good, which the languages are
+    learned from, so that no other document changes a verdict; a language without
+    any keeps what passes the base rules. By default the languages are learned from
+    all documents that pass the base rules.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     # Read twice, for the references and for the verdicts; one row of numbers a document.
     measured = measure(documents, key, text, lang).checkpoint()
-    references = language_references(measured).withColumnRenamed("_lang", "_reference_lang")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    examples = measured.where(~failed)
+    if good is not None:
+        examples = examples.join(good.select(key), key, "left_semi")
+    references = language_references(examples).withColumnRenamed("_lang", "_reference_lang")
     within = lambda distance, limit: F.coalesce(distance, F.lit(0.0)) <= limit[0] + limit[1] / F.sqrt(F.greatest("n_words", F.lit(1)))
     near = within(F.col("character_distance"), CHARACTER_LIMIT) & within(F.col("word_distance"), WORD_LIMIT)
     return (
@@ -174,8 +184,11 @@ def judge(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: s
     )
 
 
-def keep_good(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def keep_good(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", good: DataFrame | None = None
+) -> DataFrame:
     """The documents, with all their columns, that :func:`judge` keeps."""
     rows, row = with_row_key(documents, key, text)
-    kept = judge(rows, row, text, lang).where("kept").select(row).distinct()
+    examples = None if good is None else rows.select(row, key).join(good.select(key), key, "left_semi")
+    kept = judge(rows, row, text, lang, examples).where("kept").select(row).distinct()
     return rows.join(kept, row, "left_semi").select(documents.columns)

@@ -58,9 +58,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("law", F.lit("key"))
 
 
+def good_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the documents labelled as good."""
+    return read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
-    return quality.judge(read(spark, data_dir, "documents"))
+    return quality.judge(read(spark, data_dir, "documents"), good=good_examples(spark, data_dir))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

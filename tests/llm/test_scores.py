@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from filmlake.llm import licenses, quality, toxicity
 from tests.llm.corpora import SCHEMA, rows, sentence
 
@@ -38,6 +42,34 @@ def test_quality_rejects_texts_unlike_their_language(spark):
     assert quality.keep_good(spark.createDataFrame(documents, SCHEMA)).columns == ["doc_id", "text", "lang", "score", "_row"]
 
 
+def test_quality_verdicts_do_not_depend_on_other_documents(spark):
+    rng = random.Random(8)
+    english = lambda n: " ".join(rng.choice(["the", "of", "and", "to", "house", "river", "walks", "green", "stone"]) + rng.choice(["", "", "s"]) for _ in range(n))
+    documents = [(i, english(120), "en", 1, None) for i in range(30)] + [(50, english(120).upper(), "en", 1, None), (51, None, "en", 1, None)]
+    # Made-up junk: distinct strings of digits and capitals, which pass the rules of repetition.
+    junk = [(100 + i, " ".join(f"X{rng.randrange(10**6)}#" for _ in range(200)), "en", 1, None) for i in range(150)]
+    good = spark.createDataFrame([(i,) for i in range(10)], "doc_id bigint")
+    verdicts = lambda rows: {tuple(r) for r in quality.judge(spark.createDataFrame(rows, SCHEMA), good=good).collect()}
+    alone, among = verdicts(documents), verdicts(documents + junk)
+    assert alone <= among
+    kept = {r[0] for r in among if r[7]}
+    assert kept == set(range(30))
+    assert {r.doc_id for r in quality.keep_good(spark.createDataFrame(documents + junk, SCHEMA), good=good).collect()} == kept
+
+
+def histogram_distance(left: list[float], right: list[float]) -> float:
+    p, q = ([x / sum(side) for x in side] for side in (left, right))
+    entropy = lambda shares: -sum(x * math.log2(x) for x in shares if x)
+    return math.sqrt(max(entropy([(a + b) / 2 for a, b in zip(p, q)]) - (entropy(p) + entropy(q)) / 2, 0))
+
+
+def test_histogram_distances(spark):
+    pairs = [([1.0, 0.0, 3.0], [1.0, 0.0, 3.0]), ([1.0, 0.0], [0.0, 5.0]), ([4.0, 1.0, 0.0], [1.0, 7.0, 2.0])]
+    frame = spark.createDataFrame([*pairs, ([0.0, 0.0], [1.0, 1.0])], "a array<double>, b array<double>")
+    found = [r.d for r in frame.select(quality.jensen_shannon(F.col("a"), F.col("b")).alias("d")).collect()]
+    assert found == pytest.approx([histogram_distance(*p) for p in pairs] + [0.0], abs=1e-9)
+
+
 def test_toxicity_finds_held_out_texts(spark):
     rng = random.Random(6)
     # Made-up words stand for insults.
