@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import analytics as A
-from filmlake.operators import estimates, graph, loads, quality, sketches
+from filmlake.operators import estimates, graph, loads, quality, related, sketches
 from filmlake.plans.common import read_table
 
 BUSY_COMPANY = 4173
@@ -381,3 +381,9 @@ def expected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = loads.smallest_per_key(read_table(spark, data_dir, "movie_base"), ["movie_id"], loads.MOVIE_ORDER)
     links = {"genres": read_table(spark, data_dir, "movie_genre_base"), "companies": read_table(spark, data_dir, "movie_company_base")}
     return estimates.expected_revenue(movies, links)
+
+
+def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most related to each stored movie by genres and companies, for a 'more like this' list."""
+    links = {"genre_id": _t(spark, data_dir, "movie_genre_base"), "company_id": _t(spark, data_dir, "movie_company_base")}
+    return related.related_movies(_t(spark, data_dir, "movie_base"), links)
