@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from filmlake.llm.text import chunks, mix, text_bytes
+from filmlake.llm.text import chunks, mix, release_memory, text_bytes
 from filmlake.session import work_dir
 
 WINDOW_TOKENS = 4096
 SHARD_TOKENS = 1 << 19
 TASK_TOKENS = 1 << 24
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 CACHED_WORDS = 150_000
 
 
@@ -139,6 +139,7 @@ def tokenize(documents: DataFrame, definition: str, end_id: int, key: str, text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
         vocabulary = max(tokenizer.tokenizer.get_vocab_size(), end_id + 1)
+        release_memory()
         for batch in batches:
             _, offsets = text_bytes(batch.column(1))
             for begin, end in chunks(offsets, BATCH_BYTES):
@@ -147,6 +148,8 @@ def tokenize(documents: DataFrame, definition: str, end_id: int, key: str, text:
                 first, second = signatures(ids, vocabulary)
                 columns = [part.column(0), pa.array(first), pa.array(second), pa.array([x.tobytes() for x in ids], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "first", "second", "ids"])
+            batch = part = ids = columns = None
+            release_memory()
 
     kind = documents.schema[key].dataType.simpleString()
     return documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
@@ -243,6 +246,7 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A process that tokenized before needs its words no more.
         word_tokenizer.cache_clear()
+        release_memory()
         done, keys, held = 0, [], []
 
         def flush() -> pa.RecordBatch:

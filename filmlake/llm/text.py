@@ -8,6 +8,7 @@ of vectorised passes and no Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +33,18 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their tasks, so what one stage keeps for reuse adds to
+    what the executor needs in the next.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all input bits."""
     x = np.asarray(x, np.uint64)
