@@ -156,3 +156,16 @@ def test_distinct_words_per_hour(spark, odd):
     assert set(est) == set(words)
     for h, ws in words.items():
         assert abs(est[h] - len(ws)) <= 0.05 * len(ws)
+
+
+def test_long_chains_take_few_jobs(spark):
+    links = [(i, c) for i in range(300) for c in (i, i + 1)] + [(-1, 1000), (None, 1001)]
+    df = spark.createDataFrame(links, "movie_id long, company_id long").repartition(5)
+    spark.sparkContext.setJobGroup("chain", "components of a chain")
+    got = dict(map(tuple, graph.connected_members(df, "movie_id", "company_id").collect()))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    want = {i: 0 for i in range(301)} | {1000: 1000, 1001: 1001}
+    assert got == want and len(jobs) < 20
+    # More links than a task settles at once.
+    assert dict(map(tuple, graph.connected_members(df, "movie_id", "company_id", at_once=50).collect())) == want
