@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.lists import PACKED, gather_lists, pack_lists
-from filmlake.llm.text import chunks, mix, powers, prefix_sums, span_hashes, text_bytes
+from filmlake.llm.text import chunks, mix, powers, prefix_sums, release_memory, span_hashes, text_bytes
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 16
@@ -103,19 +103,58 @@ def _join_runs(rows: np.ndarray) -> np.ndarray:
     return np.column_stack([rows[new, :3], np.add.reduceat(rows[:, 3], new)])
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, their bytes sorted by weight: most are small and neighbours are alike."""
+    planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
+def _compress_texts(texts: DataFrame) -> DataFrame:
+    """``text`` as compressed bytes, for rows that cross a shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            packed = pa.array([compress(text.as_buffer()) for text in batch.column(place)], pa.binary())
+            yield batch.set_column(place, "text", packed)
+
+    kinds = {f.name: f.dataType.simpleString() for f in texts.schema.fields} | {"text": "binary"}
+    return texts.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+
+
+def _decompress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of :func:`_compress_texts` with their texts as before, in slices of a bounded size."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        place, packed = batch.schema.get_field_index("text"), batch.column("text")
+        sizes = [zstandard.frame_content_size(text.as_buffer()) for text in packed]
+        for begin, end in chunks(np.append(0, np.cumsum(sizes, dtype=np.int64)), CHUNK_BYTES):
+            part = pa.array([decompress(text.as_buffer()) for text in packed[begin:end]], pa.large_binary())
+            yield batch.slice(begin, end - begin).set_column(place, "text", part.cast(pa.large_string()))
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of batches with the bytes and offsets of their ``text`` column."""
+    release_memory()
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
         for begin, end in chunks(offsets, CHUNK_BYTES):
             own = offsets[begin : end + 1]
             yield batch.slice(begin, end - begin), data[own[0] : own[-1]], own - own[0]
+    batch = data = None
+    release_memory()
 
 
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
     """First pass. Per document key: ``anchors`` that another key has too, as 32-bit hashes.
 
-    Bucket and 40 bits of the hash tell anchors apart. A chance agreement only
+    Bucket and 32 bits of the hash tell anchors apart. A chance agreement only
     sends one more run on to the second pass, which compares whole windows.
     """
 
@@ -129,23 +168,21 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             for bucket, members in _groups(((anchors >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)):
                 ordered, counts = np.unique(ids[members], return_counts=True)
                 members = members[np.argsort(ids[members], kind="stable")]
-                low = anchors[members].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-                rows.append((bucket, ordered.tobytes(), counts.astype(np.int32).tobytes(), low.tobytes()))
+                rows.append((bucket, ordered.tobytes(), counts.astype(np.int32).tobytes(), anchors[members].astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
     def meet(table: pa.Table) -> pa.Table:
+        release_memory()
         read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
         ids = np.repeat(read("ids", np.int64), read("counts", np.int32))
-        anchors = np.zeros((len(ids), 8), np.uint8)
-        anchors[:, :5] = read("anchors", np.uint8).reshape(-1, 5)
-        anchors = anchors.view("<u8").ravel()
+        anchors = read("anchors", np.uint32)
         order = np.lexsort((ids, anchors))
         ids, anchors = ids[order], anchors[order]
         first = np.append(0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1)
         last = np.append(first[1:], len(anchors)) - 1
         shared = np.repeat(ids[first] != ids[last], last - first + 1)
         ids, anchors = ids[shared], anchors[shared]
-        return pack_lists(ids, anchors.astype(np.uint32), buckets)
+        return pack_lists(ids, anchors, buckets)
 
     schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary()), ("anchors", pa.binary())])
     dealt = texts.select("id", "digest", "text").mapInArrow(deal, "bucket bigint, ids binary, counts binary, anchors binary")
@@ -181,12 +218,12 @@ def _later_windows(texts: list[bytes], sent: list[int], sizes: np.ndarray, ids:
 
 def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """Second pass. Per document key: ``covered`` runs of window starts that a smaller key has too."""
-    names = ["bucket", "ids", "digests", "begins", "sizes", "text", "again", "known"]
-    schema = pa.schema([("bucket", pa.int64()), *[(name, pa.binary()) for name in names[1:]]])
+    names = ["ids", "digests", "begins", "sizes", "text", "again", "known"]
+    schema = pa.schema([("bucket", pa.int64()), ("counts", pa.int64()), *[(name, pa.binary()) for name in names]])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
-        for part, data, offsets in _parts(batches):
+        for part, data, offsets in _parts(_decompress_texts(batches)):
             keys, digests = part.column("id").to_numpy(), part.column("digest").to_numpy()
             sums = prefix_sums(data)
             runs = anchor_runs(sums, offsets)
@@ -218,27 +255,27 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
                 pieces = b"".join(data[b : e + WINDOW_BYTES].tobytes() for b, e in zip(begin[send], end[send], strict=True))
                 rows.append({
                     "bucket": bucket,
-                    "ids": keys[document[send]].tobytes(), "digests": digests[document[send]].tobytes(),
-                    "begins": at[send].astype(np.int64).tobytes(), "sizes": size[send].astype(np.int64).tobytes(),
+                    "counts": len(send),
+                    "ids": _squeeze(keys[document[send]]), "digests": _squeeze(digests[document[send]]),
+                    "begins": _squeeze(at[send]), "sizes": _squeeze(size[send]),
                     "text": compress(pieces),
-                    "again": np.column_stack(
-                        [np.searchsorted(send, speaker[same]), digests[document[same]], at[same], times]
-                    ).astype(np.int64).tobytes(),
-                    "known": _join_runs(
+                    "again": _squeeze(np.column_stack([np.searchsorted(send, speaker[same]), digests[document[same]], at[same], times])),
+                    "known": _squeeze(_join_runs(
                         np.column_stack([keys[document[done]], digests[document[done]], at[done], size[done]]).astype(np.int64)
-                    ).tobytes(),
+                    )),
                 })
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def meet(table: pa.Table) -> pa.Table:
-        read = lambda name: np.concatenate([np.frombuffer(x, np.int64) for x in table.column(name).to_pylist()])
+        release_memory()
+        read = lambda name: np.concatenate([_unsqueeze(x) for x in table.column(name).to_pylist()])
         ids, digests, begins, sizes = map(read, ("ids", "digests", "begins", "sizes"))
         covered = [read("known").reshape(-1, 4)]
         if len(ids):
-            sent = [len(x) // 8 for x in table.column("ids").to_pylist()]
+            sent = table.column("counts").to_pylist()
             owner, step, count = _later_windows(table.column("text").to_pylist(), sent, sizes, ids)
             # All places of each run: its own and the further ones of its key.
-            again = [np.frombuffer(x, np.int64).reshape(-1, 4) for x in table.column("again").to_pylist()]
+            again = [_unsqueeze(x).reshape(-1, 4) for x in table.column("again").to_pylist()]
             base = np.repeat(np.cumsum(sent) - sent, [len(x) for x in again])
             again = np.concatenate(again)
             same, times = again[:, 0] + base, again[:, 3]
@@ -255,7 +292,7 @@ def _covered_windows(texts: DataFrame, shared: DataFrame, buckets: int) -> DataF
         return pack_lists(rows[:, 0], rows[:, 1:], buckets)
 
     # All columns of the texts go along, so that this join and the last one read the same shuffle.
-    dealt = texts.join(shared, "id").mapInArrow(deal, "bucket bigint, " + ", ".join(f"{name} binary" for name in names[1:]))
+    dealt = texts.join(shared, "id").mapInArrow(deal, "bucket bigint, counts bigint, " + ", ".join(f"{name} binary" for name in names))
     return gather_lists(dealt.groupBy("bucket").applyInArrow(meet, PACKED), "id", "covered", 24)
 
 
@@ -314,10 +351,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     copies = whole.join(originals, "sha").where("id > original").groupBy("id").agg(F.collect_set("digest").alias("copies"))
     # A copy loses everything; its original speaks for it in the second pass.
     shared = _shared_anchors(texts, buckets).join(copies, "id", "left")
-    found = _covered_windows(texts, shared, buckets).join(copies, "id", "full")
+    # An id that may not be null needs no filter, so both joins read the same shuffle.
+    packed = _compress_texts(texts).withColumn("id", F.coalesce("id", F.lit(NO_KEY)))
+    found = _covered_windows(packed, shared, buckets).join(copies, "id", "full")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _decompress_texts(batches):
             rows = []
             columns = (batch.column(name).to_pylist() for name in ("digest", "text", "covered", "copies"))
             for digest, content, covered, copies in zip(*columns, strict=True):
@@ -336,7 +375,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column("rest"), *values], ["rest", "text", *new])
 
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])), pa.string()]
-    out = texts.join(found, "id", "left").mapInArrow(
+    out = packed.join(found, "id", "left").mapInArrow(
         run,
         f"rest {texts.schema['rest'].dataType.simpleString()}, text string, n_bytes bigint, n_removed bigint, "
         "n_spans bigint, spans array<struct<begin:bigint,end:bigint>>, kept_sha256 string",

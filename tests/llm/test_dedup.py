@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmlake.llm import jaccard_join, line_dedup, suffix_dedup
 from tests.llm.corpora import SCHEMA, rows, sentence
@@ -142,3 +143,12 @@ def test_empty_tables(spark):
     assert suffix_dedup.remove_repeats(empty).count() == 0
     assert jaccard_join.near_duplicate_components(empty).count() == 0
     assert line_dedup.remove_repeated_passages(empty).count() == 0
+
+
+def test_texts_cross_the_shuffle_compressed(spark):
+    texts = ["", "Zoë went home. " * 4000, *(f"Line {i} of a made-up text about house number {i % 7}.\n" * 9 for i in range(40))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    packed = suffix_dedup._compress_texts(rows)
+    assert packed.agg(F.sum(F.octet_length("text"))).first()[0] < sum(map(len, texts)) / 4
+    back = packed.mapInArrow(suffix_dedup._decompress_texts, "id long, text string")
+    assert [text for _, text in sorted(back.collect())] == texts
