@@ -65,3 +65,26 @@ def test_replay_jobs_deliver_every_line_once_in_order(spark, odd):
 def test_empty_table(spark, scratch):
     lines = number_steps(invented_lines(spark).limit(0), ["file_name", "line_no"])
     replay(lines, 5, lambda *_: None, os.path.join(scratch, "ck"))
+
+
+def test_unpaced_replay_is_one_query_that_opens_only_its_own_files(spark, scratch):
+    lines = number_steps(invented_lines(spark), ["file_name", "line_no"])
+    files, runs = len(lines.inputFiles()), set()
+    opened = []
+
+    def deliver(batch, batch_id):
+        runs.update(query.runId for query in spark.streams.active)
+        opened.append(batch.select("_metadata.file_path").distinct().count())
+        assert batch.columns == ["file_name", "line_no", "value"]
+
+    replay(lines, 1, deliver, os.path.join(scratch, "ck"))
+    assert opened == [1] * 13 and len(runs) == 1 and files >= 1
+
+
+def test_another_pace_after_a_stop(spark, scratch):
+    lines = number_steps(invented_lines(spark), ["file_name", "line_no"])
+    got = []
+    deliver = lambda batch, batch_id: got.append((batch_id, batch.count()))
+    replay(lines, 2, deliver, os.path.join(scratch, "ck"), batches=2)
+    replay(lines, 5, deliver, os.path.join(scratch, "ck"))
+    assert got == [(0, 2), (1, 2), (2, 5), (3, 4)]
