@@ -208,8 +208,7 @@ def _replay_exports(spark: SparkSession, data_dir: str, per_batch: int, unit: li
     lines = number_steps(read_table(spark, data_dir, "catalog_dump"), ["file_name", "line_no"], unit)
     sink = Catalog(spark, work_dir(spark, "replay"))
     sink.ensure("replayed")
-    tagged = lambda batch, batch_id: batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    deliver = lambda batch, batch_id: sink.overwrite_partitions("replayed", tagged(batch, batch_id), "batch_id")
+    deliver = lambda batch, batch_id: sink.write_partition("replayed", batch, "batch_id", batch_id)
     replay(lines, per_batch, deliver, f"{sink.root}/_checkpoint")
     return sink.table("replayed").select("batch_id", "file_name", "line_no", "value")
 

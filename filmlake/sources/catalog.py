@@ -260,6 +260,11 @@ class Catalog:
         options = lambda writer: writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
         return write_counted(self.conform(name, df).hint("rebalance", partition_by), self.path(name), options)
 
+    def write_partition(self, name: str, df: DataFrame, column: str, value: int) -> None:
+        """Give one partition these rows, in place of those it may have; a small write that needs no shuffle."""
+        kept = [f.name for f in self.schemas[name].fields if f.name != column]
+        self.conform(name, df.withColumn(column, F.lit(value))).select(*kept).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+
     def replace(self, name: str, df: DataFrame) -> int:
         """Replace the whole table. ``df`` may read its earlier rows where they are stored, but not the own folder."""
         if name in BUCKET_KEYS:
