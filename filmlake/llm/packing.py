@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,7 +50,8 @@ def _byte_characters() -> dict[int, str]:
 class WordTokenizer:
     """Token ids of a byte-level tokenizer that lower-cases and never joins words over white space.
 
-    Each distinct word is encoded once. Words of Latin letters need none of the
+    Words met lately are not encoded again: once there are ``CACHED_WORDS`` new
+    ones, those not used since the last such time are forgotten. Words of Latin letters need none of the
     tokenizer's normalisation and go to its vocabulary model directly; all
     others pass through the whole tokenizer. Texts that might hold a special
     token, whose capitals matter, are encoded whole, as are those with the one
@@ -61,26 +63,27 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode_word(self, word: str) -> bytes:
-        small = "".join(map(str.lower, word))
+        small = word.lower() if word.isascii() else "".join(map(str.lower, word))
         if not small.isalpha() or max(small) >= "\u0250":
             return self.encode(word)
         if not small.isascii():
             small = "".join(map(self.BYTES.__getitem__, small.encode()))
-        return np.array([token.id for token in self.model.tokenize(small)], "<u4").tobytes()
+        return array("I", [token.id for token in self.model.tokenize(small)]).tobytes()
 
     def _lookup(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        if len(self.recent) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
         for word in words:
-            if word not in self.known:
-                self.known[word] = self.encode_word(word)
-        return [self.known[word] for word in words]
+            if word not in self.recent:
+                self.recent[word] = self.older.get(word) or self.encode_word(word)
+        return [self.recent[word] for word in words]
 
     def encode_column(self, column: pa.Array) -> list[np.ndarray]:
         column = column.fill_null("")
@@ -95,7 +98,7 @@ class WordTokenizer:
         plain = pc.replace_substring_regex(plain, r"(\pL)([^\pL\pN\pM\pZ\pC]+)( |\n|$)", r"\1 \2\3")
         words = pc.split_pattern(pc.replace_substring(plain, "\n", " "), " ")
         encoded = words.flatten().dictionary_encode()
-        pieces = self._lookup(encoded.dictionary.to_pylist())
+        pieces = self._lookup(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.array([len(piece) // 4 for piece in pieces], np.int64)
         flat, begins = np.frombuffer(b"".join(pieces), "<u4"), np.cumsum(sizes) - sizes
         codes = encoded.indices.to_numpy()

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -59,6 +60,20 @@ def test_packing_loses_no_token(spark):
     assert sorted(sum(n for _, n in parts) for parts in sequences.values())[1:] == [4096] * (len(sequences) - 1)
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    encoded, encode_word = Counter(), tokenizer.encode_word
+    monkeypatch.setattr(tokenizer, "encode_word", lambda word: encoded.update([word]) or encode_word(word))
+    for i in range(10):
+        text = "river stone " + " ".join("rare" + chr(97 + i) + chr(97 + j) for j in range(15))
+        ids = tokenizer.encode_column(pa.array([text]))[0]
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(tokenizer.recent) + len(tokenizer.older) < 80
+    assert encoded["river"] == encoded["stone"] == 1
+
+
 def test_windows_take_the_nearest_documents():
     rng = np.random.default_rng(0)
     topics = [rng.integers(1000 * t, 1000 * t + 200, 300).astype(np.uint32) for t in (0, 1, 0, 1, 0, 1)]
