@@ -161,6 +161,22 @@ def test_benchmark_passages(spark):
     assert decontamination.find_benchmark(frame, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_search_needs_one_worker_a_task(spark, capsys):
+    frame = spark.createDataFrame([(1, "red fox jumps")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "fox jumps")], "item_id bigint, text string")
+    decontamination.find_benchmark(frame, items).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
+def test_benchmark_of_several_blocks(spark, monkeypatch):
+    frame = spark.createDataFrame([(1, "red fox jumps"), (2, "one dog")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "fox jumps"), (8, "dog"), (9, "red fox")], "item_id bigint, text string")
+    blocks = [decontamination.cut_windows([i], [text]) for i, text in (("7", "fox jumps"), ("8", "dog"), ("9", "red fox"))]
+    monkeypatch.setattr(decontamination, "item_blocks", lambda *_: iter(blocks))
+    found = decontamination.find_benchmark(frame, items).collect()
+    assert {(r.doc_id, r.n_hit, tuple(r.items)) for r in found} == {(1, 3, ("7", "9")), (2, 1, ("8",))}
+
+
 def test_proximity_matches(spark):
     frame = spark.createDataFrame([(1, "red fox jumps over one dog"), (2, "dog " * 30 + "red fox")], "doc_id bigint, text string")
     items = spark.createDataFrame([(7, "fox red jumps dog")], "item_id bigint, text string")
